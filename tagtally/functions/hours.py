@@ -71,7 +71,7 @@ def hour_number(key: Column) -> Column:
 
 def hour_key_from_number(number: Column) -> Column:
     """Inverse of :func:`hour_number`."""
-    return hour_key(number * MS_PER_HOUR)
+    return hour_key(number.cast("bigint") * MS_PER_HOUR)
 
 
 def is_valid_hour_key(key: Column) -> Column:
