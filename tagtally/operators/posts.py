@@ -51,6 +51,7 @@ def valid_posts(
     topic: str = POSTS_TOPIC,
     key_format: str = "padded",
     extra: list[str] | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Valid posts: position, ``millis``, ``post_id``, ``country``, ``tags``, ``hour``.
 
@@ -58,17 +59,22 @@ def valid_posts(
     Archive copies of a position are identical, so they are dropped with a
     hash ``distinct`` after parsing: the shuffle carries only the small parsed
     fields, never the payload, and spreads a hot partition over all tasks.
+    On a stream, copies are dropped by position instead, so the dedupe state
+    holds only positions. ``dedupe=False`` leaves copies for the caller to
+    drop (for example within a watermark).
     """
     extra = list(extra or [])
-    posts = (
-        _parsed(topic_messages(log, topic), extra)
-        .where(
-            payload.in_time_range(F.col("millis"))
-            & F.col("country").isNotNull()
-            & (F.size("tags") > 0)
-        )
-        .distinct()
+    parsed = _parsed(topic_messages(log, topic), extra).where(
+        payload.in_time_range(F.col("millis"))
+        & F.col("country").isNotNull()
+        & (F.size("tags") > 0)
     )
+    if not dedupe:
+        posts = parsed
+    elif log.isStreaming:
+        posts = parsed.dropDuplicates(POSITION)
+    else:
+        posts = parsed.distinct()
     return posts.withColumn("hour", hours.hour_key(F.col("millis"), key_format))
 
 

@@ -105,6 +105,34 @@ def update_table(
     return result
 
 
+def upsert_table(
+    spark: SparkSession,
+    updates: DataFrame,
+    table: Table,
+    staging: str | None = None,
+    limit: int = MAX_LITERAL_PARTITIONS,
+) -> UpdateResult:
+    """Set the measure of each key in ``updates`` to its new value.
+
+    ``updates`` holds one row per key with the key's full current value
+    (as a streaming aggregation in update mode emits). Stored keys of the
+    touched partitions that are not updated keep their rows. Applying the
+    same updates twice gives the same table, so replays are harmless.
+    """
+    staging = staging or scratch_path(spark, "upsert")
+    staged = stage(normalize_partition(updates, table), f"{staging}/updates")
+    old, touched = _old_rows(spark, table, staged, limit)
+    if old is None:
+        return UpdateResult(0, None)
+    keys = [table.partition, *table.keys]
+    condition = [old[c].eqNullSafe(staged[c]) for c in keys]
+    kept = old.join(staged, condition, "left_anti")
+    merged_path = f"{staging}/merged"
+    stage(kept.unionByName(staged.select(*table.columns)), merged_path)
+    publish(spark, table, merged_path)
+    return UpdateResult(touched, merged_path)
+
+
 # ---------------------------------------------------------------------------
 # Exactly-once application of identified batches
 
