@@ -262,3 +262,89 @@ def hourly_volume_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     return model.withColumn(
         "z_score", F.when(F.col("std") > 0, (F.col("count") - F.col("mean")) / F.col("std"))
     )
+
+
+# Reference SQL (DuckDB) stating what each report returns, over views named
+# after the input tables. Tests compare the reports with it.
+
+_HOURLY_TOTALS = """
+  SELECT hour, "hashTag", sum("count") AS c,
+         CAST(epoch(try_strptime(hour, '%Y%m%d%H')) AS BIGINT) // 3600 AS hn
+  FROM stored_tag_counts WHERE hour IS NOT NULL GROUP BY hour, "hashTag"
+"""
+
+DAILY_TAG_COUNTS_SQL = """
+SELECT substr(hour, 1, 8) AS day, "hashTag", country, CAST(sum("count") AS BIGINT) AS "count"
+FROM stored_tag_counts WHERE hour IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+COUNTRY_DAILY_TOTALS_SQL = """
+SELECT substr(hour, 1, 8) AS day, country, CAST(sum("count") AS BIGINT) AS uses,
+       count(DISTINCT "hashTag") AS tags
+FROM stored_tag_counts WHERE hour IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_TAGS_PER_HOUR_SQL = """
+WITH t AS (SELECT hour, "hashTag", CAST(sum("count") AS BIGINT) AS "count"
+           FROM stored_tag_counts WHERE hour IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY "count" DESC, "hashTag") AS rk FROM t)
+SELECT hour, CAST(rk AS INTEGER) AS rank, "hashTag", "count" FROM r WHERE rk <= 10
+"""
+
+TOP_TAGS_PER_COUNTRY_DAY_SQL = """
+WITH t AS (SELECT substr(hour, 1, 8) AS day, country, "hashTag", CAST(sum("count") AS BIGINT) AS "count"
+           FROM stored_tag_counts WHERE hour IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY day, country ORDER BY "count" DESC, "hashTag") AS rk FROM t)
+SELECT day, country, CAST(rk AS INTEGER) AS rank, "hashTag", "count" FROM r WHERE rk <= 5
+"""
+
+TRENDING_TAGS_SQL = f"""
+WITH t AS ({_HOURLY_TOTALS})
+SELECT a.hour, a."hashTag", CAST(a.c AS BIGINT) AS "count", CAST(coalesce(b.c, 0) AS BIGINT) AS previous_count
+FROM t a LEFT JOIN t b ON a."hashTag" = b."hashTag" AND b.hn = a.hn - 1
+WHERE a.c >= 50 AND a.c >= 3 * coalesce(b.c, 0)
+"""
+
+TAG_ROLLING_24H_SQL = f"""
+WITH t AS ({_HOURLY_TOTALS})
+SELECT a.hour, a."hashTag", CAST(sum(b.c) AS BIGINT) AS count_24h
+FROM t a JOIN t b ON a."hashTag" = b."hashTag" AND b.hn BETWEEN a.hn - 23 AND a.hn
+GROUP BY a.hour, a."hashTag"
+"""
+
+TAG_SPIKE_ALERTS_SQL = f"""
+WITH t AS ({_HOURLY_TOTALS}),
+s AS (SELECT a.hour, a."hashTag", a.c, coalesce(sum(b.c), 0) AS s1, coalesce(sum(b.c * b.c), 0) AS s2
+      FROM t a LEFT JOIN t b ON a."hashTag" = b."hashTag" AND b.hn BETWEEN a.hn - 24 AND a.hn - 1
+      GROUP BY a.hour, a."hashTag", a.c)
+SELECT hour, "hashTag", CAST(c AS BIGINT) AS "count", s1 / 24.0 AS baseline_mean,
+       sqrt(CAST(24 * s2 - s1 * s1 AS DOUBLE) / 576.0) AS baseline_std
+FROM s WHERE c >= 20 AND c > s1 / 24.0 + 3 * sqrt(CAST(24 * s2 - s1 * s1 AS DOUBLE) / 576.0)
+"""
+
+TAG_FIRST_SEEN_SQL = """
+SELECT "hashTag", min(hour) AS first_hour, max(hour) AS last_hour FROM (
+  SELECT hour, "hashTag", "count" FROM stored_tag_counts
+  UNION ALL SELECT hour, "hashTag", "count" FROM tag_count_batches)
+WHERE hour IS NOT NULL AND "count" > 0 GROUP BY 1
+"""
+
+TAG_COUNTRY_SPREAD_SQL = """
+SELECT "hashTag", count(DISTINCT country) AS countries, CAST(sum("count") AS BIGINT) AS total
+FROM stored_tag_counts WHERE hour IS NOT NULL GROUP BY 1
+"""
+
+COUNTRY_DAY_ROLLUP_SQL = """
+SELECT CASE grouping(day, country) WHEN 0 THEN 'day_country' WHEN 1 THEN 'day' ELSE 'all' END AS level,
+       day, country, CAST(sum("count") AS BIGINT) AS "count"
+FROM (SELECT substr(hour, 1, 8) AS day, country, "count" FROM stored_tag_counts WHERE hour IS NOT NULL)
+GROUP BY ROLLUP (day, country)
+"""
+
+PARTITION_SUMMARY_SQL = """
+WITH k AS (SELECT hour, "hashTag", country, count(*) AS n, sum("count") AS total
+           FROM stored_tag_counts GROUP BY 1, 2, 3)
+SELECT hour, CAST(sum(n) AS BIGINT) AS rows, count(*) AS keys, CAST(sum(total) AS BIGINT) AS total,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_keys
+FROM k GROUP BY 1
+"""

@@ -234,3 +234,91 @@ def resent_posts(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns, over views named after
+# the input tables. Tests compare the jobs with it.
+
+_RESOLVED = """
+  pos AS (SELECT DISTINCT topic, "partition", "offset" FROM post_messages),
+  ext AS (SELECT topic, "partition", min("offset") AS f, max("offset") + 1 AS e FROM pos GROUP BY 1, 2),
+  r AS (SELECT o.batch_id, o.topic, o."partition", o.start_offset, o.end_offset, ext.f,
+               CASE WHEN o.start_offset = -2 THEN ext.f ELSE o.start_offset END AS rs,
+               CASE WHEN o.end_offset = -1 THEN ext.e ELSE o.end_offset END AS re
+        FROM offset_ranges o LEFT JOIN ext ON o.topic = ext.topic AND o."partition" = ext."partition")
+"""
+
+RESOLVE_OFFSET_RANGES_SQL = f"""
+WITH {_RESOLVED}
+SELECT batch_id, topic, "partition", rs AS start_offset, re AS end_offset,
+       (SELECT count(*) FROM pos p WHERE p.topic = r.topic AND p."partition" = r."partition"
+          AND p."offset" >= r.rs AND p."offset" < r.re) AS messages
+FROM r
+"""
+
+OFFSET_COVERAGE_GAPS_SQL = f"""
+WITH {_RESOLVED}
+SELECT topic, "partition", count(*) AS uncovered, min("offset") AS first_uncovered
+FROM pos p WHERE topic = 'posts' AND NOT EXISTS (
+  SELECT 1 FROM r WHERE r.topic = p.topic AND r."partition" = p."partition"
+    AND p."offset" >= r.rs AND p."offset" < r.re)
+GROUP BY 1, 2
+"""
+
+PENDING_BATCHES_SQL = f"""
+WITH {_RESOLVED},
+pending AS (SELECT * FROM r WHERE batch_id NOT IN (SELECT batch_id FROM batch_commits))
+SELECT b.batch_id, b.partitions, coalesce(m.messages, 0) AS messages FROM
+  (SELECT batch_id, count(DISTINCT (topic, "partition")) AS partitions FROM pending GROUP BY 1) b
+  LEFT JOIN (SELECT batch_id, count(DISTINCT (p.topic, p."partition", p."offset")) AS messages
+             FROM pending q JOIN pos p ON p.topic = q.topic AND p."partition" = q."partition"
+               AND p."offset" >= q.rs AND p."offset" < q.re GROUP BY 1) m ON b.batch_id = m.batch_id
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_RESOLVED},
+progress AS (SELECT topic, "partition", max(re) AS committed_offset FROM r
+             WHERE batch_id IN (SELECT batch_id FROM batch_commits)
+               AND rs IS NOT NULL AND re IS NOT NULL AND rs <= re GROUP BY 1, 2)
+SELECT e.topic, e."partition", e.e AS latest_offset, g.committed_offset,
+       (SELECT count(*) FROM pos p WHERE p.topic = e.topic AND p."partition" = e."partition"
+          AND (g.committed_offset IS NULL OR p."offset" >= g.committed_offset)) AS lag_messages
+FROM ext e LEFT JOIN progress g ON e.topic = g.topic AND e."partition" = g."partition"
+WHERE e.topic = 'posts'
+"""
+
+OFFSET_RANGE_VALIDATION_SQL = f"""
+WITH {_RESOLVED},
+covered AS (SELECT p.topic, p."partition", p."offset", r.batch_id, r.start_offset, r.end_offset
+            FROM pos p JOIN r ON p.topic = r.topic AND p."partition" = r."partition"
+              AND p."offset" >= r.rs AND p."offset" < r.re),
+overlapped AS (SELECT DISTINCT c.batch_id, c.topic, c."partition", c.start_offset, c.end_offset FROM covered c
+             WHERE EXISTS (SELECT 1 FROM covered d WHERE d.topic = c.topic AND d."partition" = c."partition"
+                             AND d."offset" = c."offset" AND d.batch_id < c.batch_id)),
+flags AS (
+  SELECT r.*, count(*) OVER (PARTITION BY batch_id, topic, "partition") > 1 AS dup,
+         (start_offset < 0 AND start_offset <> -2) OR (end_offset < 0 AND end_offset <> -1) AS bad
+  FROM r)
+SELECT batch_id, topic, "partition", start_offset, end_offset, problem FROM (
+  SELECT *, 'duplicate_partition' AS problem FROM flags WHERE dup
+  UNION ALL SELECT *, 'bad_marker' FROM flags WHERE bad
+  UNION ALL SELECT *, 'inverted' FROM flags WHERE NOT bad AND rs IS NOT NULL AND re IS NOT NULL AND rs > re
+  UNION ALL SELECT *, 'unknown_partition' FROM flags WHERE f IS NULL
+  UNION ALL SELECT f2.*, 'overlap' FROM flags f2 WHERE EXISTS (
+    SELECT 1 FROM overlapped o WHERE o.batch_id = f2.batch_id AND o.topic = f2.topic
+      AND o."partition" = f2."partition" AND o.start_offset = f2.start_offset AND o.end_offset = f2.end_offset))
+"""
+
+LOG_PARTITION_EXTENT_SQL = """
+WITH p AS (SELECT topic, "partition", "offset", count(*) AS copies,
+                  max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS nv,
+                  min("timestamp") AS a, max("timestamp") AS b
+           FROM post_messages GROUP BY 1, 2, 3)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
+       min(a) AS first_timestamp, max(b) AS last_timestamp, CAST(sum(nv) AS BIGINT) AS null_values
+FROM p GROUP BY 1, 2
+"""
+
+DEDUPE_MESSAGE_LOG_SQL = "SELECT DISTINCT * FROM post_messages"

@@ -343,3 +343,76 @@ def quarantine_batch_rows(spark: SparkSession, root: str, quarantine_path: str |
 def passing_batch_rows(batches: DataFrame) -> DataFrame:
     """Upstream count rows that may be merged."""
     return batches.where(batch_row_reason(F.col("hour"), F.col("count"), F.col("hashTag")).isNull())
+
+
+# Reference SQL (DuckDB) stating what each job returns, over views named after
+# the input tables. Tests compare the jobs with it.
+
+_FIRST_BATCH = "(SELECT * FROM tag_count_batches WHERE batch_id = (SELECT min(batch_id) FROM tag_count_batches))"
+
+
+def _fold_sql(combine: str) -> str:
+    return f"""
+WITH touched AS (SELECT DISTINCT hour FROM tag_count_batches),
+kept AS (SELECT hour, "hashTag", country, "count" FROM stored_tag_counts s
+         WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.hour IS NOT DISTINCT FROM s.hour)),
+changed AS (SELECT hour, "hashTag", country, "count" FROM tag_count_batches
+            UNION ALL
+            SELECT hour, "hashTag", country, "count" FROM stored_tag_counts s
+            WHERE EXISTS (SELECT 1 FROM touched t WHERE t.hour IS NOT DISTINCT FROM s.hour))
+SELECT * FROM kept
+UNION ALL
+SELECT hour, "hashTag", country, CAST({combine}("count") AS BIGINT) AS "count" FROM changed GROUP BY 1, 2, 3
+"""
+
+
+INCREMENTAL_TABLE_UPDATE_SQL = _fold_sql("sum")
+MERGE_MAX_SQL = _fold_sql("max")
+MERGE_MIN_SQL = _fold_sql("min")
+
+MERGE_COUNTS_SQL = f"""
+WITH b AS {_FIRST_BATCH},
+touched AS (SELECT DISTINCT hour FROM b)
+SELECT hour, "hashTag", country, CAST(sum("count") AS BIGINT) AS "count" FROM (
+  SELECT hour, "hashTag", country, "count" FROM b
+  UNION ALL
+  SELECT hour, "hashTag", country, "count" FROM stored_tag_counts s
+  WHERE EXISTS (SELECT 1 FROM touched t WHERE t.hour IS NOT DISTINCT FROM s.hour))
+GROUP BY 1, 2, 3
+"""
+
+TOUCHED_PARTITION_ROWS_SQL = f"""
+WITH b AS {_FIRST_BATCH}
+SELECT hour, "hashTag", country, "count" FROM stored_tag_counts s
+WHERE EXISTS (SELECT 1 FROM b WHERE b.hour IS NOT DISTINCT FROM s.hour)
+"""
+
+REPLACE_PARTITIONS_SQL = f"""
+WITH b AS {_FIRST_BATCH}
+SELECT hour, "hashTag", country, "count" FROM stored_tag_counts s
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.hour IS NOT DISTINCT FROM s.hour)
+UNION ALL
+SELECT hour, "hashTag", country, "count" FROM b
+"""
+
+TABLE_ROUND_TRIP_SQL = 'SELECT hour, "hashTag", country, "count" FROM stored_tag_counts'
+
+COMPACT_STORED_TABLE_SQL = """
+SELECT hour, "hashTag", country, CAST(sum("count") AS BIGINT) AS "count" FROM stored_tag_counts GROUP BY 1, 2, 3
+"""
+
+MERGE_CUSTOM_AGGREGATE_SQL = """
+SELECT CAST(year(o_orderdate) AS INTEGER) AS o_year, o_orderstatus, max(o_totalprice) AS max_totalprice
+FROM orders GROUP BY 1, 2
+"""
+
+QUARANTINE_BATCH_ROWS_SQL = """
+SELECT batch_id, hour, "hashTag", country, "count", produced_at,
+  CASE WHEN hour IS NULL OR NOT regexp_full_match(hour, '[0-9]{10}')
+            OR try_strptime(hour, '%Y%m%d%H') IS NULL THEN 'bad_hour'
+       WHEN "count" IS NULL THEN 'null_count'
+       WHEN "hashTag" <> lower("hashTag") THEN 'untidy_tag' END AS reason
+FROM tag_count_batches
+WHERE hour IS NULL OR NOT regexp_full_match(hour, '[0-9]{10}') OR try_strptime(hour, '%Y%m%d%H') IS NULL
+   OR "count" IS NULL OR "hashTag" <> lower("hashTag")
+"""
