@@ -32,7 +32,7 @@ from tagtally.operators.merge import MAX_LITERAL_PARTITIONS, merge_aggregates, t
 from tagtally.sources.tables import (
     Table,
     normalize_partition,
-    partition_filter,
+    read_partitions,
     read_table,
     replace_partitions,
     scratch_path,
@@ -47,15 +47,13 @@ class UpdateResult:
 
 
 def _old_rows(spark: SparkSession, table: Table, staged: DataFrame, limit: int):
-    stored = read_table(spark, table)
     touched = touched_partitions(staged, table.partition, limit)
     if touched is None:
-        return stored, None
+        return read_table(spark, table), None
     values, has_null = touched
     if not values and not has_null:
         return None, 0
-    pruned = stored.where(partition_filter(table.partition, values, has_null))
-    return pruned, len(values) + int(has_null)
+    return read_partitions(spark, table, values, has_null), len(values) + int(has_null)
 
 
 def prepare_merge(
@@ -98,6 +96,13 @@ def update_table(
     nothing. Staged data goes to ``staging``, by default a fresh folder under
     the session's checkpoint folder.
     """
+    if not _exists(spark, table.path):
+        # First run: nothing is read from the table, so the batch can be
+        # collapsed per key and written in one pass.
+        aligned = normalize_partition(batch, table)
+        combined = table.combine(table.measure).cast(table.measure_type).alias(table.measure)
+        replace_partitions(aligned.groupBy(table.partition, *table.keys).agg(combined), table)
+        return UpdateResult(None, None)
     staging = staging or scratch_path(spark, "update")
     result = prepare_merge(spark, batch, table, staging, limit)
     if result.merged_path is not None:
@@ -143,6 +148,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def _prepared_merge(spark: SparkSession, prepared_root: str) -> str | None:
     """A completely staged merge for a batch, if an earlier attempt left one."""
     fs, root = _fs(spark, prepared_root)

@@ -105,6 +105,40 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
     return df.select(*table.columns)
 
 
+# Characters that need no escaping in a partition folder name or a glob.
+_PLAIN = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-.+@")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_partitions(spark: SparkSession, table: Table, values: list, include_null: bool) -> DataFrame:
+    """Rows of the given partitions only, listing only their folders.
+
+    A filtered read of the table root would list every partition folder
+    before pruning, which grows with the table; this globs the wanted
+    folders, so the listing grows with the number of partitions asked for.
+    Values that would need escaping fall back to the filtered read.
+    """
+    names = [str(v) for v in values] + ([NULL_PARTITION] if include_null else [])
+    if not names:
+        return empty_table(spark, table)
+    if any(not n or set(n) - _PLAIN for n in names):
+        return read_table(spark, table).where(partition_filter(table.partition, values, include_null))
+    pattern = f"{table.path.rstrip('/')}/{table.partition}={{{','.join(names)}}}"
+    reader = (
+        spark.read.schema(table.schema)
+        .format(table.format)
+        .options(**table.read_options)
+        .option("basePath", table.path)
+    )
+    try:
+        df = reader.load(pattern)
+    except AnalysisException as error:
+        if _is_missing_path(error):
+            return empty_table(spark, table)
+        raise
+    return df.select(*table.columns)
+
+
 def partition_filter(column: str, values: list, include_null: bool) -> Column:
     """Null-safe membership test that Spark turns into partition pruning."""
     condition = F.col(column).isin(values) if values else F.lit(False)
