@@ -77,3 +77,30 @@ def hour_key_from_number(number: Column) -> Column:
 def is_valid_hour_key(key: Column) -> Column:
     """True for a ``yyyyMMddHH`` key naming a real UTC date and hour."""
     return F.coalesce(hour_number(key).isNotNull(), F.lit(False))
+
+
+def unpadded_candidates(key: Column) -> Column:
+    """Every ``yyyyMMddHH`` hour whose unpadded key equals ``key``.
+
+    An unpadded key is a four-digit year followed by month, day and hour
+    written without leading zeros, so one key can name up to several hours
+    (``20241111``: 1 Jan 11h, 11 Jan 1h, 1 Nov 1h). The candidates are the
+    splits of the rest into parts of one or two digits that name a real hour.
+    """
+    rest = F.substring(key, 5, 8)
+    candidates = []
+    for m in (1, 2):
+        for d in (1, 2):
+            for h in (1, 2):
+                month = F.substring(rest, 1, m)
+                day = F.substring(rest, 1 + m, d)
+                hour = F.substring(rest, 1 + m + d, h)
+                parts_ok = (F.length(rest) == m + d + h) & key.rlike("^[0-9]+$")
+                for part, width in ((month, m), (day, d), (hour, h)):
+                    if width == 2:
+                        parts_ok = parts_ok & ~part.startswith("0")
+                padded = F.concat(
+                    F.substring(key, 1, 4), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"), F.lpad(hour, 2, "0")
+                )
+                candidates.append(F.when(parts_ok & is_valid_hour_key(padded), padded))
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*candidates))))
