@@ -27,12 +27,11 @@ def touched_partitions(batch: DataFrame, partition: str, limit: int = MAX_LITERA
     """Distinct partition values of ``batch`` as ``(values, has_null)``.
 
     Returns ``None`` when there are more than ``limit``; the caller then
-    prunes with a join. The count is checked before anything is collected.
+    prunes with a join. At most ``limit + 1`` values reach the driver.
     """
-    distinct = batch.select(partition).distinct()
-    if distinct.limit(limit + 1).count() > limit:
+    values = [r[0] for r in batch.select(partition).distinct().limit(limit + 1).collect()]
+    if len(values) > limit:
         return None
-    values = [r[0] for r in distinct.collect()]
     return [v for v in values if v is not None], any(v is None for v in values)
 
 

@@ -19,6 +19,7 @@ from tagtally.operators import posts as P
 from tagtally.operators.merge import merge_aggregates, touched_rows
 from tagtally.operators.update import CommitLog, apply_batch_once, update_table
 from tagtally.sources import catalog
+from tagtally.sources.kafka import OffsetRange, read_kafka
 from tagtally.sources.message_log import batch_ranges, read_batch
 from tagtally.sources.tables import (
     Table,
@@ -105,6 +106,37 @@ def tag_count_update_from_log(
     return read_table(spark, table)
 
 
+def update_counts_from_kafka(
+    spark: SparkSession,
+    servers: Iterable[str],
+    topic: str,
+    ranges: Iterable[OffsetRange],
+    path: str,
+    fmt: str = "parquet",
+    read_options: dict | None = None,
+    write_options: dict | None = None,
+    kafka_options: dict | None = None,
+):
+    """Count a bounded range of a Kafka topic and fold it into the table at ``path``.
+
+    The range list is validated before anything is read; the batch is
+    staged once, so the touched hours and the merged rows come from one
+    reading of it.
+    """
+    messages = read_kafka(spark, servers, topic, ranges, kafka_options)
+    table = Table(
+        path=path,
+        schema=COUNTS_SCHEMA,
+        partition="hour",
+        keys=("hashTag", "country"),
+        measure="count",
+        format=fmt,
+        read_options=read_options or {},
+        write_options=write_options or {},
+    )
+    return update_table(spark, P.hourly_tag_counts(messages, topic), table)
+
+
 def resume_pending_batches(
     spark: SparkSession,
     log: DataFrame,
