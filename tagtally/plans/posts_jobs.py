@@ -139,7 +139,7 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     posts = P.valid_posts(_log(spark, root), extra=["timestamp"])
     delay = F.unix_millis("timestamp") - F.col("millis")
     hour_start = F.col("millis") - F.pmod(F.col("millis"), F.lit(hours.MS_PER_HOUR))
-    late = F.unix_millis("timestamp") > hour_start + 2 * hours.MS_PER_HOUR
+    late = F.unix_micros("timestamp") > (hour_start + 2 * hours.MS_PER_HOUR) * 1000
     return posts.groupBy("hour").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(late, 1)).alias("late_posts"),

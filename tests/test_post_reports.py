@@ -209,3 +209,23 @@ def test_reconcile(spark, scale):
     }
     got = _as_dict(table_jobs.reconcile_stored_counts(spark, root), ["hour", "hashTag", "country"], ["stored_count", "log_count"])
     assert got == expected
+
+
+def test_initial_load_and_backfill(spark, scale):
+    root, posts = scale
+    import pyarrow.parquet as pq
+
+    counts = collections.Counter()
+    for _, p in posts.values():
+        for t in p["tags"]:
+            counts[(p["hour"], t.lower(), p["country"])] += 1
+    loaded = table_jobs.initial_table_load(spark, root).collect()
+    assert {(r.hour, r.hashTag, r.country): r["count"] for r in loaded} == dict(counts)
+    assert len(loaded) == len(counts)
+
+    chosen = {"2025031000", "2025031001", "2025031023", "2025010100"}
+    stored = [tuple(r.values()) for r in pq.read_table(os.path.join(root, "stored_tag_counts.parquet")).to_pylist()]
+    expected = collections.Counter(r for r in stored if r[0] not in chosen)
+    expected.update((h, t, c, n) for (h, t, c), n in counts.items() if h in chosen)
+    got = collections.Counter(tuple(r) for r in table_jobs.backfill_hours(spark, root, sorted(chosen)).collect())
+    assert got == expected
