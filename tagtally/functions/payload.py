@@ -76,6 +76,20 @@ def tag_texts(entities: Column) -> Column:
     return F.filter(entities.getField("text"), lambda t: t.isNotNull())
 
 
+def legacy_tag_texts(text: Column) -> Column:
+    """The tag list built by string editing, as older count tables were built.
+
+    The matched texts of ``$.hashtagEntities[*].text`` are taken as JSON
+    text, square brackets and double quotes are removed, and the rest is
+    split on commas. So a tag holding a comma becomes two tags, quotes and
+    brackets inside a tag vanish, and JSON escapes stay undecoded (``q"t``
+    becomes ``q\\t``). Use it only to reproduce such tables; the
+    typed parse of :func:`tag_texts` keeps every tag whole.
+    """
+    raw = F.get_json_object(text, "$.hashtagEntities[*].text")
+    return F.split(F.regexp_replace(raw, r'\[|"|\]', ""), ",")
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is a syntactically valid JSON object."""
     return F.json_object_keys(text).isNotNull()

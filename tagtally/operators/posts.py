@@ -26,7 +26,7 @@ from tagtally.sources.message_log import POSITION, POSTS_TOPIC, topic_messages
 POST_COLUMNS = ["topic", "partition", "offset", "hour", "country", "hashTag"]
 
 
-def _parsed(messages: DataFrame, extra: list[str]) -> DataFrame:
+def _parsed(messages: DataFrame, extra: list[str], tag_parsing: str = "typed") -> DataFrame:
     """Parsed fields of each message, with the time not yet range-checked.
 
     The JSON is parsed once into ``j`` by a projection; the generator above it
@@ -34,14 +34,20 @@ def _parsed(messages: DataFrame, extra: list[str]) -> DataFrame:
     """
     text = payload.payload_text(F.col("value"))
     keep = POSITION + extra
-    parsed = messages.select(*keep, payload.parse_post(text).alias("j"))
+    columns = [*keep, payload.parse_post(text).alias("j")]
+    if tag_parsing == "legacy":
+        columns.append(payload.legacy_tag_texts(text).alias("legacy_tags"))
+    elif tag_parsing != "typed":
+        raise ValueError(f"tag_parsing must be 'typed' or 'legacy', got {tag_parsing!r}")
+    parsed = messages.select(*columns)
     j = F.col("j")
+    tags = F.col("legacy_tags") if tag_parsing == "legacy" else payload.tag_texts(j.getField("hashtagEntities"))
     fields = F.struct(
         *[F.col(c).alias(c) for c in keep],
         payload.raw_millis(j.getField("createdAt")).alias("millis"),
         j.getField("id").alias("post_id"),
         j.getField("place").getField("countryCode").alias("country"),
-        payload.tag_texts(j.getField("hashtagEntities")).alias("tags"),
+        tags.alias("tags"),
     )
     return parsed.select(F.inline(F.array(fields)))
 
@@ -52,6 +58,7 @@ def valid_posts(
     key_format: str = "padded",
     extra: list[str] | None = None,
     dedupe: bool = True,
+    tag_parsing: str = "typed",
 ) -> DataFrame:
     """Valid posts: position, ``millis``, ``post_id``, ``country``, ``tags``, ``hour``.
 
@@ -61,10 +68,12 @@ def valid_posts(
     fields, never the payload, and spreads a hot partition over all tasks.
     On a stream, copies are dropped by position instead, so the dedupe state
     holds only positions. ``dedupe=False`` leaves copies for the caller to
-    drop (for example within a watermark).
+    drop (for example within a watermark). ``tag_parsing="legacy"`` builds
+    tag lists by string editing (see :func:`tagtally.functions.payload.legacy_tag_texts`)
+    to reproduce tables counted that way.
     """
     extra = list(extra or [])
-    parsed = _parsed(topic_messages(log, topic), extra).where(
+    parsed = _parsed(topic_messages(log, topic), extra, tag_parsing).where(
         payload.in_time_range(F.col("millis"))
         & F.col("country").isNotNull()
         & (F.size("tags") > 0)
@@ -112,9 +121,15 @@ def count_tags(posts: DataFrame, tags_column: str = "tags") -> DataFrame:
     )
 
 
-def hourly_tag_counts(log: DataFrame, topic: str = POSTS_TOPIC, key_format: str = "padded") -> DataFrame:
-    """Hourly tag counts of every valid post in ``log``."""
-    return count_tags(valid_posts(log, topic, key_format))
+def hourly_tag_counts(
+    log: DataFrame, topic: str = POSTS_TOPIC, key_format: str = "padded", tag_parsing: str = "typed"
+) -> DataFrame:
+    """Hourly tag counts of every valid post in ``log``.
+
+    ``key_format="unpadded"`` with ``tag_parsing="legacy"`` reproduces the
+    keys and tag splitting of older count tables.
+    """
+    return count_tags(valid_posts(log, topic, key_format, tag_parsing=tag_parsing))
 
 
 def classify_messages(log: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:

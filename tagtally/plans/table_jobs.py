@@ -134,7 +134,24 @@ def update_counts_from_kafka(
         read_options=read_options or {},
         write_options=write_options or {},
     )
-    return update_table(spark, P.hourly_tag_counts(messages, topic), table)
+    return count_into_table(spark, messages, table, extract=lambda m: P.valid_posts(m, topic))
+
+
+def count_into_table(
+    spark: SparkSession,
+    messages: DataFrame,
+    table: Table,
+    extract: Callable[[DataFrame], DataFrame] = P.valid_posts,
+    aggregate: Callable[[DataFrame], DataFrame] = P.count_tags,
+):
+    """Messages to posts to counts to table, each stage replaceable.
+
+    ``extract`` turns raw messages into posts and ``aggregate`` turns posts
+    into rows of the table's columns; both are plain DataFrame functions,
+    so a different payload format or measure plugs in without touching the
+    merge.
+    """
+    return update_table(spark, messages.transform(extract).transform(aggregate), table)
 
 
 def resume_pending_batches(

@@ -27,7 +27,10 @@ from pyspark.sql import types as T
 def _as_struct(schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, T.StructType):
         return schema
-    return T._parse_datatype_string(schema)
+    parsed = T.DataType.fromDDL(schema)
+    if not isinstance(parsed, T.StructType):
+        raise ValueError(f"a table schema must be a struct, got {schema!r}")
+    return parsed
 
 
 @dataclass(frozen=True)

@@ -149,3 +149,15 @@ def test_lower_case_matches_full_unicode_mapping(spark):
     words = ["İstanbul", "ΣΑΣ ΟΔΟΣ", "STRAẞE", "ﬀ", "ＡＢＣ", "Ǆ", "ΌΣΟΣ"]
     df = spark.createDataFrame([(w,) for w in words], "w string")
     assert [r.l for r in df.select(F.lower("w").alias("l")).collect()] == [w.lower() for w in words]
+
+
+def test_legacy_tag_parsing_splits_and_strips(spark):
+    payloads = [
+        post_json(tags=["a,b", 'q"t', "[x]"]),
+        post_json(tags=["Solo"]),
+    ]
+    log = log_frame(spark, payloads)
+    legacy = {(r.hashTag, r["count"]) for r in P.hourly_tag_counts(log, tag_parsing="legacy").collect()}
+    assert legacy == {("a", 1), ("b", 1), ("q\\t", 1), ("x", 1), ("solo", 1)}
+    typed = {(r.hashTag, r["count"]) for r in P.hourly_tag_counts(log).collect()}
+    assert typed == {("a,b", 1), ('q"t', 1), ("[x]", 1), ("solo", 1)}

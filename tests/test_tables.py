@@ -174,3 +174,20 @@ def test_rerun_after_stop_applies_each_batch_once(spark, workdir):
     assert apply_batch_once(spark, 7, batch, table, commits) == "republished"
     assert apply_batch_once(spark, 7, batch, table, commits) == "skipped"
     assert _rows(read_table(spark, table)) == [("h1", "a", "US", 11), ("h2", "b", "US", 1)]
+
+
+def test_count_pipeline_with_swapped_stages(spark, workdir):
+    from tagtally.operators import posts as P
+    from tagtally.plans.table_jobs import count_into_table
+    from tests.messages import log_frame, post_json
+
+    log = log_frame(spark, [post_json(tags=["A", "b"]), post_json(tags=["a"])])
+    table = count_table(f"{workdir}/t")
+    count_into_table(spark, log, table)
+
+    def distinct_tags(posts):
+        return P.count_tags(posts.withColumn("tags", F.array_distinct(F.transform("tags", F.lower))))
+
+    count_into_table(spark, log, table, aggregate=distinct_tags)
+    got = {r.hashTag: r["count"] for r in read_table(spark, table).collect()}
+    assert got == {"a": 4, "b": 2}
