@@ -110,7 +110,7 @@ def batch_tag_counts(spark: SparkSession, root: str, batch_id: int | None = None
     """Hourly tag counts of one planned batch, without touching any table."""
     if batch_id is None:
         batch_id = _first_batch(spark, root)
-    messages = read_batch(_log(spark, root), catalog.load(spark, root, "offset_ranges"), batch_id)
+    messages = read_batch(_log(spark, root), catalog.load(spark, root, "offset_ranges"), batch_id, dedupe=False)
     return P.hourly_tag_counts(messages)
 
 

@@ -20,7 +20,7 @@ from tagtally.operators.merge import merge_aggregates, touched_rows
 from tagtally.operators.update import CommitLog, apply_batch_once, update_table
 from tagtally.sources import catalog
 from tagtally.sources.kafka import OffsetRange, read_kafka
-from tagtally.sources.message_log import batch_ranges, read_batch
+from tagtally.sources.message_log import POSTS_TOPIC, batch_ranges, read_batch, read_batches, resolve_markers
 from tagtally.sources.tables import (
     Table,
     clear_partitions,
@@ -101,7 +101,7 @@ def tag_count_update_from_log(
     table = stored_table(spark, root, path)
     if batch_id is not None:
         log = catalog.load(spark, root, "post_messages")
-        messages = read_batch(log, ranges, batch_id)
+        messages = read_batch(log, ranges, batch_id, dedupe=False)
         update_table(spark, P.hourly_tag_counts(messages), table)
     return read_table(spark, table)
 
@@ -164,10 +164,12 @@ def resume_pending_batches(
 ) -> list[tuple[int, str]]:
     """Apply every planned batch without a commit, in ascending id order.
 
-    Stops before the first pending batch whose range list is invalid. Each
-    batch is applied exactly once even across reruns (see
-    :func:`tagtally.operators.update.apply_batch_once`). Returns what happened
-    to each batch.
+    Stops before the first pending batch whose range list is invalid. The
+    log is scanned once for all batches to apply: each message is tagged
+    with every batch whose ranges hold it, and the per-batch counts are
+    staged together. Each batch is then applied exactly once, even across
+    reruns (see :func:`tagtally.operators.update.apply_batch_once`). Returns
+    what happened to each batch.
     """
     committed = commits.committed(spark).select("batch_id")
     pending = [
@@ -175,18 +177,30 @@ def resume_pending_batches(
         for r in offset_ranges.select("batch_id").distinct().join(committed, "batch_id", "left_anti")
         .orderBy("batch_id").collect()
     ]
-    done = []
+    runnable: dict[int, list[OffsetRange]] = {}
+    stopped = None
     for batch_id in pending:
         try:
-            batch_ranges(offset_ranges, batch_id)
+            runnable[batch_id] = resolve_markers(log, POSTS_TOPIC, batch_ranges(offset_ranges, batch_id))
         except ValueError:
-            done.append((batch_id, "stopped"))
+            stopped = batch_id
             break
-
-        def make_batch(b=batch_id):
-            return P.hourly_tag_counts(read_batch(log, offset_ranges, b))
-
-        done.append((batch_id, apply_batch_once(spark, batch_id, make_batch, table, commits, after_publish)))
+    done = []
+    if runnable:
+        tagged = read_batches(log, runnable)
+        posts = P.valid_posts(tagged, extra=["batch_id"])
+        counts = posts.select("batch_id", "hour", "country", F.explode("tags").alias("tag")).groupBy(
+            "batch_id", "hour", F.lower("tag").alias("hashTag"), "country"
+        ).agg(F.count(F.lit(1)).alias("count"))
+        staged = stage(counts, scratch_path(spark, "pending_counts"))
+        for batch_id in runnable:
+
+            def make_batch(b=batch_id):
+                return staged.where(F.col("batch_id") == b).select(*COUNT_COLUMNS)
+
+            done.append((batch_id, apply_batch_once(spark, batch_id, make_batch, table, commits, after_publish)))
+    if stopped is not None:
+        done.append((stopped, "stopped"))
     return done
 
 

@@ -109,12 +109,57 @@ def select_offsets(log: DataFrame, topic: str, ranges: Iterable[OffsetRange]) ->
 
 
 def read_batch(
-    log: DataFrame, offset_ranges: DataFrame, batch_id: int, topic: str = POSTS_TOPIC
+    log: DataFrame, offset_ranges: DataFrame, batch_id: int, topic: str = POSTS_TOPIC, dedupe: bool = True
 ) -> DataFrame:
     """Messages of one planned batch, once per log position.
 
     Validates the batch's ranges first, resolves markers, then reads only the
-    resolved slices of the log.
+    resolved slices of the log. ``dedupe=False`` leaves archive copies for a
+    later, cheaper dedupe (post extraction drops them after parsing, so the
+    payloads never need to be shuffled).
     """
     ranges = resolve_markers(log, topic, batch_ranges(offset_ranges, batch_id))
-    return distinct_positions(select_offsets(log, topic, ranges))
+    messages = select_offsets(log, topic, ranges)
+    return distinct_positions(messages) if dedupe else messages
+
+
+# Above this many (batch, partition) ranges, batch membership is found with a
+# shuffle join instead of a broadcast of the range list.
+MAX_BROADCAST_RANGES = 100_000
+RANGE_BLOCK = 1 << 16
+
+
+def read_batches(
+    log: DataFrame, ranges_by_batch: dict[int, list[OffsetRange]], topic: str = POSTS_TOPIC
+) -> DataFrame:
+    """Messages of several batches in one scan, each tagged with ``batch_id``.
+
+    ``ranges_by_batch`` holds resolved ranges. A message inside the ranges of
+    two batches appears once for each. Archive copies are kept. The range
+    list has one row per batch and partition; it is broadcast when it has at
+    most :data:`MAX_BROADCAST_RANGES` rows.
+    """
+    spark = log.sparkSession
+    rows = [
+        (b, r.partition, r.start, r.end)
+        for b, ranges in ranges_by_batch.items()
+        for r in ranges
+        if r.end > r.start
+    ]
+    every = [r for ranges in ranges_by_batch.values() for r in ranges]
+    messages = select_offsets(log, topic, every)
+    if not rows:
+        return messages.withColumn("batch_id", F.lit(None).cast("bigint")).where(F.lit(False))
+    table = spark.createDataFrame(rows, "batch_id bigint, r_partition int, r_start bigint, r_end bigint")
+    inside = (F.col("offset") >= F.col("r_start")) & (F.col("offset") < F.col("r_end"))
+    if len(rows) <= MAX_BROADCAST_RANGES:
+        joined = messages.join(F.broadcast(table), (F.col("partition") == F.col("r_partition")) & inside)
+        return joined.drop("r_partition", "r_start", "r_end")
+    # Too many ranges to broadcast: join on (partition, offset block) so a
+    # hot log partition spreads over many tasks.
+    first = F.floor(F.col("r_start") / RANGE_BLOCK).cast("bigint")
+    last = F.floor((F.col("r_end") - 1) / RANGE_BLOCK).cast("bigint")
+    blocks = table.withColumn("r_block", F.explode(F.sequence(first, last)))
+    keyed = messages.withColumn("_block", F.floor(F.col("offset") / RANGE_BLOCK).cast("bigint"))
+    condition = (F.col("partition") == F.col("r_partition")) & (F.col("_block") == F.col("r_block")) & inside
+    return keyed.join(blocks, condition).drop("r_partition", "r_start", "r_end", "r_block", "_block")

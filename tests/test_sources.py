@@ -70,3 +70,16 @@ def test_batch_read_drops_archive_copies(spark):
         "batch_id bigint, topic string, partition int, start_offset bigint, end_offset bigint, planned_at timestamp",
     )
     assert read_batch(log, ranges, 1).count() == 3
+
+
+def test_batch_tagging_is_the_same_with_and_without_broadcast(spark, monkeypatch):
+    from tagtally.sources import message_log
+
+    log = log_frame(spark, [post_json()] * 10, partition=0, first_offset=(1 << 16) - 3)
+    ranges = {1: [OffsetRange(0, (1 << 16) - 3, (1 << 16) + 2)], 2: [OffsetRange(0, (1 << 16), (1 << 16) + 7)]}
+    small = sorted((r.batch_id, r.offset) for r in message_log.read_batches(log, ranges).collect())
+    monkeypatch.setattr(message_log, "MAX_BROADCAST_RANGES", 0)
+    large = sorted((r.batch_id, r.offset) for r in message_log.read_batches(log, ranges).collect())
+    base = (1 << 16) - 3
+    expected = sorted([(1, base + i) for i in range(5)] + [(2, base + 3 + i) for i in range(7)])
+    assert small == large == expected
