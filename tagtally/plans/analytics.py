@@ -264,7 +264,7 @@ def hourly_volume_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what each report returns, over views named
+# SQL (DuckDB) stating what each report returns, over views named
 # after the input tables. Tests compare the reports with it.
 
 _HOURLY_TOTALS = """

@@ -236,7 +236,7 @@ def resent_posts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what each job returns, over views named after
+# SQL (DuckDB) stating what each job returns, over views named after
 # the input tables. Tests compare the jobs with it.
 
 _RESOLVED = """

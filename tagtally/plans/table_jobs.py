@@ -408,7 +408,7 @@ def passing_batch_rows(batches: DataFrame) -> DataFrame:
     return batches.where(batch_row_reason(F.col("hour"), F.col("count"), F.col("hashTag")).isNull())
 
 
-# Reference SQL (DuckDB) stating what each job returns, over views named after
+# SQL (DuckDB) stating what each job returns, over views named after
 # the input tables. Tests compare the jobs with it.
 
 _FIRST_BATCH = "(SELECT * FROM tag_count_batches WHERE batch_id = (SELECT min(batch_id) FROM tag_count_batches))"

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL over the bundled table sets."""
+"""Jobs against DuckDB SQL stating their results, over the bundled table sets."""
 
 from __future__ import annotations
 
@@ -83,7 +83,7 @@ def _duck_rows(root, sql, columns):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_result_sql(spark, data_dir, name, scale):
     job, sql = CASES[name]
     root = os.path.join(data_dir, scale)
     df = job(spark, root)
