@@ -377,6 +377,29 @@ def reconcile_stored_counts(spark: SparkSession, root: str) -> DataFrame:
     ).where(~F.col("stored_count").eqNullSafe(F.col("log_count")))
 
 
+def batch_rewrite_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What folding each upstream batch would cost, before running it.
+
+    Per batch: its rows, the hours it touches (null included), how many of
+    those hours are new to the stored table, and how many stored rows the
+    update must read and rewrite. The stored side is one row per hour, so
+    joining it to the touched hours stays small.
+    """
+    batches = _batches(spark, root).select("batch_id", "hour")
+    sizes = batches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"))
+    touched = batches.distinct()
+    per_hour = _stored(spark, root).groupBy("hour").agg(F.count(F.lit(1)).alias("stored_rows"))
+    joined = touched.join(per_hour, touched["hour"].eqNullSafe(per_hour["hour"]), "left")
+    cost = joined.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("touched_hours"),
+        F.count(F.when(F.col("stored_rows").isNull(), 1)).alias("new_hours"),
+        F.coalesce(F.sum("stored_rows"), F.lit(0)).cast("bigint").alias("stored_rows_rewritten"),
+    )
+    return sizes.join(cost, "batch_id").select(
+        "batch_id", "batch_rows", "touched_hours", "new_hours", "stored_rows_rewritten"
+    )
+
+
 BATCH_ROW_REASONS = ("bad_hour", "null_count", "untidy_tag")
 
 
@@ -522,3 +545,15 @@ def migrate_unpadded_table(
     table = count_table(path or scratch_path(spark, "tag_counts"), fmt)
     update_table(spark, migration.where(F.col("status") == "migrated").select(*COUNT_COLUMNS), table)
     return migration
+
+BATCH_REWRITE_COST_SQL = """
+WITH touched AS (SELECT DISTINCT batch_id, hour FROM tag_count_batches),
+per_hour AS (SELECT hour, count(*) AS stored_rows FROM stored_tag_counts GROUP BY hour),
+cost AS (SELECT t.batch_id, count(*) AS touched_hours,
+                count(*) FILTER (WHERE p.stored_rows IS NULL) AS new_hours,
+                CAST(coalesce(sum(p.stored_rows), 0) AS BIGINT) AS stored_rows_rewritten
+         FROM touched t LEFT JOIN per_hour p ON t.hour IS NOT DISTINCT FROM p.hour GROUP BY 1)
+SELECT c.batch_id, b.batch_rows, c.touched_hours, c.new_hours, c.stored_rows_rewritten
+FROM cost c JOIN (SELECT batch_id, count(*) AS batch_rows FROM tag_count_batches GROUP BY 1) b
+  ON c.batch_id = b.batch_id
+"""

@@ -36,6 +36,7 @@ CASES = {
     "compact_stored_table": (table_jobs.compact_stored_table, table_jobs.COMPACT_STORED_TABLE_SQL),
     "merge_custom_aggregate": (table_jobs.merge_custom_aggregate, table_jobs.MERGE_CUSTOM_AGGREGATE_SQL),
     "quarantine_batch_rows": (table_jobs.quarantine_batch_rows, table_jobs.QUARANTINE_BATCH_ROWS_SQL),
+    "batch_rewrite_cost": (table_jobs.batch_rewrite_cost, table_jobs.BATCH_REWRITE_COST_SQL),
     "resolve_offset_ranges": (log_jobs.resolve_offset_ranges, log_jobs.RESOLVE_OFFSET_RANGES_SQL),
     "offset_range_validation": (log_jobs.offset_range_validation, log_jobs.OFFSET_RANGE_VALIDATION_SQL),
     "offset_coverage_gaps": (log_jobs.offset_coverage_gaps, log_jobs.OFFSET_COVERAGE_GAPS_SQL),
