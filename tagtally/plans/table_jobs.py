@@ -134,7 +134,8 @@ def update_counts_from_kafka(
         read_options=read_options or {},
         write_options=write_options or {},
     )
-    return count_into_table(spark, messages, table, extract=lambda m: P.valid_posts(m, topic))
+    # A bounded Kafka read returns each offset once, so no dedupe shuffle is needed.
+    return count_into_table(spark, messages, table, extract=lambda m: P.valid_posts(m, topic, dedupe=False))
 
 
 def count_into_table(

@@ -14,6 +14,7 @@ after any user option.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -199,11 +200,18 @@ def write_table(df: DataFrame, table: Table) -> None:
 def scratch_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, where jobs stage intermediate data.
 
-    On a cluster it must be shared storage, named by ``spark.checkpoint.dir``.
+    On a cluster it must be shared storage, named by ``spark.checkpoint.dir``;
+    a job refuses to run without it rather than stage on one machine's disk.
+    Only on a local master, where the machine is the whole cluster, does an
+    unset folder get a fresh temporary one.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for staged data")
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for staged data")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtally-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
