@@ -34,7 +34,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _large_star(sym: DataFrame) -> DataFrame:
     """Connect each larger neighbour of u to the smallest vertex of u's closed neighbourhood."""
-    smallest = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    smallest = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     larger = sym.where(F.col("v") > F.col("u"))
     return larger.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
@@ -68,7 +68,7 @@ def connected_components(
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sym = _undirected(current)
-    return sym.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("component")).select(
+    return sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component")).select(
         F.col("u").alias("vertex"), "component"
     )
 
@@ -107,13 +107,12 @@ def pagerank(
     while done < max_rounds:
         previous = ranks
         for _ in range(rounds_per_check):
-            contributions = (
+            # Edges are undirected and every vertex has one, so every vertex
+            # receives a contribution; no join back to the vertex list is needed.
+            ranks = (
                 transitions.join(ranks.withColumnRenamed("vertex", "u"), "u")
-                .groupBy("v")
-                .agg(F.sum(F.col("p") * F.col("rank")).alias("incoming"))
-            )
-            ranks = vertices.join(contributions.withColumnRenamed("v", "vertex"), "vertex", "left").select(
-                "vertex", (F.lit(teleport) + damping * F.coalesce("incoming", F.lit(0.0))).alias("rank")
+                .groupBy(F.col("v").alias("vertex"))
+                .agg((F.lit(teleport) + damping * F.sum(F.col("p") * F.col("rank"))).alias("rank"))
             )
             done += 1
         ranks = stage(ranks, f"{scratch}/rank-{done}")
