@@ -15,22 +15,26 @@ batch's data is:
 
 :func:`apply_batch_once` adds an exactly-once protocol for batches with ids:
 the merged result of a batch is prepared under the table's ``_batches``
-folder, published, and only then recorded as committed. A rerun after a stop
+folder (one subfolder per commit log), published, and only then recorded as
+committed. A rerun after a stop
 republishes a prepared batch instead of merging it a second time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.operators.merge import MAX_LITERAL_PARTITIONS, merge_aggregates, touched_partitions
 from tagtally.sources.tables import (
     Table,
+    is_missing_path,
     normalize_partition,
     read_partitions,
     read_table,
@@ -165,6 +169,9 @@ def _prepared_merge(spark: SparkSession, prepared_root: str) -> str | None:
     return None
 
 
+COMMIT_SCHEMA = "batch_id bigint, committed_at timestamp"
+
+
 @dataclass(frozen=True)
 class CommitLog:
     """An append-only table of applied batch ids: ``batch_id, committed_at``."""
@@ -172,12 +179,18 @@ class CommitLog:
     path: str
     format: str = "parquet"
 
+    @property
+    def key(self) -> str:
+        """Short stable name of this log, separating its staged batches from other logs'."""
+        return hashlib.sha1(self.path.encode("utf-8")).hexdigest()[:16]
+
     def committed(self, spark: SparkSession) -> DataFrame:
+        """Committed batch ids; a log that does not exist yet holds none."""
         try:
-            return spark.read.schema("batch_id bigint, committed_at timestamp").format(self.format).load(self.path)
-        except Exception as error:  # a missing log means nothing is committed yet
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-                return spark.createDataFrame([], "batch_id bigint, committed_at timestamp")
+            return spark.read.schema(COMMIT_SCHEMA).format(self.format).load(self.path)
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
@@ -213,7 +226,7 @@ def apply_batch_once(
     """
     if commits.is_committed(spark, batch_id):
         return "skipped"
-    prepared_root = f"{table.path.rstrip('/')}/_batches/batch_id={batch_id}"
+    prepared_root = f"{table.path.rstrip('/')}/_batches/{commits.key}/batch_id={batch_id}"
     merged_path = _prepared_merge(spark, prepared_root)
     outcome = "republished"
     if merged_path is None:

@@ -82,7 +82,8 @@ class Table:
         return self.schema[self.partition].dataType
 
 
-def _is_missing_path(error: AnalysisException) -> bool:
+def is_missing_path(error: AnalysisException) -> bool:
+    """True when a read failed only because the path does not exist."""
     condition = getattr(error, "getCondition", None) or getattr(error, "getErrorClass", None)
     name = condition() if condition else None
     return name == "PATH_NOT_FOUND" or (name is None and "Path does not exist" in str(error))
@@ -103,7 +104,7 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
     try:
         df = reader.load(table.path)
     except AnalysisException as error:
-        if _is_missing_path(error):
+        if is_missing_path(error):
             return empty_table(spark, table)
         raise
     return df.select(*table.columns)
@@ -137,7 +138,7 @@ def read_partitions(spark: SparkSession, table: Table, values: list, include_nul
     try:
         df = reader.load(pattern)
     except AnalysisException as error:
-        if _is_missing_path(error):
+        if is_missing_path(error):
             return empty_table(spark, table)
         raise
     return df.select(*table.columns)
