@@ -137,19 +137,28 @@ def classify_messages(log: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     null for a valid post. Archive copies are not yet removed.
 
     Reasons in order: ``null_value``, ``not_json`` (not UTF-8 or not a JSON
-    object), ``bad_created_at``, ``no_country``, ``no_tags``.
+    object), ``bad_created_at``, ``no_country``, ``no_tags``. A message with
+    any parsed field is a JSON object already; only messages whose fields all
+    came back null get the second, stricter object check.
     """
     text = payload.payload_text(F.col("value"))
     parsed = topic_messages(log, topic).select(
-        *POSITION,
-        "value",
-        F.col("value").isNull().alias("null_value"),
-        (text.isNull() | ~payload.is_json_object(text)).alias("not_json"),
-        payload.parse_post(text).alias("j"),
+        *POSITION, "value", text.alias("text"), payload.parse_post(text).alias("j")
     )
     j = F.col("j")
+    nothing_parsed = (
+        j.getField("createdAt").isNull()
+        & j.getField("id").isNull()
+        & j.getField("place").isNull()
+        & j.getField("hashtagEntities").isNull()
+    )
+    not_json = F.col("text").isNull() | F.when(
+        nothing_parsed, ~payload.is_json_object(F.col("text"))
+    ).otherwise(F.lit(False))
     fields = F.struct(
-        *[F.col(c).alias(c) for c in POSITION + ["value", "null_value", "not_json"]],
+        *[F.col(c).alias(c) for c in POSITION + ["value"]],
+        F.col("value").isNull().alias("null_value"),
+        not_json.alias("not_json"),
         payload.raw_millis(j.getField("createdAt")).alias("millis"),
         j.getField("place").getField("countryCode").alias("country"),
         F.size(payload.tag_texts(j.getField("hashtagEntities"))).alias("tag_count"),
