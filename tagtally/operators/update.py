@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from tagtally.operators.merge import MAX_LITERAL_PARTITIONS, merge_aggregates, touched_partitions
 from tagtally.sources.tables import (
     Table,
+    discard,
     is_missing_path,
     normalize_partition,
     read_partitions,
@@ -107,10 +108,14 @@ def update_table(
         combined = table.combine(table.measure).cast(table.measure_type).alias(table.measure)
         replace_partitions(aligned.groupBy(table.partition, *table.keys).agg(combined), table)
         return UpdateResult(None, None)
+    own_staging = staging is None
     staging = staging or scratch_path(spark, "update")
     result = prepare_merge(spark, batch, table, staging, limit)
     if result.merged_path is not None:
         publish(spark, table, result.merged_path)
+    if own_staging:
+        discard(spark, staging)
+        return UpdateResult(result.touched, None)
     return result
 
 
@@ -128,17 +133,21 @@ def upsert_table(
     touched partitions that are not updated keep their rows. Applying the
     same updates twice gives the same table, so replays are harmless.
     """
+    own_staging = staging is None
     staging = staging or scratch_path(spark, "upsert")
     staged = stage(normalize_partition(updates, table), f"{staging}/updates")
     old, touched = _old_rows(spark, table, staged, limit)
-    if old is None:
-        return UpdateResult(0, None)
-    keys = [table.partition, *table.keys]
-    condition = [old[c].eqNullSafe(staged[c]) for c in keys]
-    kept = old.join(staged, condition, "left_anti")
-    merged_path = f"{staging}/merged"
-    stage(kept.unionByName(staged.select(*table.columns)), merged_path)
-    publish(spark, table, merged_path)
+    merged_path = None
+    if old is not None:
+        keys = [table.partition, *table.keys]
+        condition = [old[c].eqNullSafe(staged[c]) for c in keys]
+        kept = old.join(staged, condition, "left_anti")
+        merged_path = f"{staging}/merged"
+        stage(kept.unionByName(staged.select(*table.columns)), merged_path)
+        publish(spark, table, merged_path)
+    if own_staging:
+        discard(spark, staging)
+        merged_path = None
     return UpdateResult(touched, merged_path)
 
 
@@ -229,6 +238,7 @@ def apply_batch_once(
     prepared_root = f"{table.path.rstrip('/')}/_batches/{commits.key}/batch_id={batch_id}"
     merged_path = _prepared_merge(spark, prepared_root)
     outcome = "republished"
+    attempt = None
     if merged_path is None:
         attempt = f"{prepared_root}/attempt-{uuid.uuid4().hex}"
         result = prepare_merge(spark, make_batch(), table, attempt)
@@ -239,4 +249,7 @@ def apply_batch_once(
     if after_publish is not None:
         after_publish(batch_id)
     commits.record(spark, batch_id)
+    if attempt is not None:
+        # Made by this call and no longer needed once the commit is recorded.
+        discard(spark, attempt)
     return outcome

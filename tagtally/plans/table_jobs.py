@@ -24,6 +24,7 @@ from tagtally.sources.message_log import POSTS_TOPIC, batch_ranges, read_batch,
 from tagtally.sources.tables import (
     Table,
     clear_partitions,
+    discard,
     read_table,
     replace_partitions,
     scratch_path,
@@ -193,13 +194,15 @@ def resume_pending_batches(
         counts = posts.select("batch_id", "hour", "country", F.explode("tags").alias("tag")).groupBy(
             "batch_id", "hour", F.lower("tag").alias("hashTag"), "country"
         ).agg(F.count(F.lit(1)).alias("count"))
-        staged = stage(counts, scratch_path(spark, "pending_counts"))
+        staged_path = scratch_path(spark, "pending_counts")
+        staged = stage(counts, staged_path)
         for batch_id in runnable:
 
             def make_batch(b=batch_id):
                 return staged.where(F.col("batch_id") == b).select(*COUNT_COLUMNS)
 
             done.append((batch_id, apply_batch_once(spark, batch_id, make_batch, table, commits, after_publish)))
+        discard(spark, staged_path)
     if stopped is not None:
         done.append((stopped, "stopped"))
     return done
@@ -237,10 +240,12 @@ def backfill_hours(
     counts = P.hourly_tag_counts(catalog.load(spark, root, "post_messages")).where(
         F.col("hour").isin(chosen)
     )
-    staged = stage(counts, scratch_path(spark, "backfill"))
+    staged_path = scratch_path(spark, "backfill")
+    staged = stage(counts, staged_path)
     filled = {r.hour for r in staged.select("hour").distinct().collect()}
     replace_partitions(staged, table)
     clear_partitions(spark, table, [h for h in chosen if h not in filled])
+    discard(spark, staged_path)
     return read_table(spark, table)
 
 
@@ -296,9 +301,11 @@ def replace_partitions_job(
 ) -> DataFrame:
     """Replace whole hours of the stored table with one batch's rows as they are."""
     table = stored_table(spark, root, path)
-    new = stage(_batch_rows(spark, root, batch_id), scratch_path(spark, "replacement"))
+    staged_path = scratch_path(spark, "replacement")
+    new = stage(_batch_rows(spark, root, batch_id), staged_path)
     if new.limit(1).count() > 0:
         replace_partitions(new, table)
+    discard(spark, staged_path)
     return read_table(spark, table)
 
 
@@ -317,7 +324,9 @@ def compact_stored_table(spark: SparkSession, root: str, path: str | None = None
         .groupBy("hour", "hashTag", "country")
         .agg(F.sum("count").cast("bigint").alias("count"))
     )
-    replace_partitions(stage(compacted, scratch_path(spark, "compacted")), table)
+    staged_path = scratch_path(spark, "compacted")
+    replace_partitions(stage(compacted, staged_path), table)
+    discard(spark, staged_path)
     return read_table(spark, table)
 
 

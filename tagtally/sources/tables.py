@@ -216,6 +216,20 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this job created itself in the same run.
+
+    Only for folders made by :func:`scratch_path` or by a job's own
+    attempt naming, once nothing reads them any more; never for a path that
+    came from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under :func:`scratch_root`."""
     return f"{scratch_root(spark)}/tagtally/{name}-{uuid.uuid4().hex}"

@@ -191,3 +191,20 @@ def test_count_pipeline_with_swapped_stages(spark, workdir):
     count_into_table(spark, log, table, aggregate=distinct_tags)
     got = {r.hashTag: r["count"] for r in read_table(spark, table).collect()}
     assert got == {"a": 4, "b": 2}
+
+
+def test_own_staging_is_removed_after_publishing(spark, workdir):
+    import glob
+
+    from tagtally.sources.tables import scratch_root
+
+    before = set(glob.glob(f"{scratch_root(spark).replace('file:', '')}/tagtally/update-*"))
+    table = count_table(f"{workdir}/t")
+    write_table(spark.createDataFrame([("h1", "a", "US", 1)], COUNTS), table)
+    update_table(spark, spark.createDataFrame([("h1", "a", "US", 2)], COUNTS), table)
+    after = set(glob.glob(f"{scratch_root(spark).replace('file:', '')}/tagtally/update-*"))
+    assert after == before
+    assert _rows(read_table(spark, table)) == [("h1", "a", "US", 3)]
+    given = f"{workdir}/mine"
+    update_table(spark, spark.createDataFrame([("h2", "a", "US", 2)], COUNTS), table, staging=given)
+    assert os.path.isdir(f"{given}/merged")
