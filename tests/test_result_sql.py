@@ -92,3 +92,17 @@ def test_job_matches_result_sql(spark, data_dir, name, scale):
     expected = _duck_rows(root, sql, df.columns)
     assert len(got) == len(expected)
     assert got == expected
+
+
+LOG_CHECKS = ["resolve_offset_ranges", "offset_range_validation", "offset_coverage_gaps", "pending_batches", "consumer_lag"]
+
+
+@pytest.mark.parametrize("name", LOG_CHECKS)
+def test_log_checks_with_pending_batches(spark, data_dir, name):
+    job, sql = CASES[name]
+    root = os.path.join(data_dir, "sf0.1")
+    df = job(spark, root)
+    got = _spark_rows(df, df.columns)
+    assert got == _duck_rows(root, sql, df.columns)
+    if name == "pending_batches":
+        assert [r[0] for r in got] == [3]
