@@ -176,7 +176,7 @@ def test_rerun_after_stop_applies_each_batch_once(spark, workdir):
     assert _rows(read_table(spark, table)) == [("h1", "a", "US", 11), ("h2", "b", "US", 1)]
 
 
-def test_count_pipeline_with_swapped_stages(spark, workdir):
+def test_count_into_table_with_swapped_stages(spark, workdir):
     from tagtally.operators import posts as P
     from tagtally.plans.table_jobs import count_into_table
     from tests.messages import log_frame, post_json
