@@ -106,3 +106,11 @@ def test_log_checks_with_pending_batches(spark, data_dir, name):
     assert got == _duck_rows(root, sql, df.columns)
     if name == "pending_batches":
         assert [r[0] for r in got] == [3]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "json"])
+def test_round_trip_in_each_format(spark, data_dir, fmt):
+    root = os.path.join(data_dir, "odd")
+    df = table_jobs.table_round_trip(spark, root, fmt=fmt)
+    assert df.dtypes == [("hour", "string"), ("hashTag", "string"), ("country", "string"), ("count", "bigint")]
+    assert _spark_rows(df, df.columns) == _duck_rows(root, table_jobs.TABLE_ROUND_TRIP_SQL, df.columns)
