@@ -172,6 +172,11 @@ def resume_pending_batches(
     staged together. Each batch is then applied exactly once, even across
     reruns (see :func:`tagtally.operators.update.apply_batch_once`). Returns
     what happened to each batch.
+
+    Batch ids guard against replaying a batch, not against overlapping
+    plans: a message inside the ranges of two applied batches counts once
+    for each, so planners must hand out disjoint ranges (the
+    ``offset_range_validation`` job reports overlaps).
     """
     committed = commits.committed(spark).select("batch_id")
     pending = [
