@@ -1,0 +1,95 @@
+"""Heavy hitters with bounded memory: mergeable Misra-Gries summaries.
+
+A Misra-Gries summary keeps at most ``k`` counters. Adding counts and then
+subtracting the ``(k+1)``-th largest counter from all of them (dropping those
+that fall to zero) keeps every estimate within ``N / (k + 1)`` below the true
+count, where ``N`` is the total weight summarised, and the bound survives any
+tree of merges (Agarwal, Cormode, Huang, Phillips, Wei and Yi, "Mergeable
+Summaries", PODS 2012).
+
+In Spark each task folds its rows into one summary per group with pandas,
+holding at most ``k`` counters per group plus one Arrow batch. The groups'
+summaries from all tasks are then merged per group, so a group never sees
+more than ``tasks * k`` rows however many rows it holds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_COLUMNS = ["group", "item", "weight"]
+
+
+def _prune(summary: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Keep at most ``k`` counters per group by subtracting each group's (k+1)-th largest."""
+    if summary.empty:
+        return summary
+    ordered = summary.sort_values(["group", "weight", "item"], ascending=[True, False, True])
+    rank = ordered.groupby("group").cumcount()
+    cut = ordered[rank == k].set_index("group")["weight"]
+    ordered = ordered.join(cut.rename("cut"), on="group")
+    ordered["weight"] = ordered["weight"] - ordered["cut"].fillna(0).astype("int64")
+    return ordered.loc[ordered["weight"] > 0, SUMMARY_COLUMNS]
+
+
+def _merge(parts: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    frames = [p for p in parts if not p.empty]
+    if not frames:
+        return pd.DataFrame({"group": pd.Series(dtype="object"), "item": pd.Series(dtype="object"),
+                             "weight": pd.Series(dtype="int64")})
+    summed = pd.concat(frames).groupby(["group", "item"], as_index=False, sort=False)["weight"].sum()
+    return _prune(summed, k)
+
+
+def _summarise_partition(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = _merge([], k)
+        totals = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch.groupby(["group", "item"], as_index=False, sort=False).size()
+            counts = counts.rename(columns={"size": "weight"})
+            summary = _merge([summary, counts], k)
+            totals = totals.add(batch.groupby("group").size(), fill_value=0)
+        # Exact per-group totals travel with the counters as rows without an item.
+        total_rows = pd.DataFrame({"group": totals.index, "item": None, "weight": totals.values.astype("int64")})
+        yield pd.concat([summary, total_rows], ignore_index=True)
+
+    return run
+
+
+def _merge_group(k: int):
+    def run(parts: pd.DataFrame) -> pd.DataFrame:
+        is_total = parts["item"].isna()
+        merged = _merge([parts[~is_total]], k)
+        total = int(parts.loc[is_total, "weight"].sum())
+        merged["total"] = total
+        return merged
+
+    return run
+
+
+def heavy_hitters(uses: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    """``group, item, estimate, total`` from one row per use, at most ``k`` items per group.
+
+    Each estimate is at most the true count and at least the true count
+    minus ``N / (k + 1)``, ``N`` being the group's uses; ``total`` is ``N``
+    exactly. One pass over ``uses``; rows with a null group or item are not
+    counted.
+    """
+    rows = uses.select(
+        F.col(group).cast("string").alias("group"), F.col(item).cast("string").alias("item")
+    ).where(F.col("group").isNotNull() & F.col("item").isNotNull())
+    partial = rows.mapInPandas(_summarise_partition(k), "group string, item string, weight bigint")
+    merged = partial.groupBy("group").applyInPandas(
+        _merge_group(k), "group string, item string, weight bigint, total bigint"
+    )
+    return merged.select(
+        F.col("group").alias(group),
+        F.col("item").alias(item),
+        F.col("weight").alias("estimate"),
+        "total",
+    )

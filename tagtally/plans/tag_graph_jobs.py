@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagtally.operators import graph
 from tagtally.operators import posts as P
+from tagtally.operators.sketches import heavy_hitters
 from tagtally.sources import catalog
 
 MIN_EDGE_POSTS = 3
@@ -85,22 +86,22 @@ def approx_distinct_tags_per_hour(spark: SparkSession, root: str, rsd: float = 0
     )
 
 
-def heavy_hitter_tags(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Each day's tags with more than ``share`` of the day's uses.
+def heavy_hitter_tags(spark: SparkSession, root: str, share: float = 0.01, counters: int = 200) -> DataFrame:
+    """Each day's tags with more than ``share`` of the day's uses, found with bounded memory.
 
-    The counts come from a partial-then-final hash aggregation, which spills
-    to disk instead of growing without bound, so they are exact; the day
-    totals are one row per day.
+    Uses are summarised per day with mergeable Misra-Gries summaries of
+    ``counters`` counters (:func:`tagtally.operators.sketches.heavy_hitters`),
+    so no task holds more than ``counters`` tags per day. Each estimate is
+    below the true count by less than ``U / (counters + 1)``, ``U`` being the
+    day's uses (under half of ``share`` with the defaults). Tags are reported
+    when their estimate reaches half of ``share``: that keeps every tag above
+    ``share`` and none below half of it. Day totals are exact and come from
+    the same pass.
     """
     uses = _posts(spark, root).select(
         F.substring("hour", 1, 8).alias("day"), F.explode("tags").alias("tag")
-    )
-    per_tag = uses.groupBy("day", F.lower("tag").alias("hashTag")).agg(
-        F.count(F.lit(1)).alias("approx_count")
-    )
-    per_day = per_tag.groupBy("day").agg(F.sum("approx_count").alias("day_uses"))
-    return (
-        per_tag.join(per_day, "day")
-        .where(F.col("approx_count") > F.lit(share) * F.col("day_uses"))
-        .select("day", "hashTag", "approx_count")
+    ).select("day", F.lower("tag").alias("hashTag"))
+    estimates = heavy_hitters(uses, "day", "hashTag", counters)
+    return estimates.where(F.col("estimate") >= F.lit(share / 2) * F.col("total")).select(
+        "day", "hashTag", F.col("estimate").alias("approx_count")
     )

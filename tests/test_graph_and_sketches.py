@@ -149,3 +149,28 @@ def test_quantiles_rank_bound(spark, data_dir):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == estimate]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(values) + 1
+
+
+def test_misra_gries_bound_holds_on_a_skewed_stream(spark):
+    import random
+
+    from tagtally.operators.sketches import heavy_hitters
+
+    rng = random.Random(7)
+    rows = []
+    for day in ("d1", "d2"):
+        rows += [(day, "hot")] * 3000 + [(day, "warm")] * 400
+        rows += [(day, f"t{rng.randrange(2000)}") for _ in range(6000)]
+    df = spark.createDataFrame(rows, "day string, tag string").repartition(6)
+    k = 20
+    result = heavy_hitters(df, "day", "tag", k).collect()
+    got = {(r.day, r.tag): r.estimate for r in result}
+    assert {(r.day, r.total) for r in result} == {("d1", 9400), ("d2", 9400)}
+    truth = collections.Counter(rows)
+    for day in ("d1", "d2"):
+        total = sum(n for (d, _), n in truth.items() if d == day)
+        assert sum(1 for (d, _) in got if d == day) <= k
+        for (d, t), n in truth.items():
+            if d == day:
+                estimate = got.get((d, t), 0)
+                assert n - total / (k + 1) <= estimate <= n
