@@ -15,12 +15,18 @@ more than ``tasks * k`` rows however many rows it holds.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-task functions below travel to Python workers by value, so the
+# workers need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_COLUMNS = ["group", "item", "weight"]
 
 

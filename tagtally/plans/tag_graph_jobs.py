@@ -86,21 +86,37 @@ def approx_distinct_tags_per_hour(spark: SparkSession, root: str, rsd: float = 0
     )
 
 
-def heavy_hitter_tags(spark: SparkSession, root: str, share: float = 0.01, counters: int = 200) -> DataFrame:
+def heavy_hitter_tags(
+    spark: SparkSession, root: str, share: float = 0.01, counters: int = 200, method: str = "sketch"
+) -> DataFrame:
     """Each day's tags with more than ``share`` of the day's uses, found with bounded memory.
 
-    Uses are summarised per day with mergeable Misra-Gries summaries of
-    ``counters`` counters (:func:`tagtally.operators.sketches.heavy_hitters`),
-    so no task holds more than ``counters`` tags per day. Each estimate is
-    below the true count by less than ``U / (counters + 1)``, ``U`` being the
-    day's uses (under half of ``share`` with the defaults). Tags are reported
-    when their estimate reaches half of ``share``: that keeps every tag above
-    ``share`` and none below half of it. Day totals are exact and come from
-    the same pass.
+    With ``method="sketch"`` uses are summarised per day with mergeable
+    Misra-Gries summaries of ``counters`` counters
+    (:func:`tagtally.operators.sketches.heavy_hitters`), so no task holds more
+    than ``counters`` tags per day. Each estimate is below the true count by
+    less than ``U / (counters + 1)``, ``U`` being the day's uses (under half
+    of ``share`` with the defaults). Tags are reported when their estimate
+    reaches half of ``share``: that keeps every tag above ``share`` and none
+    below half of it. Day totals are exact and come from the same pass.
+
+    ``method="exact"`` counts every (day, tag) with a JVM hash aggregation,
+    which spills instead of bounding its state; it is faster on small days
+    and reports exactly the tags above ``share``.
     """
     uses = _posts(spark, root).select(
         F.substring("hour", 1, 8).alias("day"), F.explode("tags").alias("tag")
     ).select("day", F.lower("tag").alias("hashTag"))
+    if method == "exact":
+        per_tag = uses.groupBy("day", "hashTag").agg(F.count(F.lit(1)).alias("approx_count"))
+        per_day = per_tag.groupBy("day").agg(F.sum("approx_count").alias("day_uses"))
+        return (
+            per_tag.join(per_day, "day")
+            .where(F.col("approx_count") > F.lit(share) * F.col("day_uses"))
+            .select("day", "hashTag", "approx_count")
+        )
+    if method != "sketch":
+        raise ValueError(f"method must be 'sketch' or 'exact', got {method!r}")
     estimates = heavy_hitters(uses, "day", "hashTag", counters)
     return estimates.where(F.col("estimate") >= F.lit(share / 2) * F.col("total")).select(
         "day", "hashTag", F.col("estimate").alias("approx_count")

@@ -117,13 +117,15 @@ def test_approx_distinct_within_bounds(spark, odd):
     assert math.sqrt(sum(e * e for e in errors) / len(errors)) <= 0.05
 
 
-def test_heavy_hitters_bounds(spark, odd):
+@pytest.mark.parametrize("method", ["sketch", "exact"])
+def test_heavy_hitters_bounds(spark, odd, method):
     root, posts = odd
     per_day = collections.defaultdict(collections.Counter)
     for _, p in posts.values():
         for t in p["tags"]:
             per_day[p["hour"][:8]][t.lower()] += 1
-    got = {(r.day, r.hashTag): r.approx_count for r in tag_graph_jobs.heavy_hitter_tags(spark, root).collect()}
+    rows = tag_graph_jobs.heavy_hitter_tags(spark, root, method=method).collect()
+    got = {(r.day, r.hashTag): r.approx_count for r in rows}
     for day, counts in per_day.items():
         total = sum(counts.values())
         for tag, c in counts.items():
