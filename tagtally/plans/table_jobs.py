@@ -446,6 +446,49 @@ def passing_batch_rows(batches: DataFrame) -> DataFrame:
     return batches.where(batch_row_reason(F.col("hour"), F.col("count"), F.col("hashTag")).isNull())
 
 
+def migrate_unpadded_counts(legacy: DataFrame) -> DataFrame:
+    """Re-key a count table keyed by unpadded hours to ``yyyyMMddHH`` hours.
+
+    A key that names exactly one real hour is ``migrated`` to it. A key that
+    names several hours held their merged counts, which cannot be split; such
+    rows keep a null ``hour`` with status ``ambiguous`` and the candidate
+    hours listed, for a recount from the log (see ``backfill_hours``). Keys
+    naming no real hour are ``invalid``.
+    """
+    candidates = unpadded_candidates(F.col("hour"))
+    flagged = legacy.select(
+        F.col("hour").alias("unpadded_hour"), "hashTag", "country", "count", candidates.alias("candidates")
+    )
+    status = (
+        F.when(F.size("candidates") == 1, "migrated")
+        .when(F.size("candidates") > 1, "ambiguous")
+        .otherwise("invalid")
+    )
+    return flagged.select(
+        F.when(F.size("candidates") == 1, F.col("candidates")[0]).alias("hour"),
+        "unpadded_hour",
+        "hashTag",
+        "country",
+        "count",
+        status.alias("status"),
+        "candidates",
+    )
+
+
+def migrate_unpadded_table(
+    spark: SparkSession, legacy: DataFrame, path: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Write the migrated rows of a legacy table as a new padded table; return the migration.
+
+    Rows keyed by one hour go to the new table (repeated keys summed);
+    ambiguous and invalid rows are left out of it and reported.
+    """
+    migration = stage(migrate_unpadded_counts(legacy), scratch_path(spark, "migration"))
+    table = count_table(path or scratch_path(spark, "tag_counts"), fmt)
+    update_table(spark, migration.where(F.col("status") == "migrated").select(*COUNT_COLUMNS), table)
+    return migration
+
+
 # SQL (DuckDB) stating what each job returns, over views named after
 # the input tables. Tests compare the jobs with it.
 
@@ -519,48 +562,6 @@ WHERE hour IS NULL OR NOT regexp_full_match(hour, '[0-9]{10}') OR try_strptime(h
 """
 
 
-def migrate_unpadded_counts(legacy: DataFrame) -> DataFrame:
-    """Re-key a count table keyed by unpadded hours to ``yyyyMMddHH`` hours.
-
-    A key that names exactly one real hour is ``migrated`` to it. A key that
-    names several hours held their merged counts, which cannot be split; such
-    rows keep a null ``hour`` with status ``ambiguous`` and the candidate
-    hours listed, for a recount from the log (see ``backfill_hours``). Keys
-    naming no real hour are ``invalid``.
-    """
-    candidates = unpadded_candidates(F.col("hour"))
-    flagged = legacy.select(
-        F.col("hour").alias("unpadded_hour"), "hashTag", "country", "count", candidates.alias("candidates")
-    )
-    status = (
-        F.when(F.size("candidates") == 1, "migrated")
-        .when(F.size("candidates") > 1, "ambiguous")
-        .otherwise("invalid")
-    )
-    return flagged.select(
-        F.when(F.size("candidates") == 1, F.col("candidates")[0]).alias("hour"),
-        "unpadded_hour",
-        "hashTag",
-        "country",
-        "count",
-        status.alias("status"),
-        "candidates",
-    )
-
-
-def migrate_unpadded_table(
-    spark: SparkSession, legacy: DataFrame, path: str | None = None, fmt: str = "parquet"
-) -> DataFrame:
-    """Write the migrated rows of a legacy table as a new padded table; return the migration.
-
-    Rows keyed by one hour go to the new table (repeated keys summed);
-    ambiguous and invalid rows are left out of it and reported.
-    """
-    migration = stage(migrate_unpadded_counts(legacy), scratch_path(spark, "migration"))
-    table = count_table(path or scratch_path(spark, "tag_counts"), fmt)
-    update_table(spark, migration.where(F.col("status") == "migrated").select(*COUNT_COLUMNS), table)
-    return migration
-
 BATCH_REWRITE_COST_SQL = """
 WITH touched AS (SELECT DISTINCT batch_id, hour FROM tag_count_batches),
 per_hour AS (SELECT hour, count(*) AS stored_rows FROM stored_tag_counts GROUP BY hour),
