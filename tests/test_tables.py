@@ -208,3 +208,25 @@ def test_own_staging_is_removed_after_publishing(spark, workdir):
     given = f"{workdir}/mine"
     update_table(spark, spark.createDataFrame([("h2", "a", "US", 2)], COUNTS), table, staging=given)
     assert os.path.isdir(f"{given}/merged")
+
+
+def test_update_beyond_the_literal_limit_prunes_with_a_join(spark, workdir):
+    table = count_table(f"{workdir}/t")
+    write_table(
+        spark.createDataFrame([("h1", "a", "US", 1), ("h2", "a", "US", 2), ("h3", "a", "US", 3), (None, "a", None, 4)], COUNTS),
+        table,
+    )
+    before = _files(table.path)
+    batch = spark.createDataFrame([("h1", "a", "US", 10), ("h2", "b", "US", 1), (None, "a", None, 1)], COUNTS)
+    result = update_table(spark, batch, table, staging=f"{workdir}/s", limit=1)
+    assert result.touched is None
+    assert _rows(read_table(spark, table)) == [
+        ("h1", "a", "US", 11),
+        ("h2", "a", "US", 2),
+        ("h2", "b", "US", 1),
+        ("h3", "a", "US", 3),
+        (None, "a", None, 5),
+    ]
+    after = _files(table.path)
+    untouched = {f: m for f, m in before.items() if "hour=h3" in f}
+    assert untouched and all(after.get(f) == m for f, m in untouched.items())
