@@ -230,3 +230,11 @@ def test_update_beyond_the_literal_limit_prunes_with_a_join(spark, workdir):
     after = _files(table.path)
     untouched = {f: m for f, m in before.items() if "hour=h3" in f}
     assert untouched and all(after.get(f) == m for f, m in untouched.items())
+
+
+def test_update_with_partition_values_that_need_escaping(spark, workdir):
+    table = Table(f"{workdir}/t", "p string, k string, n bigint", "p", ("k",), "n")
+    write_table(spark.createDataFrame([("a b", "x", 1), ("c/d", "x", 2), ("it's", "x", 3), ("plain", "x", 4)], "p string, k string, n bigint"), table)
+    update_table(spark, spark.createDataFrame([("a b", "x", 10), ("c/d", "y", 1)], "p string, k string, n bigint"), table, staging=f"{workdir}/s")
+    got = {(r.p, r.k): r.n for r in read_table(spark, table).collect()}
+    assert got == {("a b", "x"): 11, ("c/d", "x"): 2, ("c/d", "y"): 1, ("it's", "x"): 3, ("plain", "x"): 4}
