@@ -238,3 +238,11 @@ def test_update_with_partition_values_that_need_escaping(spark, workdir):
     update_table(spark, spark.createDataFrame([("a b", "x", 10), ("c/d", "y", 1)], "p string, k string, n bigint"), table, staging=f"{workdir}/s")
     got = {(r.p, r.k): r.n for r in read_table(spark, table).collect()}
     assert got == {("a b", "x"): 11, ("c/d", "x"): 2, ("c/d", "y"): 1, ("it's", "x"): 3, ("plain", "x"): 4}
+
+
+def test_clear_partitions_quotes_values_and_keeps_others(spark, workdir):
+    table = Table(f"{workdir}/t", "p string, k string, n bigint", "p", ("k",), "n", format="json")
+    rows = [("it's", "x", 1), ("back\\slash", "x", 2), ("keep", "x", 3)]
+    write_table(spark.createDataFrame(rows, "p string, k string, n bigint"), table)
+    clear_partitions(spark, table, ["it's", "back\\slash"])
+    assert [(r.p, r.n) for r in read_table(spark, table).collect()] == [("keep", 3)]
