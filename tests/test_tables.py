@@ -246,3 +246,19 @@ def test_clear_partitions_quotes_values_and_keeps_others(spark, workdir):
     write_table(spark.createDataFrame(rows, "p string, k string, n bigint"), table)
     clear_partitions(spark, table, ["it's", "back\\slash"])
     assert [(r.p, r.n) for r in read_table(spark, table).collect()] == [("keep", 3)]
+
+
+def test_upsert_replaces_null_keys_and_keeps_other_rows(spark, workdir):
+    from tagtally.operators.update import upsert_table
+
+    table = count_table(f"{workdir}/t")
+    write_table(spark.createDataFrame([("h1", "a", None, 1), ("h1", "b", "US", 2), (None, "c", None, 3)], COUNTS), table)
+    updates = spark.createDataFrame([("h1", "a", None, 7), (None, "c", None, 9), ("h2", "d", "US", 1)], COUNTS)
+    upsert_table(spark, updates, table)
+    upsert_table(spark, updates, table)
+    assert _rows(read_table(spark, table)) == [
+        ("h1", "a", None, 7),
+        ("h1", "b", "US", 2),
+        ("h2", "d", "US", 1),
+        (None, "c", None, 9),
+    ]
