@@ -4,10 +4,11 @@ A document's 64-bit fingerprint has a bit set when more than half of its word
 shingles' XXH64 hashes have it set, so texts that share most shingles differ
 in few bits.
 
-Two fingerprints at most four bits apart agree to two bits in one of their
-32-bit halves. Each distinct fingerprint is therefore filed, for each half,
-under the 33 values at most one bit from it (a small Hamming ball), and any two
-near fingerprints meet under one of those keys. Fingerprints that meet are
+Two fingerprints at most four bits apart differ by at most two bits in their
+high half or by at most one in their low half. Each distinct fingerprint is
+therefore filed under small Hamming balls of its halves: the 33 values at most
+one bit from the high half, and the low half with at most one set bit cleared.
+Any two near fingerprints meet under one of those keys, and those that meet are
 compared in full.
 
 A key shared by a large family of near copies would give every pair within the
@@ -107,9 +108,9 @@ def _under_half_keys(prints: DataFrame) -> DataFrame:
     """Each fingerprint under the keys of both halves' balls; the halves' keys do not mix."""
     half = F.lit(0xFFFFFFFF)
     low, high = F.col("fingerprint").bitwiseAND(half), F.shiftrightunsigned("fingerprint", 32)
-    near = F.transform(_ball(32, 1), lambda m: low.bitwiseXOR(m))
-    far = F.transform(_ball(32, 1), lambda m: high.bitwiseXOR(m) + F.lit(1 << 32))
-    return prints.select(F.explode(F.concat(near, far)).alias("key"), "fingerprint")
+    one_cleared = F.transform(F.filter(_ball(32, 1), lambda m: low.bitwiseAND(m) == m), lambda m: low.bitwiseXOR(m))
+    one_changed = F.transform(_ball(32, 1), lambda m: high.bitwiseXOR(m) + F.lit(1 << 32))
+    return prints.select(F.explode(F.concat(one_cleared, one_changed)).alias("key"), "fingerprint")
 
 
 def near_links(spark: SparkSession, prints: DataFrame, pairs_up_to: int = 64) -> DataFrame:
@@ -129,9 +130,9 @@ def near_links(spark: SparkSession, prints: DataFrame, pairs_up_to: int = 64) ->
         scratch_path(spark, "shared-keys"),
     )
     couples = shared.where("n = 2").select("u", "v").where(near)
-    members = stage(
-        filed.join(shared.where("n > 2").select("key", "n"), "key"), scratch_path(spark, "key-members")
-    )
+    # Few keys have more than two; staged by themselves, Spark can see that and spare the other rows a shuffle.
+    crowded = stage(shared.where("n > 2").select("key", "n"), scratch_path(spark, "crowded-keys"))
+    members = stage(filed.join(crowded, "key"), scratch_path(spark, "key-members"))
     few = members.where(F.col("n") <= pairs_up_to)
     pairs = (
         few.select("key", F.col("fingerprint").alias("u"))
