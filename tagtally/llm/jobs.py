@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import decontamination, line_dedup, mixing, quality_rules, sharding, simhash, token_files
+from tagtally.llm import decontamination, line_dedup, mixing, personal_data, quality_rules, sharding, simhash, token_files
 from tagtally.sources.catalog import load
 from tagtally.sources.tables import scratch_path
 
@@ -68,3 +68,8 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.assign_shards(spark, load(spark, root, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", no_shard.alias("grown_shard")
     )
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, found by format and by learned context."""
+    return personal_data.find_personal_data(spark, load(spark, root, "documents"))

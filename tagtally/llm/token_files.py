@@ -97,14 +97,22 @@ class WordEncoder:
         n = self._number[word]
         return self._ids[self._start[n] : self._start[n] + self._length[n]].tolist()
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` in one array, and the number of ids of each."""
+    def _numbers(self, words: list[bytes]) -> np.ndarray:
         if len(self._number) > self._remembered:
             self._forget()
-        split = [t.encode().split() for t in texts]
-        words = [w for tokens in split for w in tokens]
         self._learn(set(words) - self._number.keys())
-        numbers = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of ids of each text."""
+        split = [t.encode().split() for t in texts]
+        before = np.concatenate(([0], np.cumsum(self._length[self._numbers([w for tokens in split for w in tokens])])))
+        return np.diff(before[np.cumsum([len(tokens) for tokens in split], dtype=np.int64)], prepend=0)
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in one array, and the number of ids of each."""
+        split = [t.encode().split() for t in texts]
+        numbers = self._numbers([w for tokens in split for w in tokens])
         lengths = self._length[numbers]
         before = np.concatenate(([0], np.cumsum(lengths)))
         places = np.repeat(self._start[numbers] - before[:-1], lengths) + np.arange(before[-1])
