@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import decontamination, line_dedup, mixing, personal_data, quality_rules, sharding, simhash, token_files
+from tagtally.llm import decontamination, line_dedup, lm_scoring, mixing, personal_data, quality_rules, sharding, simhash, token_files
 from tagtally.sources.catalog import load
 from tagtally.sources.tables import scratch_path
 
@@ -73,3 +73,8 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document, found by format and by learned context."""
     return personal_data.find_personal_data(spark, load(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is to a language model trained on nine tenths of them."""
+    return lm_scoring.score_corpus(spark, load(spark, root, "documents"))

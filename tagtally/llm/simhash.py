@@ -35,7 +35,7 @@ from tagtally.sources.tables import scratch_path, stage
 
 SEED = 42
 MAX_BITS = 4
-_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
+LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -44,7 +44,7 @@ def shingle_hashes(text: str | None, length: int) -> np.ndarray:
 
     A text with fewer words is one shingle; one without words has none.
     """
-    tokens = (text or "").encode().translate(_LOWER).split()
+    tokens = (text or "").encode().translate(LOWER).split()
     if not tokens:
         return np.empty(0, np.uint64)
     if len(tokens) <= length:
