@@ -62,7 +62,7 @@ def hour_number(key: Column) -> Column:
     Used to order and offset hours on the calendar (the previous hour, the
     trailing day) without depending on the session time zone.
     """
-    is_ten_digits = key.rlike("^[0-9]{10}$")
+    is_ten_digits = key.rlike(r"^[0-9]{10}\z")
     date = F.try_to_date(F.substring(key, 1, 8), "yyyyMMdd")
     hour = F.substring(key, 9, 2).try_cast("int")
     number = F.unix_date(date).cast("bigint") * 24 + hour
@@ -95,7 +95,7 @@ def unpadded_candidates(key: Column) -> Column:
                 month = F.substring(rest, 1, m)
                 day = F.substring(rest, 1 + m, d)
                 hour = F.substring(rest, 1 + m + d, h)
-                parts_ok = (F.length(rest) == m + d + h) & key.rlike("^[0-9]+$")
+                parts_ok = (F.length(rest) == m + d + h) & key.rlike(r"^[0-9]+\z")
                 for part, width in ((month, m), (day, d), (hour, h)):
                     if width == 2:
                         parts_ok = parts_ok & ~part.startswith("0")

@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Parse schema: only the fields that counting reads. ``createdAt`` is read as
-# text so a quoted number survives; ``id`` as bigint so only an integer token
+# Parse schema: only the fields that counting reads. ``createdAt`` may be a
+# number or a string holding one; ``id`` is a bigint so only an integer token
 # yields an identity.
 POST_SCHEMA = (
-    "createdAt string, id bigint, place struct<countryCode:string>, "
-    "hashtagEntities array<struct<text:string>>"
+    "createdAt:decimal(38,18), id:bigint, place:struct<countryCode:string>, "
+    "hashtagEntities:array<struct<text:string>>"
 )
+LAST_ID = -7
 
 # Strict JSON: no single quotes and no NaN/Infinity tokens.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -42,22 +43,33 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_post(text: Column) -> Column:
-    """``from_json`` of the payload into :data:`POST_SCHEMA`.
+    """One strict parse of a payload, to be read by :func:`is_json_object` and :func:`post_of`.
 
-    Malformed or truncated JSON and non-object roots give a struct of nulls.
+    The payload is read as the first element of an array whose last element is
+    known. Text before, between or after JSON objects then either breaks the
+    array or changes its length, which a parse of the payload alone would not show.
     """
-    return F.from_json(text, POST_SCHEMA, JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"id":{LAST_ID}}}]')), f"array<struct<{POST_SCHEMA}>>", JSON_OPTIONS)
+
+
+def is_json_object(parsed: Column) -> Column:
+    """True when the parsed payload was exactly one JSON object; never null."""
+    whole = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)["id"] == LAST_ID)
+    return F.coalesce(whole, F.lit(False))
+
+
+def post_of(parsed: Column) -> Column:
+    """The post's fields (:data:`POST_SCHEMA`); null if the payload was no JSON object."""
+    return F.when(is_json_object(parsed), F.get(parsed, 0))
 
 
 def raw_millis(created_at: Column) -> Column:
-    """Epoch milliseconds from the ``createdAt`` text, fraction dropped.
+    """Epoch milliseconds from ``createdAt``, fraction dropped.
 
-    Accepts a JSON number or a string holding one; anything else gives null.
-    A wide decimal keeps every digit of a 13-digit time and its fraction, and
-    the bigint cast then truncates the fraction. Check the result with
-    :func:`in_time_range`.
+    The wide decimal of :data:`POST_SCHEMA` keeps every digit of a time and its
+    fraction. Check the result with :func:`in_time_range`.
     """
-    return created_at.try_cast("decimal(38,18)").try_cast("bigint")
+    return created_at.try_cast("bigint")
 
 
 def in_time_range(millis: Column) -> Column:
@@ -74,22 +86,3 @@ def epoch_millis(created_at: Column) -> Column:
 def tag_texts(entities: Column) -> Column:
     """Non-null ``text`` values of the hashtag entities, in payload order."""
     return F.filter(entities.getField("text"), lambda t: t.isNotNull())
-
-
-def legacy_tag_texts(text: Column) -> Column:
-    """The tag list built by string editing, as older count tables were built.
-
-    The matched texts of ``$.hashtagEntities[*].text`` are taken as JSON
-    text, square brackets and double quotes are removed, and the rest is
-    split on commas. So a tag holding a comma becomes two tags, quotes and
-    brackets inside a tag vanish, and JSON escapes stay undecoded (``q"t``
-    becomes ``q\\t``). Use it only to reproduce such tables; the
-    typed parse of :func:`tag_texts` keeps every tag whole.
-    """
-    raw = F.get_json_object(text, "$.hashtagEntities[*].text")
-    return F.split(F.regexp_replace(raw, r'\[|"|\]', ""), ",")
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is a syntactically valid JSON object."""
-    return F.json_object_keys(text).isNotNull()

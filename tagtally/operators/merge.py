@@ -18,21 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Above this many touched partitions, pruning uses a semi join instead of a
-# literal IN list.
-MAX_LITERAL_PARTITIONS = 10_000
 
+def touched_partitions(batch: DataFrame, partition: str) -> tuple[list, bool]:
+    """Distinct partition values of ``batch`` and whether null is among them.
 
-def touched_partitions(batch: DataFrame, partition: str, limit: int = MAX_LITERAL_PARTITIONS):
-    """Distinct partition values of ``batch`` as ``(values, has_null)``.
-
-    Returns ``None`` when there are more than ``limit``; the caller then
-    prunes with a join. At most ``limit + 1`` values reach the driver.
+    Each is a folder of the table, whose names the driver lists anyway.
     """
-    values = [r[0] for r in batch.select(partition).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        return None
-    return [v for v in values if v is not None], any(v is None for v in values)
+    values = [r[0] for r in batch.select(partition).distinct().collect()]
+    return [v for v in values if v is not None], None in values
 
 
 def touched_rows(old: DataFrame, new: DataFrame, partition: str) -> DataFrame:
@@ -56,19 +49,33 @@ def merge_aggregates(
 ) -> DataFrame:
     """New content of the partitions ``new`` touches.
 
-    ``old`` may be the whole stored table or just its touched partitions;
-    either way only touched partitions are returned. Rows repeated in all
+    ``old`` may be the whole stored table; only touched partitions are
+    returned. Rows repeated in all
     columns each take part. Partial aggregation before the shuffle absorbs a
     hot key.
     """
     columns = [partition, *keys, measure]
-    new_rows = new.select(*columns)
-    old_rows = touched_rows(old.select(*columns), new_rows, partition)
+    old_rows = touched_rows(old.select(*columns), new, partition)
+    return combine_rows(old_rows, new, partition, keys, measure, combine, measure_type)
+
+
+def combine_rows(
+    old: DataFrame,
+    new: DataFrame,
+    partition: str,
+    keys: Sequence[str],
+    measure: str,
+    combine: Callable[[str], Column] = F.sum,
+    measure_type: T.DataType | None = None,
+) -> DataFrame:
+    """One row per partition and key of ``old`` and ``new`` together."""
+    columns = [partition, *keys, measure]
     combined = combine(measure)
     if measure_type is not None:
         combined = combined.cast(measure_type)
     return (
-        new_rows.unionByName(old_rows)
+        new.select(*columns)
+        .unionByName(old.select(*columns))
         .groupBy(partition, *keys)
         .agg(combined.alias(measure))
         .select(*columns)

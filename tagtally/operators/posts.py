@@ -26,28 +26,21 @@ from tagtally.sources.message_log import POSITION, POSTS_TOPIC, topic_messages
 POST_COLUMNS = ["topic", "partition", "offset", "hour", "country", "hashTag"]
 
 
-def _parsed(messages: DataFrame, extra: list[str], tag_parsing: str = "typed") -> DataFrame:
+def _parsed(messages: DataFrame, extra: list[str]) -> DataFrame:
     """Parsed fields of each message, with the time not yet range-checked.
 
     The JSON is parsed once into ``j`` by a projection; the generator above it
     keeps later filters from being pushed below and re-parsing per field.
     """
-    text = payload.payload_text(F.col("value"))
     keep = POSITION + extra
-    columns = [*keep, payload.parse_post(text).alias("j")]
-    if tag_parsing == "legacy":
-        columns.append(payload.legacy_tag_texts(text).alias("legacy_tags"))
-    elif tag_parsing != "typed":
-        raise ValueError(f"tag_parsing must be 'typed' or 'legacy', got {tag_parsing!r}")
-    parsed = messages.select(*columns)
-    j = F.col("j")
-    tags = F.col("legacy_tags") if tag_parsing == "legacy" else payload.tag_texts(j.getField("hashtagEntities"))
+    parsed = messages.select(*keep, payload.parse_post(payload.payload_text(F.col("value"))).alias("j"))
+    j = payload.post_of(F.col("j"))
     fields = F.struct(
         *[F.col(c).alias(c) for c in keep],
         payload.raw_millis(j.getField("createdAt")).alias("millis"),
         j.getField("id").alias("post_id"),
         j.getField("place").getField("countryCode").alias("country"),
-        tags.alias("tags"),
+        payload.tag_texts(j.getField("hashtagEntities")).alias("tags"),
     )
     return parsed.select(F.inline(F.array(fields)))
 
@@ -58,7 +51,6 @@ def valid_posts(
     key_format: str = "padded",
     extra: list[str] | None = None,
     dedupe: bool = True,
-    tag_parsing: str = "typed",
 ) -> DataFrame:
     """Valid posts: position, ``millis``, ``post_id``, ``country``, ``tags``, ``hour``.
 
@@ -68,12 +60,10 @@ def valid_posts(
     fields, never the payload, and spreads a hot partition over all tasks.
     On a stream, copies are dropped by position instead, so the dedupe state
     holds only positions. ``dedupe=False`` leaves copies for the caller to
-    drop (for example within a watermark). ``tag_parsing="legacy"`` builds
-    tag lists by string editing (see :func:`tagtally.functions.payload.legacy_tag_texts`)
-    to reproduce tables counted that way.
+    drop (for example within a watermark).
     """
     extra = list(extra or [])
-    parsed = _parsed(topic_messages(log, topic), extra, tag_parsing).where(
+    parsed = _parsed(topic_messages(log, topic), extra).where(
         payload.in_time_range(F.col("millis"))
         & F.col("country").isNotNull()
         & (F.size("tags") > 0)
@@ -121,15 +111,9 @@ def count_tags(posts: DataFrame, tags_column: str = "tags") -> DataFrame:
     )
 
 
-def hourly_tag_counts(
-    log: DataFrame, topic: str = POSTS_TOPIC, key_format: str = "padded", tag_parsing: str = "typed"
-) -> DataFrame:
-    """Hourly tag counts of every valid post in ``log``.
-
-    ``key_format="unpadded"`` with ``tag_parsing="legacy"`` reproduces the
-    keys and tag splitting of older count tables.
-    """
-    return count_tags(valid_posts(log, topic, key_format, tag_parsing=tag_parsing))
+def hourly_tag_counts(log: DataFrame, topic: str = POSTS_TOPIC, key_format: str = "padded") -> DataFrame:
+    """Hourly tag counts of every valid post in ``log``."""
+    return count_tags(valid_posts(log, topic, key_format))
 
 
 def classify_messages(log: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
@@ -137,28 +121,16 @@ def classify_messages(log: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
     null for a valid post. Archive copies are not yet removed.
 
     Reasons in order: ``null_value``, ``not_json`` (not UTF-8 or not a JSON
-    object), ``bad_created_at``, ``no_country``, ``no_tags``. A message with
-    any parsed field is a JSON object already; only messages whose fields all
-    came back null get the second, stricter object check.
+    object), ``bad_created_at``, ``no_country``, ``no_tags``.
     """
-    text = payload.payload_text(F.col("value"))
     parsed = topic_messages(log, topic).select(
-        *POSITION, "value", text.alias("text"), payload.parse_post(text).alias("j")
-    )
-    j = F.col("j")
-    nothing_parsed = (
-        j.getField("createdAt").isNull()
-        & j.getField("id").isNull()
-        & j.getField("place").isNull()
-        & j.getField("hashtagEntities").isNull()
+        *POSITION, "value", payload.parse_post(payload.payload_text(F.col("value"))).alias("j")
     )
-    not_json = F.col("text").isNull() | F.when(
-        nothing_parsed, ~payload.is_json_object(F.col("text"))
-    ).otherwise(F.lit(False))
+    j = payload.post_of(F.col("j"))
     fields = F.struct(
         *[F.col(c).alias(c) for c in POSITION + ["value"]],
         F.col("value").isNull().alias("null_value"),
-        not_json.alias("not_json"),
+        (~payload.is_json_object(F.col("j"))).alias("not_json"),
         payload.raw_millis(j.getField("createdAt")).alias("millis"),
         j.getField("place").getField("countryCode").alias("country"),
         F.size(payload.tag_texts(j.getField("hashtagEntities"))).alias("tag_count"),

@@ -9,9 +9,8 @@ batch's data is:
 2. list the touched partitions and read only those (a literal partition
    filter, so untouched files are not even opened);
 3. merge (:func:`tagtally.operators.merge.merge_aggregates`);
-4. stage the merged partitions, then replace them in the table with a dynamic
-   partition overwrite. Staging first means the table is never read and
-   overwritten by one job, and the final write can be repeated safely.
+4. replace these partitions in the table with a dynamic partition overwrite,
+   which moves the new files in only after every task has read the old ones.
 
 :func:`apply_batch_once` adds an exactly-once protocol for batches with ids:
 the merged result of a batch is prepared under the table's ``_batches``
@@ -31,101 +30,66 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators.merge import MAX_LITERAL_PARTITIONS, merge_aggregates, touched_partitions
+from tagtally.operators.merge import combine_rows, touched_partitions
 from tagtally.sources.tables import (
     Table,
     discard,
     is_missing_path,
+    literal_path,
     normalize_partition,
     read_partitions,
-    read_table,
     replace_partitions,
     scratch_path,
     stage,
 )
 
 
-@dataclass(frozen=True)
-class UpdateResult:
-    touched: int | None  # partitions rewritten; None when above the literal limit
-    merged_path: str | None  # where the merged partitions were staged
-
-
-def _old_rows(spark: SparkSession, table: Table, staged: DataFrame, limit: int):
-    touched = touched_partitions(staged, table.partition, limit)
-    if touched is None:
-        return read_table(spark, table), None
-    values, has_null = touched
+def _merged(spark: SparkSession, staged: DataFrame, table: Table) -> DataFrame | None:
+    """New content of the partitions that ``staged`` touches; None if it has no rows."""
+    values, has_null = touched_partitions(staged, table.partition)
     if not values and not has_null:
-        return None, 0
-    return read_partitions(spark, table, values, has_null), len(values) + int(has_null)
+        return None
+    old = read_partitions(spark, table, values, has_null)
+    return combine_rows(old, staged, table.partition, table.keys, table.measure, table.combine, table.measure_type)
 
 
-def prepare_merge(
-    spark: SparkSession,
-    batch: DataFrame,
-    table: Table,
-    staging: str,
-    limit: int = MAX_LITERAL_PARTITIONS,
-) -> UpdateResult:
-    """Stage the batch and the merged content of its partitions under ``staging``."""
-    staged = stage(normalize_partition(batch, table), f"{staging}/batch")
-    old, touched = _old_rows(spark, table, staged, limit)
-    if old is None:
-        return UpdateResult(0, None)
-    merged = merge_aggregates(
-        old, staged, table.partition, table.keys, table.measure, table.combine, table.measure_type
-    )
-    merged_path = f"{staging}/merged"
-    stage(merged, merged_path)
-    return UpdateResult(touched, merged_path)
+def prepare_merge(spark: SparkSession, batch: DataFrame, table: Table, staging: str) -> str | None:
+    """Stage the batch and the merged content of its partitions; returns where the latter is."""
+    merged = _merged(spark, stage(normalize_partition(batch, table), f"{staging}/batch"), table)
+    if merged is None:
+        return None
+    stage(merged, f"{staging}/merged")
+    return f"{staging}/merged"
 
 
 def publish(spark: SparkSession, table: Table, merged_path: str) -> None:
     """Replace the table's partitions with a staged merge result. Repeatable."""
-    merged = spark.read.schema(table.schema).parquet(merged_path).select(*table.columns)
+    merged = spark.read.schema(table.schema).parquet(literal_path(merged_path)).select(*table.columns)
     replace_partitions(merged, table)
 
 
-def update_table(
-    spark: SparkSession,
-    batch: DataFrame,
-    table: Table,
-    staging: str | None = None,
-    limit: int = MAX_LITERAL_PARTITIONS,
-) -> UpdateResult:
+def update_table(spark: SparkSession, batch: DataFrame, table: Table) -> None:
     """Fold ``batch`` into ``table``, rewriting only the partitions it touches.
 
     ``batch`` has the table's columns (matched by name). A missing table is
     treated as empty, so the first run creates it. An empty batch changes
-    nothing. Staged data goes to ``staging``, by default a fresh folder under
-    the session's checkpoint folder.
+    nothing. The batch is staged under the session's checkpoint folder.
     """
-    if not _exists(spark, table.path):
+    if not path_exists(spark, table.path):
         # First run: nothing is read from the table, so the batch can be
         # collapsed per key and written in one pass.
         aligned = normalize_partition(batch, table)
         combined = table.combine(table.measure).cast(table.measure_type).alias(table.measure)
         replace_partitions(aligned.groupBy(table.partition, *table.keys).agg(combined), table)
-        return UpdateResult(None, None)
-    own_staging = staging is None
-    staging = staging or scratch_path(spark, "update")
-    result = prepare_merge(spark, batch, table, staging, limit)
-    if result.merged_path is not None:
-        publish(spark, table, result.merged_path)
-    if own_staging:
-        discard(spark, staging)
-        return UpdateResult(result.touched, None)
-    return result
-
-
-def upsert_table(
-    spark: SparkSession,
-    updates: DataFrame,
-    table: Table,
-    staging: str | None = None,
-    limit: int = MAX_LITERAL_PARTITIONS,
-) -> UpdateResult:
+        return
+    staging = scratch_path(spark, "update")
+    merged = _merged(spark, stage(normalize_partition(batch, table), staging), table)
+    if merged is not None:
+        replace_partitions(merged, table)
+    discard(spark, staging)
+
+
+def upsert_table(spark: SparkSession, updates: DataFrame, table: Table) -> None:
     """Set the measure of each key in ``updates`` to its new value.
 
     ``updates`` holds one row per key with the key's full current value
@@ -133,22 +97,15 @@ def upsert_table(
     touched partitions that are not updated keep their rows. Applying the
     same updates twice gives the same table, so replays are harmless.
     """
-    own_staging = staging is None
-    staging = staging or scratch_path(spark, "upsert")
-    staged = stage(normalize_partition(updates, table), f"{staging}/updates")
-    old, touched = _old_rows(spark, table, staged, limit)
-    merged_path = None
-    if old is not None:
-        keys = [table.partition, *table.keys]
-        condition = [old[c].eqNullSafe(staged[c]) for c in keys]
-        kept = old.join(staged, condition, "left_anti")
-        merged_path = f"{staging}/merged"
-        stage(kept.unionByName(staged.select(*table.columns)), merged_path)
-        publish(spark, table, merged_path)
-    if own_staging:
-        discard(spark, staging)
-        merged_path = None
-    return UpdateResult(touched, merged_path)
+    staging = scratch_path(spark, "upsert")
+    staged = stage(normalize_partition(updates, table), staging)
+    values, has_null = touched_partitions(staged, table.partition)
+    if values or has_null:
+        old = read_partitions(spark, table, values, has_null)
+        same_key = [old[c].eqNullSafe(staged[c]) for c in [table.partition, *table.keys]]
+        kept = old.join(staged, same_key, "left_anti")
+        replace_partitions(kept.unionByName(staged.select(*table.columns)), table)
+    discard(spark, staging)
 
 
 # ---------------------------------------------------------------------------
@@ -161,7 +118,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -196,7 +153,7 @@ class CommitLog:
     def committed(self, spark: SparkSession) -> DataFrame:
         """Committed batch ids; a log that does not exist yet holds none."""
         try:
-            return spark.read.schema(COMMIT_SCHEMA).format(self.format).load(self.path)
+            return spark.read.schema(COMMIT_SCHEMA).format(self.format).load(literal_path(self.path))
         except AnalysisException as error:
             if is_missing_path(error):
                 return spark.createDataFrame([], COMMIT_SCHEMA)
@@ -241,8 +198,7 @@ def apply_batch_once(
     attempt = None
     if merged_path is None:
         attempt = f"{prepared_root}/attempt-{uuid.uuid4().hex}"
-        result = prepare_merge(spark, make_batch(), table, attempt)
-        merged_path = result.merged_path
+        merged_path = prepare_merge(spark, make_batch(), table, attempt)
         outcome = "applied"
     if merged_path is not None:
         publish(spark, table, merged_path)

@@ -220,9 +220,13 @@ def dedupe_message_log(spark: SparkSession, root: str, path: str | None = None)
 def resent_posts(spark: SparkSession, root: str) -> DataFrame:
     """Post ids found at two or more log positions, with their time span."""
     messages = _log(spark, root).where(F.col("topic") == POSTS_TOPIC)
-    text = payload.payload_text(F.col("value"))
-    ids = messages.select(
-        *POSITION, "timestamp", F.from_json(text, "id bigint", payload.JSON_OPTIONS)["id"].alias("post_id")
+    parsed = messages.select(
+        *POSITION, "timestamp", payload.parse_post(payload.payload_text(F.col("value"))).alias("j")
+    )
+    fields = [F.col(c).alias(c) for c in [*POSITION, "timestamp"]]
+    # The generator keeps the filter above the parse, which would otherwise run twice.
+    ids = parsed.select(
+        F.inline(F.array(F.struct(*fields, payload.post_of(F.col("j"))["id"].alias("post_id"))))
     ).where(F.col("post_id").isNotNull())
     once = ids.distinct()
     return (

@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 from tagtally.functions.hours import hour_number, unpadded_candidates
 from tagtally.operators import posts as P
 from tagtally.operators.merge import merge_aggregates, touched_rows
-from tagtally.operators.update import CommitLog, apply_batch_once, update_table
+from tagtally.operators.update import CommitLog, apply_batch_once, path_exists, update_table
 from tagtally.sources import catalog
-from tagtally.sources.kafka import OffsetRange, read_kafka
-from tagtally.sources.message_log import POSTS_TOPIC, batch_ranges, read_batch, read_batches, resolve_markers
+from tagtally.sources.kafka import OffsetRange, check_ranges, read_kafka
+from tagtally.sources.message_log import (
+    POSTS_TOPIC,
+    marked_extents,
+    planned_ranges,
+    read_batch,
+    read_batches,
+    resolve_ranges,
+)
 from tagtally.sources.tables import (
     Table,
     clear_partitions,
@@ -66,6 +73,20 @@ def stored_table(
     return table
 
 
+def stored_table_to_resume(spark: SparkSession, root: str, path: str | None) -> Table:
+    """Like :func:`stored_table`, but goes on with a table that an earlier run left at ``path``.
+
+    Spark marks a table that was written to its end. One without the mark is
+    half a copy, and its partitions are written again.
+    """
+    if path is None or not path_exists(spark, path):
+        return stored_table(spark, root, path)
+    table = count_table(path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        replace_partitions(_stored(spark, root), table)
+    return table
+
+
 def _smallest(df: DataFrame, column: str = "batch_id") -> int:
     value = df.agg(F.min(column)).first()[0]
     if value is None:
@@ -99,11 +120,14 @@ def tag_count_update_from_log(
         commits = catalog.load(spark, root, "batch_commits")
         pending = ranges.select("batch_id").join(commits, "batch_id", "left_anti")
         batch_id = pending.agg(F.min("batch_id")).first()[0]
-    table = stored_table(spark, root, path)
+    counts = None
     if batch_id is not None:
-        log = catalog.load(spark, root, "post_messages")
-        messages = read_batch(log, ranges, batch_id, dedupe=False)
-        update_table(spark, P.hourly_tag_counts(messages), table)
+        # An invalid batch fails here, before anything is written.
+        messages = read_batch(catalog.load(spark, root, "post_messages"), ranges, batch_id, dedupe=False)
+        counts = P.hourly_tag_counts(messages)
+    table = stored_table(spark, root, path)
+    if counts is not None:
+        update_table(spark, counts, table)
     return read_table(spark, table)
 
 
@@ -179,16 +203,13 @@ def resume_pending_batches(
     ``offset_range_validation`` job reports overlaps).
     """
     committed = commits.committed(spark).select("batch_id")
-    pending = [
-        r.batch_id
-        for r in offset_ranges.select("batch_id").distinct().join(committed, "batch_id", "left_anti")
-        .orderBy("batch_id").collect()
-    ]
+    pending = planned_ranges(offset_ranges.join(committed, "batch_id", "left_anti"))
+    extents = marked_extents(log, POSTS_TOPIC, [r for ranges in pending.values() for r in ranges])
     runnable: dict[int, list[OffsetRange]] = {}
     stopped = None
-    for batch_id in pending:
+    for batch_id in sorted(pending):
         try:
-            runnable[batch_id] = resolve_markers(log, POSTS_TOPIC, batch_ranges(offset_ranges, batch_id))
+            runnable[batch_id] = resolve_ranges(check_ranges(pending[batch_id]), extents)
         except ValueError:
             stopped = batch_id
             break
@@ -217,12 +238,14 @@ def resume_after_stop(spark: SparkSession, root: str, path: str | None = None) -
     """Restart: apply every uncommitted planned batch in order, committing each.
 
     The stored table holds exactly the committed batches. The commit log
-    starts as a copy of ``batch_commits``; a rerun after any stop gives the
-    same final table.
+    starts as a copy of ``batch_commits``; a rerun with the same ``path`` after
+    any stop goes on from there and gives the same final table.
     """
-    table = stored_table(spark, root, path)
+    table = stored_table_to_resume(spark, root, path)
     commits = CommitLog(f"{table.path}_commits")
-    catalog.load(spark, root, "batch_commits").write.parquet(commits.path)
+    if not path_exists(spark, f"{commits.path}/_SUCCESS"):
+        # Repeated commit rows are harmless, so half a copy is simply added to.
+        catalog.load(spark, root, "batch_commits").write.mode("append").parquet(commits.path)
     resume_pending_batches(
         spark,
         catalog.load(spark, root, "post_messages"),
@@ -427,18 +450,22 @@ def batch_row_reason(hour: Column, count: Column, tag: Column) -> Column:
     )
 
 
-def quarantine_batch_rows(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+def quarantine_batch_rows(
+    spark: SparkSession, root: str, quarantine_path: str | None = None, path: str | None = None
+) -> DataFrame:
     """Upstream count rows that can't be merged, with the first reason.
 
-    They are written to a quarantine table and read back from it; the rows
-    that pass are what a merge should take.
+    They are written to a quarantine table and read back from it. The rows that
+    pass are added to the stored table at ``path``.
     """
     batches = _batches(spark, root)
     flagged = batches.withColumn(
         "reason", batch_row_reason(F.col("hour"), F.col("count"), F.col("hashTag"))
     )
     bad = flagged.where(F.col("reason").isNotNull())
-    return stage(bad, quarantine_path or scratch_path(spark, "batch_quarantine"))
+    quarantined = stage(bad, quarantine_path or scratch_path(spark, "batch_quarantine"))
+    update_table(spark, passing_batch_rows(batches), stored_table(spark, root, path))
+    return quarantined
 
 
 def passing_batch_rows(batches: DataFrame) -> DataFrame:

@@ -1,19 +1,19 @@
 """Tag co-occurrence, tag clusters and tag centrality, plus approximate reports.
 
-A post's tag set is its distinct tags lower-cased (no trimming). Pairs are
-generated inside each post's row with array functions: a post with ``t``
-tags yields ``t(t-1)/2`` pairs and nothing crosses posts before the pair
-counts are aggregated, with partial aggregation absorbing popular pairs.
+A post's tag set is its distinct tags lower-cased (no trimming). Pairs come
+from exploding the set and then, for each tag, the tags after it, so no row
+ever holds all pairs of a post. Partial aggregation absorbs popular pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.operators import graph
 from tagtally.operators import posts as P
-from tagtally.operators.sketches import heavy_hitters
 from tagtally.sources import catalog
 
 MIN_EDGE_POSTS = 3
@@ -24,26 +24,14 @@ def tag_set(tags: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(tags, F.lower)))
 
 
-def tag_pairs(tags: Column) -> Column:
-    """All unordered pairs ``(tag_a < tag_b)`` of a post's tag set."""
-    s = tag_set(tags)
-    n = F.size(s)
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 2),
-            lambda i: F.transform(
-                F.sequence(i + 1, n - 1),
-                lambda j: F.struct(s[i].alias("tag_a"), s[j].alias("tag_b")),
-            ),
-        )
-    )
-    return F.when(n >= 2, pairs).otherwise(F.array().cast("array<struct<tag_a:string,tag_b:string>>"))
-
-
 def cooccurrence(posts: DataFrame) -> DataFrame:
-    """Posts per unordered tag pair: ``tag_a, tag_b, posts``."""
+    """Posts per unordered tag pair ``tag_a < tag_b``: ``tag_a, tag_b, posts``."""
+    first = posts.select(tag_set(F.col("tags")).alias("tags")).select(
+        "tags", F.posexplode("tags").alias("place", "tag_a")
+    )
+    later = F.slice("tags", F.col("place") + 2, F.size("tags"))
     return (
-        posts.select(F.inline(tag_pairs(F.col("tags"))))
+        first.select("tag_a", F.explode(later).alias("tag_b"))
         .groupBy("tag_a", "tag_b")
         .agg(F.count(F.lit(1)).alias("posts"))
     )
@@ -86,38 +74,25 @@ def approx_distinct_tags_per_hour(spark: SparkSession, root: str, rsd: float = 0
     )
 
 
-def heavy_hitter_tags(
-    spark: SparkSession, root: str, share: float = 0.01, counters: int = 200, method: str = "sketch"
-) -> DataFrame:
-    """Each day's tags with more than ``share`` of the day's uses, found with bounded memory.
+def heavy_hitter_tags(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Each day's tags with more than ``share`` of the day's uses, found with bounded memory."""
+    uses = _posts(spark, root).select(F.substring("hour", 1, 8).alias("day"), F.explode("tags").alias("tag"))
+    return heavy_hitters(uses.select("day", F.lower("tag").alias("hashTag")), share)
+
 
-    With ``method="sketch"`` uses are summarised per day with mergeable
-    Misra-Gries summaries of ``counters`` counters
-    (:func:`tagtally.operators.sketches.heavy_hitters`), so no task holds more
-    than ``counters`` tags per day. Each estimate is below the true count by
-    less than ``U / (counters + 1)``, ``U`` being the day's uses (under half
-    of ``share`` with the defaults). Tags are reported when their estimate
-    reaches half of ``share``: that keeps every tag above ``share`` and none
-    below half of it. Day totals are exact and come from the same pass.
+def heavy_hitters(uses: DataFrame, share: float) -> DataFrame:
+    """``day, hashTag, approx_count`` of the tags with over ``share`` of a day's uses.
 
-    ``method="exact"`` counts every (day, tag) with a JVM hash aggregation,
-    which spills instead of bounding its state; it is faster on small days
-    and reports exactly the tags above ``share``.
+    At most ``100 / share`` tags per day are tracked, which keeps each estimate
+    within a small part of ``share``. Tags are reported from three quarters of
+    ``share``, so none above it is missed and none below half of it appears.
     """
-    uses = _posts(spark, root).select(
-        F.substring("hour", 1, 8).alias("day"), F.explode("tags").alias("tag")
-    ).select("day", F.lower("tag").alias("hashTag"))
-    if method == "exact":
-        per_tag = uses.groupBy("day", "hashTag").agg(F.count(F.lit(1)).alias("approx_count"))
-        per_day = per_tag.groupBy("day").agg(F.sum("approx_count").alias("day_uses"))
-        return (
-            per_tag.join(per_day, "day")
-            .where(F.col("approx_count") > F.lit(share) * F.col("day_uses"))
-            .select("day", "hashTag", "approx_count")
-        )
-    if method != "sketch":
-        raise ValueError(f"method must be 'sketch' or 'exact', got {method!r}")
-    estimates = heavy_hitters(uses, "day", "hashTag", counters)
-    return estimates.where(F.col("estimate") >= F.lit(share / 2) * F.col("total")).select(
-        "day", "hashTag", F.col("estimate").alias("approx_count")
+    reported, tracked = math.ceil(2 / share), math.ceil(100 / share)
+    per_day = uses.groupBy("day").agg(
+        F.expr(f"approx_top_k(hashTag, {reported}, {tracked})").alias("top"), F.count("*").alias("uses")
+    )
+    return (
+        per_day.select("day", "uses", F.inline("top").alias("hashTag", "approx_count"))
+        .where(F.col("approx_count") >= F.lit(0.75 * share) * F.col("uses"))
+        .select("day", "hashTag", "approx_count")
     )

@@ -60,11 +60,15 @@ def offsets_json(topic: str, offsets: Mapping[int, int]) -> str:
 def kafka_read_options(
     servers: Iterable[str], topic: str, ranges: Iterable[OffsetRange]
 ) -> dict[str, str]:
-    """Reader options for a bounded batch read of ``ranges`` of ``topic``."""
+    """Reader options for a bounded batch read of ``ranges`` of ``topic``.
+
+    Only the listed partitions are assigned; a subscription would need offsets
+    for every partition of the topic.
+    """
     checked = check_ranges(ranges)
     return {
         "kafka.bootstrap.servers": ",".join(servers),
-        "subscribe": topic,
+        "assign": json.dumps({topic: [r.partition for r in checked]}, separators=(",", ":")),
         "startingOffsets": offsets_json(topic, {r.partition: r.start for r in checked}),
         "endingOffsets": offsets_json(topic, {r.partition: r.end for r in checked}),
     }

@@ -44,6 +44,15 @@ def partition_extents(log: DataFrame) -> DataFrame:
     )
 
 
+def planned_ranges(offset_ranges: DataFrame) -> dict[int, list[OffsetRange]]:
+    """The ranges of every batch in ``offset_ranges``, in one job and not yet validated."""
+    rows = offset_ranges.select("batch_id", "partition", "start_offset", "end_offset").collect()
+    planned: dict[int, list[OffsetRange]] = {}
+    for r in rows:
+        planned.setdefault(r.batch_id, []).append(OffsetRange(r.partition, r.start_offset, r.end_offset))
+    return planned
+
+
 def batch_ranges(offset_ranges: DataFrame, batch_id: int) -> list[OffsetRange]:
     """The validated range list of one planned batch.
 
@@ -51,34 +60,27 @@ def batch_ranges(offset_ranges: DataFrame, batch_id: int) -> list[OffsetRange]:
     partition count. Raises ``ValueError`` before anything is read when the
     batch lists a partition twice, inverts a range or misuses a marker.
     """
-    rows = (
-        offset_ranges.where(F.col("batch_id") == batch_id)
-        .select("partition", "start_offset", "end_offset")
-        .collect()
-    )
-    return check_ranges(OffsetRange(r.partition, r.start_offset, r.end_offset) for r in rows)
+    return check_ranges(planned_ranges(offset_ranges.where(F.col("batch_id") == batch_id)).get(batch_id, []))
 
 
-def resolve_markers(
-    log: DataFrame, topic: str, ranges: Iterable[OffsetRange]
-) -> list[OffsetRange]:
-    """Replace ``-2``/``-1`` with the partition's first offset / last offset + 1.
+def marked_extents(log: DataFrame, topic: str, ranges: Iterable[OffsetRange]) -> dict[int, tuple[int, int]]:
+    """First offset and last offset + 1 of the partitions whose range uses a marker.
 
-    Only partitions that use a marker are scanned, and only their offset
-    column. A marker on a partition absent from the log leaves an empty range.
+    Only these partitions are scanned, and only their offset column.
     """
-    ranges = list(ranges)
     marked = sorted({r.partition for r in ranges if r.start == EARLIEST or r.end == LATEST})
-    extents = {}
-    if marked:
-        rows = (
-            partition_extents(
-                topic_messages(log, topic).where(F.col("partition").isin(marked))
-            )
-            .select("partition", "first_offset", "end_offset")
-            .collect()
-        )
-        extents = {r.partition: (r.first_offset, r.end_offset) for r in rows}
+    if not marked:
+        return {}
+    extents = partition_extents(topic_messages(log, topic).where(F.col("partition").isin(marked)))
+    return {r.partition: (r.first_offset, r.end_offset) for r in extents.collect()}
+
+
+def resolve_ranges(ranges: Iterable[OffsetRange], extents: dict[int, tuple[int, int]]) -> list[OffsetRange]:
+    """Replace ``-2``/``-1`` with the partition's first offset / last offset + 1.
+
+    A marker on a partition absent from the log leaves an empty range. Raises
+    ``ValueError`` where a start then lies above its end.
+    """
     resolved = []
     for r in ranges:
         first, end = extents.get(r.partition, (None, None))
@@ -87,25 +89,41 @@ def resolve_markers(
         if start is None or stop is None:
             start, stop = 0, 0
         resolved.append(OffsetRange(r.partition, start, stop))
-    return resolved
+    return check_ranges(resolved)
+
+
+def resolve_markers(log: DataFrame, topic: str, ranges: Iterable[OffsetRange]) -> list[OffsetRange]:
+    """:func:`resolve_ranges` with the extents that ``ranges`` need."""
+    ranges = list(ranges)
+    return resolve_ranges(ranges, marked_extents(log, topic, ranges))
+
 
+def _any(conditions: list[Column]) -> Column:
+    """``OR`` of all conditions as a balanced tree, so that thousands do not nest deeply."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:])
 
-def range_predicate(ranges: Iterable[OffsetRange]) -> Column:
-    """Literal predicate selecting offsets ``[start, end)`` of each partition."""
-    condition = F.lit(False)
+
+def within_extent(ranges: Iterable[OffsetRange]) -> Column:
+    """Literal predicate for the scan: one lowest and highest offset per partition."""
+    extents: dict[int, tuple[int, int]] = {}
     for r in ranges:
         if r.end > r.start:
-            condition = condition | (
-                (F.col("partition") == r.partition)
-                & (F.col("offset") >= r.start)
-                & (F.col("offset") < r.end)
-            )
-    return condition
+            low, high = extents.get(r.partition, (r.start, r.end))
+            extents[r.partition] = (min(low, r.start), max(high, r.end))
+    return _any(
+        [
+            (F.col("partition") == p) & (F.col("offset") >= low) & (F.col("offset") < high)
+            for p, (low, high) in extents.items()
+        ]
+    )
 
 
 def select_offsets(log: DataFrame, topic: str, ranges: Iterable[OffsetRange]) -> DataFrame:
-    """Bounded read of concrete ``ranges`` of ``topic`` from the archived log."""
-    return topic_messages(log, topic).where(range_predicate(ranges))
+    """Bounded read of concrete ``ranges`` of ``topic``, one per partition, from the archived log."""
+    return topic_messages(log, topic).where(within_extent(check_ranges(ranges)))
 
 
 def read_batch(
@@ -123,43 +141,25 @@ def read_batch(
     return distinct_positions(messages) if dedupe else messages
 
 
-# Above this many (batch, partition) ranges, batch membership is found with a
-# shuffle join instead of a broadcast of the range list.
-MAX_BROADCAST_RANGES = 100_000
-RANGE_BLOCK = 1 << 16
-
-
 def read_batches(
     log: DataFrame, ranges_by_batch: dict[int, list[OffsetRange]], topic: str = POSTS_TOPIC
 ) -> DataFrame:
     """Messages of several batches in one scan, each tagged with ``batch_id``.
 
     ``ranges_by_batch`` holds resolved ranges. A message inside the ranges of
-    two batches appears once for each. Archive copies are kept. The range
-    list has one row per batch and partition; it is broadcast when it has at
-    most :data:`MAX_BROADCAST_RANGES` rows.
+    two batches appears once for each. Archive copies are kept. Ranges and
+    messages meet by partition and block of offsets. A block is as long as the
+    average range, so a message is compared with few ranges and a busy log
+    partition spreads over many tasks.
     """
-    spark = log.sparkSession
     rows = [
-        (b, r.partition, r.start, r.end)
-        for b, ranges in ranges_by_batch.items()
-        for r in ranges
-        if r.end > r.start
+        (b, r.partition, r.start, r.end) for b, ranges in ranges_by_batch.items() for r in ranges if r.end > r.start
     ]
-    every = [r for ranges in ranges_by_batch.values() for r in ranges]
-    messages = select_offsets(log, topic, every)
-    if not rows:
-        return messages.withColumn("batch_id", F.lit(None).cast("bigint")).where(F.lit(False))
-    table = spark.createDataFrame(rows, "batch_id bigint, r_partition int, r_start bigint, r_end bigint")
+    table = log.sparkSession.createDataFrame(rows, "batch_id bigint, r_partition int, r_start bigint, r_end bigint")
+    block = max(1, sum(end - start for *_, start, end in rows) // max(1, len(rows)))
+    blocks = table.withColumn("r_block", F.explode(F.expr(f"sequence(r_start div {block}, (r_end - 1) div {block})")))
+    messages = topic_messages(log, topic).where(within_extent(r for ranges in ranges_by_batch.values() for r in ranges))
+    keyed = messages.withColumn("_block", F.expr(f"offset div {block}"))
+    same_block = (F.col("partition") == F.col("r_partition")) & (F.col("_block") == F.col("r_block"))
     inside = (F.col("offset") >= F.col("r_start")) & (F.col("offset") < F.col("r_end"))
-    if len(rows) <= MAX_BROADCAST_RANGES:
-        joined = messages.join(F.broadcast(table), (F.col("partition") == F.col("r_partition")) & inside)
-        return joined.drop("r_partition", "r_start", "r_end")
-    # Too many ranges to broadcast: join on (partition, offset block) so a
-    # hot log partition spreads over many tasks.
-    first = F.floor(F.col("r_start") / RANGE_BLOCK).cast("bigint")
-    last = F.floor((F.col("r_end") - 1) / RANGE_BLOCK).cast("bigint")
-    blocks = table.withColumn("r_block", F.explode(F.sequence(first, last)))
-    keyed = messages.withColumn("_block", F.floor(F.col("offset") / RANGE_BLOCK).cast("bigint"))
-    condition = (F.col("partition") == F.col("r_partition")) & (F.col("_block") == F.col("r_block")) & inside
-    return keyed.join(blocks, condition).drop("r_partition", "r_start", "r_end", "r_block", "_block")
+    return keyed.join(blocks, same_block & inside).drop("r_partition", "r_start", "r_end", "r_block", "_block")

@@ -14,6 +14,7 @@ after any user option.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -82,6 +83,11 @@ class Table:
         return self.schema[self.partition].dataType
 
 
+def literal_path(path: str) -> str:
+    """``path`` for a reader, which would otherwise take some characters as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def is_missing_path(error: AnalysisException) -> bool:
     """True when a read failed only because the path does not exist."""
     condition = getattr(error, "getCondition", None) or getattr(error, "getErrorClass", None)
@@ -102,7 +108,7 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
     """
     reader = spark.read.schema(table.schema).format(table.format).options(**table.read_options)
     try:
-        df = reader.load(table.path)
+        df = reader.load(literal_path(table.path))
     except AnalysisException as error:
         if is_missing_path(error):
             return empty_table(spark, table)
@@ -110,38 +116,13 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
     return df.select(*table.columns)
 
 
-# Characters that need no escaping in a partition folder name or a glob.
-_PLAIN = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-.+@")
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 def read_partitions(spark: SparkSession, table: Table, values: list, include_null: bool) -> DataFrame:
-    """Rows of the given partitions only, listing only their folders.
+    """Rows of the given partitions; only their files are opened.
 
-    A filtered read of the table root would list every partition folder
-    before pruning, which grows with the table; this globs the wanted
-    folders, so the listing grows with the number of partitions asked for.
-    Values that would need escaping fall back to the filtered read.
+    ``values`` have the partition column's type, so the filter compares typed
+    values however Spark spells them in folder names.
     """
-    names = [str(v) for v in values] + ([NULL_PARTITION] if include_null else [])
-    if not names:
-        return empty_table(spark, table)
-    if any(not n or set(n) - _PLAIN for n in names):
-        return read_table(spark, table).where(partition_filter(table.partition, values, include_null))
-    pattern = f"{table.path.rstrip('/')}/{table.partition}={{{','.join(names)}}}"
-    reader = (
-        spark.read.schema(table.schema)
-        .format(table.format)
-        .options(**table.read_options)
-        .option("basePath", table.path)
-    )
-    try:
-        df = reader.load(pattern)
-    except AnalysisException as error:
-        if is_missing_path(error):
-            return empty_table(spark, table)
-        raise
-    return df.select(*table.columns)
+    return read_table(spark, table).where(partition_filter(table.partition, values, include_null))
 
 
 def partition_filter(column: str, values: list, include_null: bool) -> Column:
@@ -243,7 +224,7 @@ def stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     lost executor recomputes from the files, not from the source.
     """
     df.write.format(fmt).mode("errorifexists").save(path)
-    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(literal_path(path))
 
 
 def _sql_literal(value) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagtally.operators import graph
 from tagtally.plans import analytics, tag_graph_jobs
+from tagtally.plans.tag_graph_jobs import cooccurrence, heavy_hitters
 from tests import reading
 
 
@@ -117,14 +119,13 @@ def test_approx_distinct_within_bounds(spark, odd):
     assert math.sqrt(sum(e * e for e in errors) / len(errors)) <= 0.05
 
 
-@pytest.mark.parametrize("method", ["sketch", "exact"])
-def test_heavy_hitters_bounds(spark, odd, method):
+def test_heavy_hitters_bounds(spark, odd):
     root, posts = odd
     per_day = collections.defaultdict(collections.Counter)
     for _, p in posts.values():
         for t in p["tags"]:
             per_day[p["hour"][:8]][t.lower()] += 1
-    rows = tag_graph_jobs.heavy_hitter_tags(spark, root, method=method).collect()
+    rows = tag_graph_jobs.heavy_hitter_tags(spark, root).collect()
     got = {(r.day, r.hashTag): r.approx_count for r in rows}
     for day, counts in per_day.items():
         total = sum(counts.values())
@@ -153,26 +154,23 @@ def test_quantiles_rank_bound(spark, data_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(values) + 1
 
 
-def test_misra_gries_bound_holds_on_a_skewed_stream(spark):
-    import random
-
-    from tagtally.operators.sketches import heavy_hitters
-
+def test_heavy_hitters_keep_their_bounds_with_more_tags_than_are_tracked(spark):
     rng = random.Random(7)
-    rows = []
-    for day in ("d1", "d2"):
-        rows += [(day, "hot")] * 3000 + [(day, "warm")] * 400
-        rows += [(day, f"t{rng.randrange(2000)}") for _ in range(6000)]
-    df = spark.createDataFrame(rows, "day string, tag string").repartition(6)
-    k = 20
-    result = heavy_hitters(df, "day", "tag", k).collect()
-    got = {(r.day, r.tag): r.estimate for r in result}
-    assert {(r.day, r.total) for r in result} == {("d1", 9400), ("d2", 9400)}
-    truth = collections.Counter(rows)
-    for day in ("d1", "d2"):
-        total = sum(n for (d, _), n in truth.items() if d == day)
-        assert sum(1 for (d, _) in got if d == day) <= k
-        for (d, t), n in truth.items():
-            if d == day:
-                estimate = got.get((d, t), 0)
-                assert n - total / (k + 1) <= estimate <= n
+    uses = []
+    for day in ("20250301", "20250302"):
+        uses += [(day, "hot")] * 9000 + [(day, "warm")] * 4000 + [(day, "tepid")] * 900
+        uses += [(day, f"t{rng.randrange(20_000)}") for _ in range(60_000)]
+    share = 0.05
+    df = spark.createDataFrame(uses, "day string, hashTag string").repartition(6)
+    got = {(r.day, r.hashTag): r.approx_count for r in heavy_hitters(df, share).collect()}
+    exact, totals = collections.Counter(uses), collections.Counter(day for day, _ in uses)
+    assert {k for k, n in exact.items() if n > share * totals[k[0]]} <= set(got)
+    assert all(exact[k] >= share / 2 * totals[k[0]] for k in got)
+    assert all(abs(n - exact[k]) <= share / 2 * totals[k[0]] for k, n in got.items())
+
+
+def test_pairs_of_a_post_with_thousands_of_tags(spark):
+    posts = spark.createDataFrame([([f"T{i}" for i in range(2500)],), (["t1", "t0", "T1"],), (["x"],)], "tags array<string>")
+    pairs = cooccurrence(posts)
+    assert pairs.count() == 2500 * 2499 // 2
+    assert pairs.where("posts = 2").collect() == [("t0", "t1", 2)]

@@ -5,34 +5,38 @@ from pyspark.sql import functions as F
 from tagtally.operators import posts as P
 from tests.messages import BASE_MS, log_frame, post_json
 
-# 2019-01-18 10:30:07 UTC
-EXAMPLE_MS = 1547807407000
-
-
-def test_one_post_yields_hour_country_and_ordered_tags(spark):
-    log = log_frame(spark, [post_json(EXAMPLE_MS, "BY", ["BigData", "Course"], pretty=True)])
-    padded = P.extract_posts(log).collect()
-    assert [(r.hour, r.country, r.hashTag) for r in padded] == [("2019011810", "BY", ["BigData", "Course"])]
-    unpadded = P.extract_posts(log, key_format="unpadded").collect()
-    assert unpadded[0].hour == "201911810"
-
-
-def test_tag_case_is_folded_but_not_country(spark):
-    log = log_frame(
-        spark,
-        [
-            post_json(tags=["THREETIMESHASHTAG"], country="BY"),
-            post_json(tags=["threeTimesHashTag", "oneTimeHashTag"], country="BY"),
-            post_json(tags=["threetimeshashtag"], country="BY"),
-            post_json(tags=["threetimeshashtag"], country="by"),
-        ],
-    )
-    got = {(r.hashTag, r.country): r["count"] for r in P.hourly_tag_counts(log).collect()}
-    assert got == {
-        ("threetimeshashtag", "BY"): 3,
-        ("onetimehashtag", "BY"): 1,
-        ("threetimeshashtag", "by"): 1,
-    }
+# 2025-03-09 07:59:59.999 UTC
+LATE_IN_HOUR_MS = 1741507199999
+
+
+def test_a_post_has_its_hour_country_and_tags_in_order(spark):
+    log = log_frame(spark, [post_json(LATE_IN_HOUR_MS, "pt ", ["zeta", "Alpha", "zeta"], pretty=True)])
+    (post,) = P.extract_posts(log).collect()
+    assert (post.hour, post.country, post.hashTag) == ("2025030907", "pt ", ["zeta", "Alpha", "zeta"])
+    assert P.extract_posts(log, key_format="unpadded").first().hour == "2025397"
+
+
+def test_cases_of_a_tag_are_one_tag_and_cases_of_a_country_are_not(spark):
+    posts = [post_json(tags=["ΟΔΟΣ", "Rain"], country="GR"), post_json(tags=["οδος", "RAIN", "rain"], country="gr")]
+    got = {(r.hashTag, r.country): r["count"] for r in P.hourly_tag_counts(log_frame(spark, posts)).collect()}
+    assert got == {("οδος", "GR"): 1, ("rain", "GR"): 1, ("οδος", "gr"): 1, ("rain", "gr"): 2}
+
+
+def test_only_whole_json_objects_are_posts(spark):
+    """The broken payloads are made up for the test."""
+    good = post_json()
+    bad = [good + " trailing", good + good, good + "}", good + "," + good, "[" + good + "]", "null", "7", '"x"', "", good[:-1], "," + good]
+    log = log_frame(spark, [good, " \n" + good + "\t", "{}", *bad])
+    reasons = {r.offset: r.reason for r in P.classify_messages(log).collect()}
+    first = min(reasons)
+    assert [reasons[first + i] for i in range(3)] == [None, None, "bad_created_at"]
+    assert [reasons[first + 3 + i] for i in range(len(bad))] == ["not_json"] * len(bad)
+    assert P.extract_posts(log).count() == 2
+
+
+def test_a_long_fraction_of_a_millisecond_is_dropped(spark):
+    payload = post_json(LATE_IN_HOUR_MS).replace(str(LATE_IN_HOUR_MS), f"{LATE_IN_HOUR_MS}.9999999999")
+    assert P.extract_posts(log_frame(spark, [payload])).first().hour == "2025030907"
 
 
 def _counts(spark, payloads):
@@ -136,11 +140,11 @@ def test_payload_is_parsed_once_and_topic_filter_reaches_the_scan(spark, workdir
 
 
 def test_hour_key_ignores_session_time_zone(spark):
-    log = log_frame(spark, [post_json(EXAMPLE_MS)])
+    log = log_frame(spark, [post_json(LATE_IN_HOUR_MS)])
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        assert P.extract_posts(log).first().hour == "2019011810"
+        assert P.extract_posts(log).first().hour == "2025030907"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
 
@@ -149,15 +153,3 @@ def test_lower_case_matches_full_unicode_mapping(spark):
     words = ["İstanbul", "ΣΑΣ ΟΔΟΣ", "STRAẞE", "ﬀ", "ＡＢＣ", "Ǆ", "ΌΣΟΣ"]
     df = spark.createDataFrame([(w,) for w in words], "w string")
     assert [r.l for r in df.select(F.lower("w").alias("l")).collect()] == [w.lower() for w in words]
-
-
-def test_legacy_tag_parsing_splits_and_strips(spark):
-    payloads = [
-        post_json(tags=["a,b", 'q"t', "[x]"]),
-        post_json(tags=["Solo"]),
-    ]
-    log = log_frame(spark, payloads)
-    legacy = {(r.hashTag, r["count"]) for r in P.hourly_tag_counts(log, tag_parsing="legacy").collect()}
-    assert legacy == {("a", 1), ("b", 1), ("q\\t", 1), ("x", 1), ("solo", 1)}
-    typed = {(r.hashTag, r["count"]) for r in P.hourly_tag_counts(log).collect()}
-    assert typed == {("a,b", 1), ('q"t', 1), ("[x]", 1), ("solo", 1)}

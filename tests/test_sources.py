@@ -6,18 +6,16 @@ import pytest
 
 from tagtally.plans import table_jobs
 from tagtally.sources.kafka import OffsetRange, check_ranges, kafka_read_options
-from tagtally.sources.message_log import read_batch, resolve_markers, select_offsets
+from tagtally.sources.message_log import read_batch, read_batches, resolve_markers, select_offsets
 from tests.messages import log_frame, post_json
 
 
-def test_reader_options_for_two_partitions():
-    options = kafka_read_options(
-        ["firstServer", "secondServer"], "topic", [OffsetRange(0, 11, 13), OffsetRange(1, 10, 12)]
-    )
-    assert options["kafka.bootstrap.servers"] == "firstServer,secondServer"
-    assert options["subscribe"] == "topic"
-    assert json.loads(options["startingOffsets"]) == {"topic": {"0": 11, "1": 10}}
-    assert json.loads(options["endingOffsets"]) == {"topic": {"0": 13, "1": 12}}
+def test_reader_options_name_only_the_listed_partitions():
+    options = kafka_read_options(["b1:9092", "b2:9093"], "posts", [OffsetRange(4, 0, 250), OffsetRange(2, 7, 7)])
+    assert options["kafka.bootstrap.servers"] == "b1:9092,b2:9093"
+    assert json.loads(options["assign"]) == {"posts": [4, 2]}
+    assert json.loads(options["startingOffsets"]) == {"posts": {"4": 0, "2": 7}}
+    assert json.loads(options["endingOffsets"]) == {"posts": {"4": 250, "2": 7}}
 
 
 def test_markers_and_large_offsets_pass_through():
@@ -72,14 +70,23 @@ def test_batch_read_drops_archive_copies(spark):
     assert read_batch(log, ranges, 1).count() == 3
 
 
-def test_batch_tagging_is_the_same_with_and_without_broadcast(spark, monkeypatch):
-    from tagtally.sources import message_log
-
-    log = log_frame(spark, [post_json()] * 10, partition=0, first_offset=(1 << 16) - 3)
-    ranges = {1: [OffsetRange(0, (1 << 16) - 3, (1 << 16) + 2)], 2: [OffsetRange(0, (1 << 16), (1 << 16) + 7)]}
-    small = sorted((r.batch_id, r.offset) for r in message_log.read_batches(log, ranges).collect())
-    monkeypatch.setattr(message_log, "MAX_BROADCAST_RANGES", 0)
-    large = sorted((r.batch_id, r.offset) for r in message_log.read_batches(log, ranges).collect())
+def test_each_message_is_tagged_with_every_batch_that_reads_it(spark):
     base = (1 << 16) - 3
-    expected = sorted([(1, base + i) for i in range(5)] + [(2, base + 3 + i) for i in range(7)])
-    assert small == large == expected
+    log = log_frame(spark, [post_json()] * 10, partition=0, first_offset=base)
+    ranges = {1: [OffsetRange(0, base, base + 5)], 2: [OffsetRange(0, base + 3, base + 10)], 3: [OffsetRange(0, 5, 5)]}
+    got = sorted((r.batch_id, r.offset) for r in read_batches(log, ranges).collect())
+    assert got == [(1, base + i) for i in range(5)] + [(2, base + 3 + i) for i in range(7)]
+    assert read_batches(log, {}).count() == 0
+
+
+def test_ten_thousand_ranges_are_read_in_one_scan(spark):
+    log = log_frame(spark, [post_json()] * 40, partition=1, first_offset=20_000)
+    ranges = {b: [OffsetRange(p, 4 * b, 4 * b + 4) for p in range(2)] for b in range(6000)}
+    got = sorted((r.batch_id, r.offset) for r in read_batches(log, ranges).collect())
+    assert got == [(o // 4, o) for o in range(20_000, 20_040) if o // 4 < 6000]
+
+
+def test_a_start_above_the_latest_offset_fails(spark):
+    log = log_frame(spark, [post_json()] * 4, partition=0, first_offset=100)
+    with pytest.raises(ValueError):
+        resolve_markers(log, "posts", [OffsetRange(0, 500, -1)])

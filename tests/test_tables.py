@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from tagtally.operators.update import CommitLog, apply_batch_once, update_table
 from tagtally.plans.table_jobs import count_table
 from tagtally.sources.tables import Table, clear_partitions, read_table, replace_partitions, write_table
 
-GENERIC = "partition string, firstGroupBy string, secondGroupBy int, aggregate bigint"
+SALES = "shop string, item string, size int, sold bigint"
 
 
 def _null_safe(row):
@@ -24,23 +25,36 @@ def _rows(df, cols=None):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=_null_safe)
 
 
-def test_merge_keeps_only_touched_partitions(spark):
-    old = spark.createDataFrame(
-        [("new+old part", "firstGroup", 0, 333), ("new+old part", "firstGroup", 1, 22), ("old part", "firstGroup", 0, 1)],
-        GENERIC,
+def test_merge_returns_whole_touched_partitions_and_no_others(spark):
+    stored = [("north", "tea", 1, 10), ("north", "tea", 2, 7), ("north", None, 1, 1), ("south", "tea", 1, 3), (None, "tea", 1, 2)]
+    batch = [("north", "tea", 2, -7), ("north", None, 1, 4), ("west", "jam", None, 6), ("west", "jam", None, 5)]
+    merged = merge_aggregates(
+        spark.createDataFrame(stored, SALES), spark.createDataFrame(batch, SALES), "shop", ["item", "size"], "sold"
     )
-    new = spark.createDataFrame(
-        [("new+old part", "firstGroup", 0, 5), ("new+old part", "newGroup", 0, 44), ("new part", "firstGroup", 0, 33)],
-        GENERIC,
-    )
-    merged = merge_aggregates(old, new, "partition", ["firstGroupBy", "secondGroupBy"], "aggregate")
-    assert _rows(merged) == [
-        ("new part", "firstGroup", 0, 33),
-        ("new+old part", "firstGroup", 0, 338),
-        ("new+old part", "firstGroup", 1, 22),
-        ("new+old part", "newGroup", 0, 44),
-    ]
-    assert dict(merged.dtypes)["aggregate"] == "bigint"
+    assert _rows(merged) == [("north", "tea", 1, 10), ("north", "tea", 2, 0), ("north", None, 1, 5), ("west", "jam", None, 11)]
+    assert dict(merged.dtypes)["sold"] == "bigint"
+
+
+@pytest.mark.parametrize(
+    "kind, kept, touched, new",
+    [
+        ("boolean", False, True, None),
+        ("double", 0.5, 1e10, -0.25),
+        ("date", datetime.date(2025, 3, 1), datetime.date(2025, 3, 2), datetime.date(2025, 3, 3)),
+        ("timestamp", datetime.datetime(2025, 3, 1, 5), datetime.datetime(2025, 3, 1, 6, 30), datetime.datetime(2025, 3, 2)),
+        ("int", 7, -1, 8),
+        ("string", "007", "a=b/c [x]*", "7"),
+    ],
+)
+def test_update_keeps_stored_rows_for_any_partition_type(spark, workdir, kind, kept, touched, new):
+    schema = f"part {kind}, item string, sold bigint"
+    table = Table(f"{workdir}/sales [of] {{2025}}", schema, "part", ("item",), "sold")
+    update_table(spark, spark.createDataFrame([(kept, "tea", 1), (touched, "tea", 2), (touched, "jam", 3)], schema), table)
+    before = _files(table.path)
+    update_table(spark, spark.createDataFrame([(touched, "tea", 40), (new, "tea", 5)], schema), table)
+    got = {(r.part, r.item): r.sold for r in read_table(spark, table).collect()}
+    assert got == {(kept, "tea"): 1, (touched, "tea"): 42, (touched, "jam"): 3, (new, "tea"): 5}
+    assert len(set(before.items()) & set(_files(table.path).items())) >= 1
 
 
 def test_merge_matches_columns_by_name_and_null_safely(spark):
@@ -80,11 +94,11 @@ def test_update_rewrites_only_touched_partitions(spark, workdir, fmt):
     first = spark.createDataFrame(
         [("2024010100", "a", "US", 1), ("2024010101", "a", "US", 2), (None, "a", None, 3), ("0070000000", "z", "", 1)], COUNTS
     )
-    update_table(spark, first, table, staging=f"{workdir}/s1")
+    update_table(spark, first, table)
     assert _rows(read_table(spark, table)) == _rows(first)
     before = _files(table.path)
     late = spark.createDataFrame([("2024010100", "a", "US", 10), ("2024010100", "b", "US", 1), (None, "a", None, 1)], COUNTS)
-    update_table(spark, late, table, staging=f"{workdir}/s2")
+    update_table(spark, late, table)
     after = _files(table.path)
     got = {(r.hour, r.hashTag, r.country): r["count"] for r in read_table(spark, table).collect()}
     assert got == {
@@ -96,13 +110,13 @@ def test_update_rewrites_only_touched_partitions(spark, workdir, fmt):
     }
     untouched = {f: m for f, m in before.items() if "hour=2024010101" in f or "hour=0070000000" in f}
     assert untouched and all(after.get(f) == m for f, m in untouched.items())
-    update_table(spark, spark.createDataFrame([], COUNTS), table, staging=f"{workdir}/s3")
+    update_table(spark, spark.createDataFrame([], COUNTS), table)
     assert _files(table.path) == after
 
 
 def test_first_run_creates_the_table(spark, workdir):
     table = count_table(f"{workdir}/new")
-    update_table(spark, spark.createDataFrame([("2024010100", "a", "US", 1)], COUNTS), table, staging=f"{workdir}/s")
+    update_table(spark, spark.createDataFrame([("2024010100", "a", "US", 1)], COUNTS), table)
     assert _rows(read_table(spark, table)) == [("2024010100", "a", "US", 1)]
 
 
@@ -123,7 +137,7 @@ def test_replace_and_clear_partitions(spark, workdir):
 def test_custom_combine_and_int_partition(spark, workdir):
     table = Table(f"{workdir}/t", "y int, s string, m double", "y", ("s",), "m", combine=F.max)
     write_table(spark.createDataFrame([(1, "a", 1.0), (2, "a", 5.0), (None, "b", 2.0)], "y int, s string, m double"), table)
-    update_table(spark, spark.createDataFrame([(1, "a", 3.0), (None, "b", None)], "y int, s string, m double"), table, staging=f"{workdir}/s")
+    update_table(spark, spark.createDataFrame([(1, "a", 3.0), (None, "b", None)], "y int, s string, m double"), table)
     got = {(r.y, r.s): r.m for r in read_table(spark, table).collect()}
     assert got == {(1, "a"): 3.0, (2, "a"): 5.0, (None, "b"): 2.0}
 
@@ -147,9 +161,9 @@ def test_any_split_and_order_gives_one_pass_result(spark, rows, cut, reverse):
         parts.reverse()
     split_table = count_table(f"{base}/split")
     for i, part in enumerate(parts):
-        update_table(spark, spark.createDataFrame(part, COUNTS), split_table, staging=f"{base}/s{i}")
+        update_table(spark, spark.createDataFrame(part, COUNTS), split_table)
     one_table = count_table(f"{base}/one")
-    update_table(spark, spark.createDataFrame(frame, COUNTS), one_table, staging=f"{base}/o")
+    update_table(spark, spark.createDataFrame(frame, COUNTS), one_table)
     assert _rows(read_table(spark, split_table)) == _rows(read_table(spark, one_table))
 
 
@@ -205,9 +219,6 @@ def test_own_staging_is_removed_after_publishing(spark, workdir):
     after = set(glob.glob(f"{scratch_root(spark).replace('file:', '')}/tagtally/update-*"))
     assert after == before
     assert _rows(read_table(spark, table)) == [("h1", "a", "US", 3)]
-    given = f"{workdir}/mine"
-    update_table(spark, spark.createDataFrame([("h2", "a", "US", 2)], COUNTS), table, staging=given)
-    assert os.path.isdir(f"{given}/merged")
 
 
 def test_update_beyond_the_literal_limit_prunes_with_a_join(spark, workdir):
@@ -218,8 +229,7 @@ def test_update_beyond_the_literal_limit_prunes_with_a_join(spark, workdir):
     )
     before = _files(table.path)
     batch = spark.createDataFrame([("h1", "a", "US", 10), ("h2", "b", "US", 1), (None, "a", None, 1)], COUNTS)
-    result = update_table(spark, batch, table, staging=f"{workdir}/s", limit=1)
-    assert result.touched is None
+    update_table(spark, batch, table)
     assert _rows(read_table(spark, table)) == [
         ("h1", "a", "US", 11),
         ("h2", "a", "US", 2),
@@ -235,7 +245,7 @@ def test_update_beyond_the_literal_limit_prunes_with_a_join(spark, workdir):
 def test_update_with_partition_values_that_need_escaping(spark, workdir):
     table = Table(f"{workdir}/t", "p string, k string, n bigint", "p", ("k",), "n")
     write_table(spark.createDataFrame([("a b", "x", 1), ("c/d", "x", 2), ("it's", "x", 3), ("plain", "x", 4)], "p string, k string, n bigint"), table)
-    update_table(spark, spark.createDataFrame([("a b", "x", 10), ("c/d", "y", 1)], "p string, k string, n bigint"), table, staging=f"{workdir}/s")
+    update_table(spark, spark.createDataFrame([("a b", "x", 10), ("c/d", "y", 1)], "p string, k string, n bigint"), table)
     got = {(r.p, r.k): r.n for r in read_table(spark, table).collect()}
     assert got == {("a b", "x"): 11, ("c/d", "x"): 2, ("c/d", "y"): 1, ("it's", "x"): 3, ("plain", "x"): 4}
 
