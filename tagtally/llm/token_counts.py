@@ -16,10 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tagtally.llm.text import WHITE_SPACE
-from tagtally.llm.token_files import WordEncoder
+from tagtally.llm.token_files import WordEncoder, single_threaded
 
 STRETCH = 1000
 _WORD_START = re.compile(r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
@@ -110,7 +109,7 @@ def count_trees(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer_json = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(tokenizer_json))
+        encoder = WordEncoder(single_threaded(tokenizer_json))
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 part = batch.slice(start, 128)
@@ -146,7 +145,7 @@ def apply_edits(trees: DataFrame, docs: DataFrame, tokenizer_file: str) -> DataF
         tokenizer_json = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(tokenizer_json))
+        encoder = WordEncoder(single_threaded(tokenizer_json))
         count = lambda text: int(encoder.count([text])[0])
         for batch in batches:
             for start in range(0, batch.num_rows, 128):

@@ -15,6 +15,7 @@ lost or repeated task leaves no half-written file behind.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -55,7 +56,7 @@ class WordEncoder:
     and ``word,`` share their work. At most ``remembered`` words are kept.
     """
 
-    def __init__(self, tokenizer: Tokenizer, split: str = WORD_MARKS, remembered: int = 1_000_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, split: str = WORD_MARKS, remembered: int = 400_000) -> None:
         self._tokenizer = tokenizer
         self._split = re.compile(split)
         self._remembered = remembered
@@ -84,9 +85,8 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         parts = {w: [p.encode() for p in self._split.split(w.decode())] for w in words}
-        plain = {p for ps in parts.values() for p in ps} - self._number.keys()
-        if plain:
-            new = sorted(plain)
+        new = sorted({p for ps in parts.values() for p in ps if p not in self._number})
+        if new:
             encoded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
             self._add(new, [e.ids for e in encoded])
         joined = [w for w, ps in parts.items() if len(ps) > 1]
@@ -100,7 +100,7 @@ class WordEncoder:
     def _numbers(self, words: list[bytes]) -> np.ndarray:
         if len(self._number) > self._remembered:
             self._forget()
-        self._learn(set(words) - self._number.keys())
+        self._learn({w for w in set(words) if w not in self._number})
         return np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
 
     def count(self, texts: list[str]) -> np.ndarray:
@@ -120,6 +120,12 @@ class WordEncoder:
         return self._ids[places], np.diff(before[text_ends], prepend=0)
 
 
+def single_threaded(tokenizer_json: str) -> Tokenizer:
+    """A tokenizer for use in a task: Spark already runs one on every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(tokenizer_json)
+
+
 class TextEncoder:
     """Encodes whole texts, for tokenizers whose tokens hold white space."""
 
@@ -133,7 +139,7 @@ class TextEncoder:
 
 def _write_blocks(tokenizer_json: str, end_id: int, word_level: bool, block_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer = single_threaded(tokenizer_json)
         width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         encoder = WordEncoder(tokenizer) if word_level else TextEncoder(tokenizer)
         docs: list[int] = []
