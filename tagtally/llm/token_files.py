@@ -43,80 +43,103 @@ BLOCKS = pa.schema(
         ("ends", pa.binary()),
     ]
 )
-# Between a Latin-1 letter and the marks that end a word, where word-level vocabularies always split.
-WORD_MARKS = r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,!?;:]+$)"
+# A mark right after a Latin-1 letter, where word-level vocabularies always split.
+WORD_MARKS = rb"[.,!?;:](?:(?<=[A-Za-z].)|(?<=\xc3[^\x97\xb7].))"
+# Stands between words that are encoded together; a word-level tokenizer gives it one id.
+BETWEEN = "\x01"
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering each word's ids.
 
     Right for tokenizers that drop white space and never merge across it; such
-    a tokenizer gives a text the ids of its words in turn. ``split`` matches
-    places inside a word where the tokenizer always splits, so that ``word``
-    and ``word,`` share their work. At most ``remembered`` words are kept.
+    a tokenizer gives a text the ids of its words in turn. ``marks`` matches
+    characters before which the tokenizer always splits, so that ``word`` and
+    ``word,`` share their work, as do ``Word`` and ``word`` if the tokenizer
+    lower-cases. At most ``remembered`` words are kept, and those of one call.
     """
 
-    def __init__(self, tokenizer: Tokenizer, split: str = WORD_MARKS, remembered: int = 400_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, marks: bytes = WORD_MARKS, remembered: int = 300_000) -> None:
         self._tokenizer = tokenizer
-        self._split = re.compile(split)
+        self._marks = re.compile(marks)
         self._remembered = remembered
+        self._between = tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        self._lower_cases = self._ids_of("A") == self._ids_of("a")
+        self._special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self._number: dict[bytes, int] = {}
         self._start = np.zeros(1 << 16, np.int64)
-        self._length = np.zeros(1 << 16, np.int64)
+        self._length = np.zeros(1 << 16, np.int32)
         self._ids = np.zeros(1 << 18, np.uint32)
         self._used = 0
 
-    def _add(self, words: list[bytes], ids: list[list[int]]) -> None:
-        flat = np.array([i for word in ids for i in word], np.uint32)
-        lengths = np.array([len(word) for word in ids], np.int64)
-        n = len(self._number)
-        while n + len(words) > len(self._start):
-            self._start, self._length = (np.concatenate([x, np.zeros_like(x)]) for x in (self._start, self._length))
-        while self._used + len(flat) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        self._ids[self._used : self._used + len(flat)] = flat
-        self._start[n : n + len(words)] = self._used + np.cumsum(lengths) - lengths
-        self._length[n : n + len(words)] = lengths
-        self._used += len(flat)
-        self._number.update(zip(words, range(n, n + len(words))))
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {w: [p.encode() for p in self._split.split(w.decode())] for w in words}
-        new = sorted({p for ps in parts.values() for p in ps if p not in self._number})
-        if new:
-            encoded = self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            self._add(new, [e.ids for e in encoded])
-        joined = [w for w, ps in parts.items() if len(ps) > 1]
-        if joined:
-            self._add(joined, [[i for p in parts[w] for i in self._of(p)] for w in joined])
-
-    def _of(self, word: bytes) -> list[int]:
-        n = self._number[word]
-        return self._ids[self._start[n] : self._start[n] + self._length[n]].tolist()
-
-    def _numbers(self, words: list[bytes]) -> np.ndarray:
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` in one array, and the number of ids of each."""
+        if len(self._between) == 1:
+            ids = np.array(self._ids_of(f" {BETWEEN} ".join(words)), np.uint32)
+            between = np.flatnonzero(ids == self._between[0])
+            # There are more of them if a word holds the character itself.
+            if len(between) == len(words) - 1:
+                return np.delete(ids, between), np.diff(between, prepend=-1, append=len(ids)) - 1
+        each = [self._ids_of(w) for w in words]
+        return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
+
+    def _learn(self, words: list[bytes]) -> None:
+        for first in range(0, len(words), 500):
+            part = words[first : first + 500]
+            flat, lengths = self._encoded([w.decode() for w in part])
+            n = len(self._number)
+            if n + len(part) > len(self._start):
+                self._start, self._length = (np.concatenate([x, np.zeros_like(x)]) for x in (self._start, self._length))
+            while self._used + len(flat) > len(self._ids):
+                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+            self._ids[self._used : self._used + len(flat)] = flat
+            self._start[n : n + len(part)] = self._used + np.cumsum(lengths) - lengths
+            self._length[n : n + len(part)] = lengths
+            self._used += len(flat)
+            self._number.update(zip(part, range(n, n + len(part))))
+
+    def _words(self, text: str) -> list[bytes]:
+        data = text.encode()
+        if self._lower_cases:
+            lowered = data.lower()
+            # In lower case, other text could turn into a special token.
+            if not any(token in lowered for token in self._special):
+                data = lowered
+        return self._marks.sub(rb" \g<0>", data).split()
+
+    def _numbers(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words of ``texts``, and where each text ends among them."""
+        words, ends = [], []
+        for text in texts:
+            words += self._words(text)
+            ends.append(len(words))
         if len(self._number) > self._remembered:
             self._forget()
-        self._learn({w for w in set(words) if w not in self._number})
-        return np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self._number.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0).tolist()
+        if new:
+            self._learn(list(dict.fromkeys(words[i] for i in new)))
+            numbers[new] = [self._number[words[i]] for i in new]
+        return numbers, np.array(ends, np.int64)
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of ids of each text."""
-        split = [t.encode().split() for t in texts]
-        before = np.concatenate(([0], np.cumsum(self._length[self._numbers([w for tokens in split for w in tokens])])))
-        return np.diff(before[np.cumsum([len(tokens) for tokens in split], dtype=np.int64)], prepend=0)
+        numbers, text_ends = self._numbers(texts)
+        before = np.concatenate(([0], np.cumsum(self._length[numbers], dtype=np.int64)))
+        return np.diff(before[text_ends], prepend=0)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each."""
-        split = [t.encode().split() for t in texts]
-        numbers = self._numbers([w for tokens in split for w in tokens])
+        numbers, text_ends = self._numbers(texts)
         lengths = self._length[numbers]
-        before = np.concatenate(([0], np.cumsum(lengths)))
+        before = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
         places = np.repeat(self._start[numbers] - before[:-1], lengths) + np.arange(before[-1])
-        text_ends = np.cumsum([len(tokens) for tokens in split])
         return self._ids[places], np.diff(before[text_ends], prepend=0)
 
 
