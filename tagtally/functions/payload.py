@@ -22,6 +22,7 @@ POST_SCHEMA = (
     "createdAt:decimal(38,18), id:bigint, place:struct<countryCode:string>, "
     "hashtagEntities:array<struct<text:string>>"
 )
+AUTHOR_FIELD = "user:struct<id:bigint>"
 LAST_ID = -7
 
 # Strict JSON: no single quotes and no NaN/Infinity tokens.
@@ -42,14 +43,14 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_post(text: Column) -> Column:
+def parse_post(text: Column, fields: str = POST_SCHEMA) -> Column:
     """One strict parse of a payload, to be read by :func:`is_json_object` and :func:`post_of`.
 
     The payload is read as the first element of an array whose last element is
     known. Text before, between or after JSON objects then either breaks the
     array or changes its length, which a parse of the payload alone would not show.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"id":{LAST_ID}}}]')), f"array<struct<{POST_SCHEMA}>>", JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"id":{LAST_ID}}}]')), f"array<struct<{fields}>>", JSON_OPTIONS)
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -122,5 +122,5 @@ def pagerank(
             .first()[0]
         )
         if change is not None and change < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")

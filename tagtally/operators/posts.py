@@ -26,14 +26,15 @@ from tagtally.sources.message_log import POSITION, POSTS_TOPIC, topic_messages
 POST_COLUMNS = ["topic", "partition", "offset", "hour", "country", "hashTag"]
 
 
-def _parsed(messages: DataFrame, extra: list[str]) -> DataFrame:
+def _parsed(messages: DataFrame, extra: list[str], with_author: bool = False) -> DataFrame:
     """Parsed fields of each message, with the time not yet range-checked.
 
     The JSON is parsed once into ``j`` by a projection; the generator above it
     keeps later filters from being pushed below and re-parsing per field.
     """
     keep = POSITION + extra
-    parsed = messages.select(*keep, payload.parse_post(payload.payload_text(F.col("value"))).alias("j"))
+    schema = f"{payload.POST_SCHEMA}, {payload.AUTHOR_FIELD}" if with_author else payload.POST_SCHEMA
+    parsed = messages.select(*keep, payload.parse_post(payload.payload_text(F.col("value")), schema).alias("j"))
     j = payload.post_of(F.col("j"))
     fields = F.struct(
         *[F.col(c).alias(c) for c in keep],
@@ -41,6 +42,7 @@ def _parsed(messages: DataFrame, extra: list[str]) -> DataFrame:
         j.getField("id").alias("post_id"),
         j.getField("place").getField("countryCode").alias("country"),
         payload.tag_texts(j.getField("hashtagEntities")).alias("tags"),
+        *([j.getField("user").getField("id").alias("author")] if with_author else []),
     )
     return parsed.select(F.inline(F.array(fields)))
 
@@ -51,9 +53,12 @@ def valid_posts(
     key_format: str = "padded",
     extra: list[str] | None = None,
     dedupe: bool = True,
+    with_author: bool = False,
 ) -> DataFrame:
     """Valid posts: position, ``millis``, ``post_id``, ``country``, ``tags``, ``hour``.
 
+    ``with_author`` adds ``author``, the user's id where it is an integer.
+
     ``extra`` names log columns (such as ``timestamp``) to carry along.
     Archive copies of a position are identical, so they are dropped with a
     hash ``distinct`` after parsing: the shuffle carries only the small parsed
@@ -63,7 +68,7 @@ def valid_posts(
     drop (for example within a watermark).
     """
     extra = list(extra or [])
-    parsed = _parsed(topic_messages(log, topic), extra).where(
+    parsed = _parsed(topic_messages(log, topic), extra, with_author).where(
         payload.in_time_range(F.col("millis"))
         & F.col("country").isNotNull()
         & (F.size("tags") > 0)

@@ -157,6 +157,28 @@ def tag_country_spread(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def country_tag_lift(spark: SparkSession, root: str) -> DataFrame:
+    """How much more a country uses each tag than the tag's overall popularity predicts.
+
+    ``expected`` splits the tag's total by the country's share of all uses;
+    ``lift`` is ``count / expected``. The grand total is summed over one row per country.
+    """
+    counts = _stored(spark, root).groupBy("country", "hashTag").agg(F.sum("count").alias("count"))
+    per_tag = counts.groupBy("hashTag").agg(F.sum("count").alias("tag_total"))
+    per_country = (
+        counts.groupBy(F.col("country").alias("of"))
+        .agg(F.sum("count").alias("country_total"))
+        .withColumn("total", F.sum("country_total").over(Window.partitionBy()))
+    )
+    expected = F.try_divide(F.col("country_total").cast("double") * F.col("tag_total"), F.col("total").cast("double"))
+    return (
+        counts.join(per_tag, "hashTag")
+        .join(per_country, F.col("country").eqNullSafe(F.col("of")))
+        .select("country", "hashTag", "count", expected.alias("expected"))
+        .withColumn("lift", F.try_divide(F.col("count").cast("double"), F.col("expected")))
+    )
+
+
 def country_day_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Uses per (day, country), per day and overall, labelled by level."""
     base = _stored(spark, root).where(F.col("hour").isNotNull()).withColumn("day", _day())
@@ -348,3 +370,10 @@ SELECT hour, CAST(sum(n) AS BIGINT) AS rows, count(*) AS keys, CAST(sum(total) A
        CAST(sum(n) - count(*) AS BIGINT) AS repeated_keys
 FROM k GROUP BY 1
 """
+
+COUNTRY_TAG_LIFT_SQL = """
+WITH c AS (SELECT country, "hashTag", CAST(sum("count") AS BIGINT) AS "count" FROM stored_tag_counts GROUP BY 1, 2),
+e AS (SELECT *, CAST(sum("count") OVER (PARTITION BY country) AS DOUBLE) * sum("count") OVER (PARTITION BY "hashTag")
+                / nullif(sum("count") OVER (), 0) AS expected FROM c)
+SELECT country, "hashTag", "count", expected, "count" / nullif(expected, 0) AS lift FROM e
+"""

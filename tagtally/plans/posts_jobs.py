@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagtally.functions import hours
 from tagtally.operators import posts as P
 from tagtally.sources import catalog
-from tagtally.sources.message_log import POSITION, read_batch
+from tagtally.sources.message_log import POSITION, POSTS_TOPIC, read_batch, smallest_valid_batch
 from tagtally.sources.tables import scratch_path, stage
 
 
@@ -89,14 +89,11 @@ def malformed_message_report(spark: SparkSession, root: str, quarantine_path: st
 
 
 def _first_batch(spark: SparkSession, root: str) -> int:
-    row = catalog.load(spark, root, "offset_ranges").agg(F.min("batch_id")).first()
-    if row[0] is None:
-        raise ValueError("no planned batches")
-    return row[0]
+    return smallest_valid_batch(_log(spark, root), catalog.load(spark, root, "offset_ranges"), POSTS_TOPIC)
 
 
 def read_batch_messages(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
-    """Bounded read of one planned batch (default the smallest id).
+    """Bounded read of one planned batch (default the smallest valid one).
 
     Fails before reading if the batch's range list is invalid.
     """
@@ -107,7 +104,7 @@ def read_batch_messages(spark: SparkSession, root: str, batch_id: int | None = N
 
 
 def batch_tag_counts(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
-    """Hourly tag counts of one planned batch, without touching any table."""
+    """Hourly tag counts of one planned batch (default the smallest valid one), without touching any table."""
     if batch_id is None:
         batch_id = _first_batch(spark, root)
     messages = read_batch(_log(spark, root), catalog.load(spark, root, "offset_ranges"), batch_id, dedupe=False)
@@ -122,6 +119,25 @@ def hourly_post_volume(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def tag_author_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag's daily uses, its authors and the busiest author's share, to find pushed tags.
+
+    Posts without an integer author id are left out. Uses are first counted per
+    author, so a bot's uses collapse before they are shuffled.
+    """
+    posts = P.valid_posts(_log(spark, root), with_author=True).where(F.col("author").isNotNull())
+    per_author = (
+        posts.select(F.substring("hour", 1, 8).alias("day"), "author", F.explode("tags").alias("tag"))
+        .groupBy("day", F.lower("tag").alias("hashTag"), "author")
+        .agg(F.count(F.lit(1)).alias("uses"))
+    )
+    return (
+        per_author.groupBy("day", "hashTag")
+        .agg(F.sum("uses").alias("uses"), F.count(F.lit(1)).alias("authors"), F.max("uses").alias("top_author_uses"))
+        .withColumn("top_author_share", F.col("top_author_uses") / F.col("uses"))
+    )
+
+
 def tags_per_post_histogram(spark: SparkSession, root: str) -> DataFrame:
     """How many posts carry each number of tags."""
     posts = P.valid_posts(_log(spark, root))

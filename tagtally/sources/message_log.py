@@ -63,6 +63,19 @@ def batch_ranges(offset_ranges: DataFrame, batch_id: int) -> list[OffsetRange]:
     return check_ranges(planned_ranges(offset_ranges.where(F.col("batch_id") == batch_id)).get(batch_id, []))
 
 
+def smallest_valid_batch(log: DataFrame, offset_ranges: DataFrame, topic: str) -> int:
+    """The smallest id of a planned batch whose range list is valid; ``ValueError`` if there is none."""
+    planned = planned_ranges(offset_ranges)
+    extents = marked_extents(log, topic, [r for ranges in planned.values() for r in ranges])
+    for batch_id in sorted(planned):
+        try:
+            resolve_ranges(check_ranges(planned[batch_id]), extents)
+        except ValueError:
+            continue
+        return batch_id
+    raise ValueError("no planned batch has a valid range list")
+
+
 def marked_extents(log: DataFrame, topic: str, ranges: Iterable[OffsetRange]) -> dict[int, tuple[int, int]]:
     """First offset and last offset + 1 of the partitions whose range uses a marker.
 

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from tagtally.operators import posts as P
+from tagtally.plans import posts_jobs
 from tests.messages import BASE_MS, log_frame, post_json
 
 # 2025-03-09 07:59:59.999 UTC
@@ -153,3 +156,24 @@ def test_lower_case_matches_full_unicode_mapping(spark):
     words = ["İstanbul", "ΣΑΣ ΟΔΟΣ", "STRAẞE", "ﬀ", "ＡＢＣ", "Ǆ", "ΌΣΟΣ"]
     df = spark.createDataFrame([(w,) for w in words], "w string")
     assert [r.l for r in df.select(F.lower("w").alias("l")).collect()] == [w.lower() for w in words]
+
+
+def test_author_concentration_counts_uses_by_author(spark, workdir):
+    def by(author, tags):
+        # Made-up authors; only integer ids count.
+        return json.dumps(json.loads(post_json(tags=tags)) | {"user": author})
+
+    payloads = [
+        by({"id": 1}, ["A", "a", "b"]),
+        by({"id": 1}, ["a"]),
+        by({"id": 2}, ["a"]),
+        by({"id": "3"}, ["a"]),
+        by({"id": 4.5}, ["a"]),
+        by({}, ["a"]),
+        by(None, ["a"]),
+        by("someone", ["a"]),
+    ]
+    root = f"{workdir}/authors"
+    log_frame(spark, payloads).write.parquet(f"{root}/post_messages.parquet")
+    rows = posts_jobs.tag_author_concentration(spark, root).collect()
+    assert sorted(map(tuple, rows)) == [("20240101", "a", 4, 2, 3, 0.75), ("20240101", "b", 1, 1, 1, 1.0)]

@@ -24,6 +24,7 @@ CASES = {
     "tag_spike_alerts": (analytics.tag_spike_alerts, analytics.TAG_SPIKE_ALERTS_SQL),
     "tag_first_seen": (analytics.tag_first_seen, analytics.TAG_FIRST_SEEN_SQL),
     "tag_country_spread": (analytics.tag_country_spread, analytics.TAG_COUNTRY_SPREAD_SQL),
+    "country_tag_lift": (analytics.country_tag_lift, analytics.COUNTRY_TAG_LIFT_SQL),
     "country_day_rollup": (analytics.country_day_rollup, analytics.COUNTRY_DAY_ROLLUP_SQL),
     "partition_summary": (analytics.partition_summary, analytics.PARTITION_SUMMARY_SQL),
     "incremental_table_update": (table_jobs.incremental_table_update, table_jobs.INCREMENTAL_TABLE_UPDATE_SQL),
