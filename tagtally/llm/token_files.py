@@ -106,7 +106,8 @@ class WordEncoder:
 
     def _words(self, text: str) -> list[bytes]:
         data = text.encode()
-        if self._lower_cases:
+        # A small letter may compose with a mark (bytes CC and CD) where its capital does not.
+        if self._lower_cases and b"\xcc" not in data and b"\xcd" not in data:
             lowered = data.lower()
             # In lower case, other text could turn into a special token.
             if not any(token in lowered for token in self._special):

@@ -55,6 +55,14 @@ def test_files_hold_the_ids_of_whole_texts(spark, workdir, name, word_level):
         assert len(token_files.read_document(block, number)) in {w[2] for w in want if w[0] == doc_id}
 
 
+def test_capitals_with_combining_marks_keep_their_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [f"A {letter} {letter}a" for letter in ["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a"]]
+    ids, lengths = token_files.WordEncoder(tokenizer)(texts)
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert (ids.tolist(), lengths.tolist()) == ([i for w in want for i in w], [len(w) for w in want])
+
+
 def test_no_documents(spark, workdir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
