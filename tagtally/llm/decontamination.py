@@ -229,15 +229,23 @@ def find_matches(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    keyed = texts = docs.select(F.col("doc_id").cast("long"), "text")
+    if blocks > 1:
+        # Ids may repeat or be null, so the blocks' results meet on a key per row.
+        keyed = stage(keyed.select(F.monotonically_increasing_id().alias("row"), "*"), scratch_path(spark, "keyed-texts"))
+        texts = keyed.select(F.col("row").alias("doc_id"), "text")
     found = None
     for number in range(blocks):
         rows = [(r["item_id"], r["text"]) for r in items.where(block == number).toLocalIterator()]
         shared = spark.sparkContext.broadcast(index_passages(rows, window))
-        part = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_match_shards(shared, shard_words), MATCHES)
+        part = texts.mapInArrow(_match_shards(shared, shard_words), MATCHES)
         found = part if found is None else found.unionByName(part)
     if blocks == 1:
         return found
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    merged = found.groupBy(F.col("doc_id").alias("row")).agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")
+    )
+    return keyed.select("row", "doc_id").join(merged, "row").drop("row")
 
 
 def words_hit(matches: Column) -> Column:

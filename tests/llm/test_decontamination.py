@@ -72,3 +72,11 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert d.contamination_report(spark, docs, benchmark).first().contaminated is False
     assert d.contamination_report(spark, docs.limit(0), benchmark).count() == 0
+
+
+def test_blocks_keep_rows_with_repeated_and_null_ids(spark):
+    items, texts = samples()
+    docs = spark.createDataFrame([([None, 1, 2][i % 3], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = lambda **k: sorted(str((r.doc_id, r.n_words, sorted(r.matches))) for r in d.find_matches(spark, docs, benchmark, **k).collect())
+    assert rows() == rows(block_bytes=1000)
