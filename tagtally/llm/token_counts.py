@@ -22,7 +22,7 @@ from tagtally.llm.token_files import WordEncoder, single_threaded
 
 STRETCH = 1000
 _WORD_START = re.compile(r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-TREES = "doc_id long, n_tokens long, characters array<int>, tokens array<int>"
+TREES = "doc_id long, text_sha256 string, n_tokens long, characters array<int>, tokens array<int>"
 EDITED = "doc_id long, n_tokens long, n_tokens_edited long, n_characters_counted long, text string, characters array<int>, tokens array<int>"
 
 
@@ -99,8 +99,13 @@ def edit(tree: CountTree, text: str, start: int, end: int, new: str, count: Call
     return edited, len(region)
 
 
+def _with_digest(docs: DataFrame, *others: str) -> DataFrame:
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return docs.select(F.col("doc_id").cast("long"), "text", digest.alias("text_sha256"), *others)
+
+
 def count_trees(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id, n_tokens`` and the tree (``characters, tokens``) of every row of ``docs``.
+    """``doc_id, text_sha256, n_tokens`` and the tree (``characters, tokens``) of every row of ``docs``.
 
     The tokenizer must drop white space, so that words are counted
     independently. A null text counts as empty.
@@ -125,10 +130,10 @@ def count_trees(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     pa.array([t.tokens for t in trees], pa.list_(pa.int32())),
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *columns], names=["doc_id", "n_tokens", "characters", "tokens"]
+                    [part.column(0), part.column(2), *columns], names=["doc_id", "text_sha256", "n_tokens", "characters", "tokens"]
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, TREES)
+    return _with_digest(docs).mapInArrow(run, TREES)
 
 
 def apply_edits(trees: DataFrame, docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -138,7 +143,8 @@ def apply_edits(trees: DataFrame, docs: DataFrame, tokenizer_file: str) -> DataF
     ``end`` (exclusive, in code points) and the ``new`` text, and refers to the
     text as earlier edits left it. Positions beyond the text mean its end, and
     null edits change nothing. ``trees`` comes from :func:`count_trees` for the
-    same documents. Returns the counts before and after, the characters counted
+    same documents; each row meets the tree of its own text, also where ids
+    repeat or are null. Returns the counts before and after, the characters counted
     again, the edited text and its tree.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -163,5 +169,9 @@ def apply_edits(trees: DataFrame, docs: DataFrame, tokenizer_file: str) -> DataF
                     [pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[f.split()[0] for f in EDITED.split(", ")]
                 )
 
-    joined = docs.select(F.col("doc_id").cast("long"), "text", "edits").join(trees, "doc_id")
+    texts = _with_digest(docs, "edits").alias("texts")
+    # Rows with the same id and text have equal trees.
+    trees = trees.dropDuplicates(["doc_id", "text_sha256"]).alias("trees")
+    same = F.col("texts.doc_id").eqNullSafe(F.col("trees.doc_id")) & (F.col("texts.text_sha256") == F.col("trees.text_sha256"))
+    joined = texts.join(trees, same).select("texts.doc_id", "text", "edits", "n_tokens", "characters", "tokens")
     return joined.mapInArrow(run, EDITED)
