@@ -2,21 +2,23 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their format. They seed a bootstrapped search for identifiers whose format is
-not known. The two words before an occurrence are its pattern. Patterns and the
-values seen after them form a graph that is scored in turns: a pattern scores by
-the share of its values that are trusted, a value by the patterns it follows.
-Values after a pattern that enough different seeds support are reported as
-``identifier`` spans.
+not known; any word can be one. The patterns of a word are the two words before
+it, the one before it, the one after it, and its own shape. Patterns and words
+form a graph that is scored in turns: a pattern scores by the share of its
+different words that are trusted, a word by the patterns it is often seen in,
+so that a common word is not taken for an identifier. Words trusted in one round support new patterns in the next.
 
 All spans count code points, and their end is exclusive.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm.text import WHITE_SPACE, ascii_lower, bind
+from tagtally.llm.text import WHITE_SPACE, ascii_lower, bind, count_characters
 from tagtally.sources.tables import scratch_path, stage
 
 KINDS = ["email", "ip", "card", "phone", "identifier"]
@@ -30,9 +32,11 @@ PATTERNS = {
 }
 # At most 255, leading zeros aside.
 BYTE_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?"
-# A word with a digit or @ in it.
-IDENTIFIER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-CONTEXT_CHARACTERS = 80
+# Stand for the kinds found by format. No text holds them once its white space is made plain.
+MARKS = dict(zip(PATTERNS, "\n\x0b\x0c\r"))
+PUNCTUATION = ".,;:!?()[]{}<>\"'"
+# More rows than this are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _digits(value: Column) -> Column:
@@ -59,7 +63,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches: ``start``, ``end``, ``value`` and the text before it, ``gap``.
+    """Leftmost non-overlapping matches: ``start``, ``end`` and ``value``.
 
     Positions follow from the lengths of the matches and of the text between them.
     """
@@ -70,95 +74,173 @@ def _matches(text: Column, pattern: str) -> Column:
     lengths = F.transform(
         pairs,
         lambda m: F.struct(
-            F.char_length(m["gap"]).alias("before"),
-            F.char_length(m["value"]).alias("length"),
-            m["value"].alias("value"),
-            F.right(m["gap"], F.lit(CONTEXT_CHARACTERS)).alias("gap"),
+            F.char_length(m["gap"]).alias("before"), F.char_length(m["value"]).alias("length"), m["value"].alias("value")
         ),
     )
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,gap:string>>")
+    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def place(done: Column, m: Column) -> Column:
         start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + m["before"]
-        found = F.struct(start.alias("start"), (start + m["length"]).alias("end"), m["value"], m["gap"])
-        return F.concat(done, F.array(found.cast("struct<start:int,end:int,value:string,gap:string>")))
+        found = F.struct(start.alias("start"), (start + m["length"]).alias("end"), m["value"])
+        return F.concat(done, F.array(found.cast("struct<start:int,end:int,value:string>")))
 
     return F.aggregate(lengths, empty, place)
 
 
-def _context(gap: Column) -> Column:
-    """The last two words before a match, lower-cased; null if there are fewer."""
-    before = F.regexp_extract(ascii_lower(gap), r"([^\x20\x09-\x0D]++)[\x20\x09-\x0D]++([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+\z", 0)
-    words = F.trim(F.translate(before, WHITE_SPACE, " " * len(WHITE_SPACE)))
-    return F.when(words != "", F.regexp_replace(words, " +", " "))
-
-
 def _spans(text: Column, kind: str) -> Column:
-    """Valid matches of one kind as ``start, kind, end, value, context``, where ``kind`` is its place in ``KINDS``."""
-    pattern = PATTERNS.get(kind, IDENTIFIER)
+    """Valid matches of one kind as ``start, kind, end``, where ``kind`` is its place in ``KINDS``."""
+    pattern = PATTERNS[kind]
     # A cheap look for characters that every match holds spares most texts the search itself.
     needed = F.contains(text, F.lit({"email": "@", "phone": "+"}.get(kind, "")))
     needed = needed & F.regexp_like(text, F.lit("[0-9@]")) & F.regexp_like(text, F.lit(pattern))
     searched = F.when(needed, text).otherwise("")
 
     def span(m: Column) -> Column:
-        return F.struct(
-            m["start"].alias("start"),
-            F.lit(KINDS.index(kind)).alias("kind"),
-            m["end"].alias("end"),
-            F.xxhash64(m["value"]).alias("value"),
-            _context(m["gap"]).alias("context"),
-        )
+        return F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"))
 
     return F.transform(F.filter(_matches(searched, pattern), lambda m: _valid(kind, m["value"])), span)
 
 
+def _marked(text: Column, base: Column) -> Column:
+    """``text`` with plain spaces, where each span is a word of its own between two of its kind's marks.
+
+    Every mark comes with one added space. Of overlapping spans the last is taken.
+    """
+    plain = F.translate(text, WHITE_SPACE, " " * len(WHITE_SPACE))
+    marks = F.array(*map(F.lit, MARKS.values()))
+
+    def mark(done: Column, s: Column) -> Column:
+        value = F.translate(F.substring(done["text"], s["start"] + 1, s["end"] - s["start"]), " ", "\t")
+        sign, rest = F.get(marks, s["kind"]), F.substring(done["text"], s["end"] + 1, F.char_length(done["text"]))
+        text = F.concat(F.left(done["text"], s["start"]), F.lit(" "), sign, value, sign, F.lit(" "), rest)
+        return F.when(s["end"] <= done["first"], F.struct(text.alias("text"), s["start"].alias("first"))).otherwise(done)
+
+    start = F.struct(plain.alias("text"), F.char_length(plain).alias("first"))
+    return F.when(F.size(base) == 0, plain).otherwise(F.aggregate(F.reverse(base), start, mark)["text"])
+
+
 def format_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, base, words``: spans found by format, and other words that could be identifiers."""
+    """``row, doc_id, base, marked``: a key per row, spans found by format, and the text with these marked."""
     text = F.coalesce("text", F.lit(""))
     base = F.sort_array(F.concat(*[_spans(text, kind) for kind in PATTERNS]))
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"), base.alias("base")).select(
+        "row", "doc_id", "base", _marked(F.col("text"), F.col("base")).alias("marked")
+    )
+
 
-    def apart(w: Column, spans: Column) -> Column:
-        return ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
+def _value(word: Column) -> Column:
+    return F.xxhash64(F.btrim(word, F.lit(PUNCTUATION)))
 
-    return docs.select("doc_id", base.alias("base"), _spans(text, "identifier").alias("found")).select(
-        "doc_id", "base", bind(F.col("base"), lambda b: F.filter("found", lambda w: apart(w, b))).alias("words")
+
+def _words(spans: DataFrame) -> DataFrame:
+    """Every word with its place ``at``, its ``value``, whether it is a ``seed``, and what :func:`_patterns` needs."""
+    marks = "".join(MARKS.values())
+    marked = F.trim("marked")
+    # In a pattern, a value found by format counts as its kind.
+    around = F.regexp_replace(ascii_lower(marked), f"([{marks}])[^ ]+", "$1")
+    classes = "A" * 26 + "a" * 26 + "9" * 10
+    shapes = F.translate(marked, string.ascii_uppercase + string.ascii_lowercase + string.digits, classes)
+    shapes = F.regexp_replace(F.translate(shapes, marks, ""), r"([Aa9])\1+", "$1")
+    arrays = spans.select(
+        "row", F.split(marked, " +").alias("words"), F.split(around, " +").alias("around"), F.split(shapes, " +").alias("shapes")
+    )
+    none = F.lit(None).cast("string")
+    # Each word takes its neighbours along, so that no row carries a whole text.
+    # The outer form keeps Spark from building the array once more to filter on its size.
+    zipped = F.arrays_zip(
+        F.col("words").alias("word"),
+        F.col("shapes").alias("shape"),
+        F.concat(F.array(none), "around").alias("before"),
+        F.concat(F.array(none, none), "around").alias("second"),
+        F.slice("around", 2, F.size("around")).alias("after"),
+    )
+    placed = arrays.select("row", F.posexplode_outer(zipped).alias("at", "w")).select("row", "at", "w.*").where("word is not null")
+    return placed.select(
+        "*", _value(F.col("word")).alias("value"), F.left("word", F.lit(1)).isin(*marks).alias("seed")
     )
 
 
+def _patterns() -> Column:
+    """The patterns of a word as hashes whose last two bits tell their sort; null where the text ends."""
+    sorts = [["second", "before"], ["before"], ["after"], ["shape"]]
+
+    def key(number: int, parts: list[str]) -> Column:
+        return F.when(F.col(parts[0]).isNotNull(), F.xxhash64(*parts).bitwiseAND(F.lit(-4)).bitwiseOR(F.lit(number)))
+
+    return F.explode(F.array(*[key(i, parts) for i, parts in enumerate(sorts)])).alias("pattern")
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def learn_patterns(
-    spark: SparkSession, spans: DataFrame, rounds: int = 3, min_seeds: int = 3, min_score: float = 0.5
-) -> DataFrame:
-    """``context, score`` of the patterns that identify personal data.
-
-    A pattern is trusted with at least ``min_seeds`` different values found by
-    format and a score of at least ``min_score``. In each round its score is the
-    mean trust of its different values; a seed has trust 1, any other value the
-    best score among the trusted patterns it follows.
+    spark: SparkSession, spans: DataFrame, rounds: int = 3, min_seeds: int = 3, min_score: float = 0.5, min_share: float = 0.25
+) -> tuple[DataFrame, DataFrame]:
+    """``pattern, score`` of the patterns that identify personal data, and ``value, trust`` of the words they find.
+
+    A pattern is trusted with at least ``min_seeds`` different trusted values
+    and a score of at least ``min_score``, the mean trust of all its different
+    values. A value found by format has trust 1, any other the best score among
+    the trusted patterns of a sort that holds at least ``min_share`` of its uses.
     """
-    seen = spans.select(F.explode("base").alias("s"), F.lit(True).alias("seed")).unionByName(
-        spans.select(F.explode("words").alias("s"), F.lit(False).alias("seed"))
-    )
-    # Copies of a text count once, and a pattern met everywhere is summed in parts.
-    graph = stage(
-        seen.where("s.context is not null")
-        .groupBy("s.context", "s.value")
-        .agg(F.max("seed").alias("seed")),
-        scratch_path(spark, "identifier-graph"),
-    )
-    trust = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
+    words = _words(spans)
+    used = spans.select(F.explode_outer(F.split(F.trim("marked"), " +")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    totals = stage(used.groupBy(_value(F.col("word")).alias("value")).agg(F.sum("n").alias("total")), scratch_path(spark, "word-totals"))
     values = spark.createDataFrame([], "value long, trust double")
     for number in range(rounds):
-        scored = (
-            graph.join(values, "value", "left")
-            .groupBy("context")
-            .agg(F.avg(trust).alias("score"), F.count_if("seed").alias("seeds"))
-            .where((F.col("seeds") >= min_seeds) & (F.col("score") >= min_score))
-            .select("context", "score")
+        # Only patterns with enough support are followed to all their values.
+        trusted = words if number else _words(spans.where(F.size("base") > 0)).where("seed")
+        trusted = trusted.join(_small(values), "value", "left").where(F.col("seed") | F.col("trust").isNotNull())
+        supported = (
+            trusted.select("value", _patterns())
+            .where("pattern is not null")
+            .distinct()
+            .groupBy("pattern")
+            .count()
+            .where(F.col("count") >= min_seeds)
+            .select("pattern")
+        )
+        supported = stage(supported, scratch_path(spark, f"supported-{number}"))
+        graph = stage(
+            words.select("value", "seed", "word", _patterns())
+            .join(_small(supported), "pattern")
+            .groupBy("pattern", "value")
+            .agg(F.max("seed").alias("seed"), F.count("*").alias("n"), F.max(F.regexp_like("word", F.lit(r"[\p{L}\p{N}]"))).alias("named")),
+            scratch_path(spark, f"identifier-graph-{number}"),
         )
-        patterns = stage(scored, scratch_path(spark, f"patterns-{number}"))
-        values = graph.join(patterns, "context").groupBy("value").agg(F.max("score").alias("trust"))
-    return patterns
+        trust = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
+        scored = graph.join(values, "value", "left").groupBy("pattern").agg(F.avg(trust).alias("score"))
+        patterns = stage(scored.where(F.col("score") >= min_score), scratch_path(spark, f"patterns-{number}"))
+        found = (
+            graph.where(~F.col("seed") & F.col("named"))
+            .join(patterns, "pattern")
+            .groupBy("value", F.col("pattern").bitwiseAND(F.lit(3)).alias("sort"))
+            .agg(F.sum("n").alias("n"), F.max("score").alias("score"))
+            .join(totals, "value")
+            .where(F.col("n") >= min_share * F.col("total"))
+            .groupBy("value")
+            .agg(F.max("score").alias("trust"))
+        )
+        values = stage(found, scratch_path(spark, f"identifiers-{number}"))
+    return patterns, values
+
+
+def _place(marked: Column, at: Column) -> Column:
+    """The span of word ``at``; null if it touches a value found by format."""
+    marks = "".join(MARKS.values())
+    pieces = F.split(marked, " ", -1)
+    filled = F.filter(F.transform(pieces, lambda w, i: F.when(w != "", i)), lambda i: i.isNotNull())
+
+    def span(i: Column) -> Column:
+        before = F.when(i > 0, F.concat(F.call_function("substring_index", marked, F.lit(" "), i), F.lit(" "))).otherwise("")
+        start = F.char_length(before) - 2 * count_characters(before, marks)
+        beside = [F.coalesce(F.left(F.get(pieces, i + step), F.lit(1)).isin(*marks), F.lit(False)) for step in (-1, 1)]
+        end = start + F.char_length(F.get(pieces, i))
+        found = F.struct(start.alias("start"), F.lit(KINDS.index("identifier")).alias("kind"), end.alias("end"))
+        return F.when(~beside[0] & ~beside[1], found)
+
+    return bind(F.get(filled, at), span)
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -168,15 +250,17 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     spans found by format; ``base_sha256``, the SHA-256 of these as
     ``kind:start:end`` joined by commas; and ``spans``, all spans written
     likewise, those learned from context included. Null texts count as empty.
-    Rows that share a ``doc_id`` get the same learned spans.
     """
     spans = stage(format_spans(docs), scratch_path(spark, "format-spans"))
-    patterns = learn_patterns(spark, spans)
-    learned = (
-        spans.select("doc_id", F.explode("words").alias("s"))
-        .join(patterns.withColumnRenamed("context", "known"), F.col("s.context") == F.col("known"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("s").alias("learned"))
+    patterns, values = learn_patterns(spark, spans)
+    found = (
+        _words(spans)
+        .where(~F.col("seed"))
+        .join(_small(values), "value")
+        .select("row", "at", _patterns())
+        .join(_small(patterns), "pattern")
+        .groupBy("row")
+        .agg(F.collect_set("at").alias("places"))
     )
 
     def written(found: Column) -> Column:
@@ -186,7 +270,8 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
-    everything = F.when(F.col("learned").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "learned")))
-    return spans.join(learned, "doc_id", "left").select(
+    learned = F.array_compact(F.transform("places", lambda at: _place(F.col("marked"), at)))
+    everything = F.when(F.col("places").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", learned)))
+    return spans.join(found, "row", "left").select(
         "doc_id", *map(count, PATTERNS), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(everything).alias("spans")
     )

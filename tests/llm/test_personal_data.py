@@ -67,6 +67,17 @@ def test_contexts_of_seeds_discover_new_identifiers(spark):
     assert all(got[i].spans == "" for i in [*range(6, 15), 17])
 
 
+def test_found_identifiers_support_new_patterns(spark):
+    """The names, addresses and forms are made up for the test."""
+    names = ["Zorvak", "quillem", "Brandix", "ostrel"]
+    texts = [f"account holder {x}{i}@mail.example {i}{x}" for i, x in enumerate("abcdefgh")]
+    texts += [f"account holder {name} {name}q" for name in names]
+    texts += [f"shipped towards {name} {name}w" for name in names] + ["shipped towards Felmor"]
+    got = run(spark, texts)
+    assert [got[i].spans for i in range(8, 12)] == [f"identifier:15:{15 + len(name)}" for name in names]
+    assert got[16].spans == "identifier:16:22"
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(spark, docs).count() == 0
