@@ -78,6 +78,13 @@ def test_found_identifiers_support_new_patterns(spark):
     assert got[16].spans == "identifier:16:22"
 
 
+def test_context_reaches_past_earlier_matches(spark):
+    """The contact lists are made up for the test."""
+    texts = [f"contact a{i}@b.example or d{i}@e.example" for i in range(6)] + ["contact z@b.example or B42"]
+    got = run(spark, texts)
+    assert got[6].spans == "email:8:19,identifier:23:26"
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(spark, docs).count() == 0
