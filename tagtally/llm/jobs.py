@@ -10,7 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import decontamination, line_dedup, lm_scoring, mixing, personal_data, quality_rules, sharding, simhash, token_files
+from tagtally.llm import (
+    byte_bpe,
+    decontamination,
+    lexical_search,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    personal_data,
+    quality_rules,
+    sharding,
+    simhash,
+    token_files,
+)
 from tagtally.sources.catalog import load
 from tagtally.sources.tables import scratch_path
 
@@ -78,3 +90,24 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How probable every document is to a language model trained on nine tenths of them."""
     return lm_scoring.score_corpus(spark, load(spark, root, "documents"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical_search.search_documents(spark, load(spark, root, "documents"), load(spark, root, "benchmark"))
+
+
+def byte_token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with a byte-level vocabulary, decode it again, and digest both.
+
+    ``ids_sha256`` digests the ids as decimals joined by commas,
+    ``decoded_sha256`` the decoded bytes.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.decode_ids(byte_bpe.encode_texts(load(spark, root, "documents"), ranks), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

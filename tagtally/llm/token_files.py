@@ -19,7 +19,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from tagtally.llm.elias_fano import EliasFano, encode
+from tagtally.llm.word_memory import Encoded, WordMemory
 from tagtally.sources.tables import scratch_path, stage
 
 BLOCKS = pa.schema(
@@ -56,30 +56,22 @@ class WordEncoder:
     a tokenizer gives a text the ids of its words in turn. ``marks`` matches
     characters before which the tokenizer always splits, so that ``word`` and
     ``word,`` share their work, as do ``Word`` and ``word`` if the tokenizer
-    lower-cases. At most ``remembered`` words are kept, and those of one call.
+    lower-cases.
     """
 
     def __init__(self, tokenizer: Tokenizer, marks: bytes = WORD_MARKS, remembered: int = 300_000) -> None:
         self._tokenizer = tokenizer
         self._marks = re.compile(marks)
-        self._remembered = remembered
+        self._memory = WordMemory(self._encoded, remembered)
         self._between = tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self._lower_cases = self._ids_of("A") == self._ids_of("a")
         self._special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._number: dict[bytes, int] = {}
-        self._start = np.zeros(1 << 16, np.int64)
-        self._length = np.zeros(1 << 16, np.int32)
-        self._ids = np.zeros(1 << 18, np.uint32)
-        self._used = 0
-
-    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``words`` in one array, and the number of ids of each."""
+    def _encoded(self, new: list[bytes]) -> Encoded:
+        words = [w.decode() for w in new]
         if len(self._between) == 1:
             ids = np.array(self._ids_of(f" {BETWEEN} ".join(words)), np.uint32)
             between = np.flatnonzero(ids == self._between[0])
@@ -89,21 +81,6 @@ class WordEncoder:
         each = [self._ids_of(w) for w in words]
         return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
-        for first in range(0, len(words), 500):
-            part = words[first : first + 500]
-            flat, lengths = self._encoded([w.decode() for w in part])
-            n = len(self._number)
-            if n + len(part) > len(self._start):
-                self._start, self._length = (np.concatenate([x, np.zeros_like(x)]) for x in (self._start, self._length))
-            while self._used + len(flat) > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-            self._ids[self._used : self._used + len(flat)] = flat
-            self._start[n : n + len(part)] = self._used + np.cumsum(lengths) - lengths
-            self._length[n : n + len(part)] = lengths
-            self._used += len(flat)
-            self._number.update(zip(part, range(n, n + len(part))))
-
     def _words(self, text: str) -> list[bytes]:
         data = text.encode()
         # A small letter may compose with a mark (bytes CC and CD) where its capital does not.
@@ -114,34 +91,21 @@ class WordEncoder:
                 data = lowered
         return self._marks.sub(rb" \g<0>", data).split()
 
-    def _numbers(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all words of ``texts``, and where each text ends among them."""
+    def _split(self, texts: list[str]) -> tuple[list[bytes], np.ndarray]:
+        """The words of all ``texts``, and where each text ends among them."""
         words, ends = [], []
         for text in texts:
             words += self._words(text)
             ends.append(len(words))
-        if len(self._number) > self._remembered:
-            self._forget()
-        numbers = np.fromiter(map(self._number.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(numbers < 0).tolist()
-        if new:
-            self._learn(list(dict.fromkeys(words[i] for i in new)))
-            numbers[new] = [self._number[words[i]] for i in new]
-        return numbers, np.array(ends, np.int64)
+        return words, np.array(ends, np.int64)
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of ids of each text."""
-        numbers, text_ends = self._numbers(texts)
-        before = np.concatenate(([0], np.cumsum(self._length[numbers], dtype=np.int64)))
-        return np.diff(before[text_ends], prepend=0)
+        return self._memory.count(*self._split(texts))
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: list[str]) -> Encoded:
         """All ids of ``texts`` in one array, and the number of ids of each."""
-        numbers, text_ends = self._numbers(texts)
-        lengths = self._length[numbers]
-        before = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
-        places = np.repeat(self._start[numbers] - before[:-1], lengths) + np.arange(before[-1])
-        return self._ids[places], np.diff(before[text_ends], prepend=0)
+        return self._memory.look_up(*self._split(texts))
 
 
 def single_threaded(tokenizer_json: str) -> Tokenizer:
