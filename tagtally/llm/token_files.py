@@ -15,6 +15,7 @@ lost or repeated task leaves no half-written file behind.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
@@ -28,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from tagtally.llm.elias_fano import EliasFano, encode
-from tagtally.llm.word_memory import Encoded, WordMemory
+from tagtally.llm.word_memory import Encoded, WordMemory, kept_in_worker
 from tagtally.sources.tables import scratch_path, stage
 
 BLOCKS = pa.schema(
@@ -43,8 +44,8 @@ BLOCKS = pa.schema(
         ("ends", pa.binary()),
     ]
 )
-# A mark right after a Latin-1 letter, where word-level vocabularies always split.
-WORD_MARKS = rb"[.,!?;:](?:(?<=[A-Za-z].)|(?<=\xc3[^\x97\xb7].))"
+# A mark right after a Latin-1 letter, where word-level vocabularies always split; an apostrophe may belong to the word.
+WORD_MARKS = rb"[!-&(-/:-@\[-`{-~](?:(?<=[A-Za-z].)|(?<=\xc3[^\x97\xb7].))"
 # Stands between words that are encoded together; a word-level tokenizer gives it one id.
 BETWEEN = "\x01"
 
@@ -70,8 +71,11 @@ class WordEncoder:
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encoded(self, new: list[bytes]) -> Encoded:
-        words = [w.decode() for w in new]
+    def _encoded(self, words: list[bytes]) -> Encoded:
+        parts = [self._encoded_together([w.decode() for w in words[i : i + 500]]) for i in range(0, len(words), 500)]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _encoded_together(self, words: list[str]) -> Encoded:
         if len(self._between) == 1:
             ids = np.array(self._ids_of(f" {BETWEEN} ".join(words)), np.uint32)
             between = np.flatnonzero(ids == self._between[0])
@@ -83,29 +87,22 @@ class WordEncoder:
 
     def _words(self, text: str) -> list[bytes]:
         data = text.encode()
+        lowered = data.lower()
+        # Special tokens must stay whole, also those that would only arise in lower case.
+        if any(token in lowered for token in self._special):
+            return data.split()
         # A small letter may compose with a mark (bytes CC and CD) where its capital does not.
         if self._lower_cases and b"\xcc" not in data and b"\xcd" not in data:
-            lowered = data.lower()
-            # In lower case, other text could turn into a special token.
-            if not any(token in lowered for token in self._special):
-                data = lowered
+            data = lowered
         return self._marks.sub(rb" \g<0>", data).split()
 
-    def _split(self, texts: list[str]) -> tuple[list[bytes], np.ndarray]:
-        """The words of all ``texts``, and where each text ends among them."""
-        words, ends = [], []
-        for text in texts:
-            words += self._words(text)
-            ends.append(len(words))
-        return words, np.array(ends, np.int64)
-
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of ids of each text."""
-        return self._memory.count(*self._split(texts))
+        return self._memory.count(map(self._words, texts))
 
     def __call__(self, texts: list[str]) -> Encoded:
         """All ids of ``texts`` in one array, and the number of ids of each."""
-        return self._memory.look_up(*self._split(texts))
+        return self._memory.look_up(map(self._words, texts))
 
 
 def single_threaded(tokenizer_json: str) -> Tokenizer:
@@ -125,11 +122,20 @@ class TextEncoder:
         return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
 
 
+def kept_encoder(tokenizer_json: str, word_level: bool) -> tuple[int, WordEncoder | TextEncoder]:
+    """The vocabulary's size and an encoder that goes on with the words of a worker's earlier tasks."""
+
+    def make() -> tuple[int, WordEncoder | TextEncoder]:
+        tokenizer = single_threaded(tokenizer_json)
+        return tokenizer.get_vocab_size(), WordEncoder(tokenizer) if word_level else TextEncoder(tokenizer)
+
+    return kept_in_worker(f"encoder {word_level} {hashlib.sha256(tokenizer_json.encode()).hexdigest()}", make)
+
+
 def _write_blocks(tokenizer_json: str, end_id: int, word_level: bool, block_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = single_threaded(tokenizer_json)
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        encoder = WordEncoder(tokenizer) if word_level else TextEncoder(tokenizer)
+        vocabulary_size, encoder = kept_encoder(tokenizer_json, word_level)
+        width = 2 if max(vocabulary_size, end_id + 1) <= 1 << 16 else 4
         docs: list[int] = []
         ids: list[np.ndarray] = []
         sizes: list[np.ndarray] = []

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable, Sequence
-from itertools import repeat
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -27,9 +28,9 @@ def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
 
 
 class WordMemory:
-    """Looks up the ids of words; ``encode`` gives those of new ones.
+    """Numbers words and looks up their ids; ``encode`` gives those of all new words of a call at once.
 
-    At most ``remembered`` words are kept, and those of one call.
+    More than ``remembered`` words are forgotten before the next call.
     """
 
     def __init__(self, encode: Callable[[list], Encoded], remembered: int) -> None:
@@ -38,46 +39,37 @@ class WordMemory:
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict = {}
-        self._start = np.zeros(1 << 16, np.int64)
-        self._length = np.zeros(1 << 16, np.int32)
-        self._ids = np.zeros(1 << 18, np.uint32)
-        self._used = 0
-
-    def _learn(self, words: list) -> None:
-        for first in range(0, len(words), 500):
-            part = words[first : first + 500]
-            flat, lengths = self._encode(part)
-            n = len(self._number)
-            if n + len(part) > len(self._start):
-                self._start, self._length = (np.concatenate([x, np.zeros_like(x)]) for x in (self._start, self._length))
-            while self._used + len(flat) > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-            self._ids[self._used : self._used + len(flat)] = flat
-            self._start[n : n + len(part)] = self._used + np.cumsum(lengths) - lengths
-            self._length[n : n + len(part)] = lengths
-            self._used += len(flat)
-            self._number.update(zip(part, range(n, n + len(part))))
-
-    def _numbers(self, words: Sequence) -> np.ndarray:
-        if len(self._number) > self._remembered:
-            self._forget()
-        numbers = np.fromiter(map(self._number.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(numbers < 0).tolist()
+        self._number: defaultdict = defaultdict()
+        self._number.default_factory = self._number.__len__
+        self._start, self._length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _learn(self) -> None:
+        new = list(islice(reversed(self._number), len(self._number) - len(self._start)))[::-1]
         if new:
-            self._learn(list(dict.fromkeys(words[i] for i in new)))
-            numbers[new] = [self._number[words[i]] for i in new]
-        return numbers
+            flat, lengths = self._encode(new)
+            self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(lengths) - lengths])
+            self._length = np.concatenate([self._length, lengths])
+            self._ids = np.concatenate([self._ids, flat])
 
-    def count(self, words: Sequence, text_ends: np.ndarray) -> np.ndarray:
-        """The number of ids of each text, given as where it ends among all ``words``."""
-        before = np.concatenate(([0], np.cumsum(self._length[self._numbers(words)], dtype=np.int64)))
+    def _numbers(self, texts: Iterable[Sequence]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of all ``texts``, and where each text ends among them."""
+        if len(self._number) > self._remembered:
+            self._forget()
+        numbers = [np.fromiter(map(self._number.__getitem__, words), np.int32, len(words)) for words in texts]
+        self._learn()
+        return np.concatenate([*numbers, np.zeros(0, np.int32)]), np.cumsum([len(n) for n in numbers], dtype=np.int64)
+
+    def count(self, texts: Iterable[Sequence]) -> np.ndarray:
+        """The number of ids of each text, given as its words."""
+        numbers, text_ends = self._numbers(texts)
+        before = np.concatenate(([0], np.cumsum(self._length[numbers])))
         return np.diff(before[text_ends], prepend=0)
 
-    def look_up(self, words: Sequence, text_ends: np.ndarray) -> Encoded:
+    def look_up(self, texts: Iterable[Sequence]) -> Encoded:
         """All ids of the texts in one array, and the number of ids of each text."""
-        numbers = self._numbers(words)
+        numbers, text_ends = self._numbers(texts)
         lengths = self._length[numbers]
-        before = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+        before = np.concatenate(([0], np.cumsum(lengths)))
         places = np.repeat(self._start[numbers] - before[:-1], lengths) + np.arange(before[-1])
         return self._ids[places], np.diff(before[text_ends], prepend=0)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -33,18 +34,19 @@ def test_ids_equal_the_tokenizer_librarys_and_decode_to_the_text(spark, ranks_fi
         assert bytes(row.decoded) == text.encode()
 
 
-def test_the_queue_gives_the_lowest_rank_and_then_the_lowest_position():
+def test_the_queue_gives_the_positions_of_the_lowest_rank():
     rng = random.Random(6)
-    queue, waiting = byte_bpe.RankQueue(17), []
-    for _ in range(5000):
-        if waiting and rng.random() < 0.45:
-            waiting.sort()
-            assert queue.pop() == waiting.pop(0)
+    queue, waiting = byte_bpe.RankQueue(), {}
+    for _ in range(3000):
+        if waiting and rng.random() < 0.4:
+            rank, positions = queue.pop()
+            assert rank == min(waiting)
+            assert positions.tolist() == sorted(set(waiting.pop(rank)))
         else:
-            waiting.append((rng.choice([rng.randrange(1 << 17), rng.randrange(20)]), rng.randrange(1000)))
-            queue.push(*waiting[-1])
-    assert [queue.pop() for _ in range(len(waiting))] == sorted(waiting)
-    assert not queue
+            rank, position = rng.choice([rng.randrange(1 << 17), rng.randrange(20)]), rng.randrange(1000)
+            waiting.setdefault(rank, []).append(position)
+            queue.push(np.array([rank]), np.array([position]))
+    assert bool(queue) == bool(waiting)
 
 
 def test_empty_table(spark, ranks_file):
