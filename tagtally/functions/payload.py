@@ -22,8 +22,8 @@ POST_SCHEMA = (
     "createdAt:decimal(38,18), id:bigint, place:struct<countryCode:string>, "
     "hashtagEntities:array<struct<text:string>>"
 )
-AUTHOR_FIELD = "user:struct<id:bigint>"
-LAST_ID = -7
+AUTHOR_FIELD = "user:struct<id:bigint,followersCount:bigint>"
+PROFILE_SCHEMA = "id:bigint, userId:bigint, followersCount:bigint"
 
 # Strict JSON: no single quotes and no NaN/Infinity tokens.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -46,31 +46,39 @@ def payload_text(value: Column) -> Column:
 def parse_post(text: Column, fields: str = POST_SCHEMA) -> Column:
     """One strict parse of a payload, to be read by :func:`is_json_object` and :func:`post_of`.
 
-    The payload is read as the first element of an array whose last element is
-    known. Text before, between or after JSON objects then either breaks the
-    array or changes its length, which a parse of the payload alone would not show.
+    The payload is read as the first element of an array whose last element holds
+    the payload's own hash. Text before, between or after JSON objects then
+    either breaks the array or changes what it ends with, which a parse of the
+    payload alone would not show.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"id":{LAST_ID}}}]')), f"array<struct<{fields}>>", JSON_OPTIONS)
+    mark = F.xxhash64(text)
+    closed = F.concat(F.lit("["), text, F.lit(',{"id":'), mark.cast("string"), F.lit("}]"))
+    return F.struct(F.from_json(closed, f"array<struct<{fields}>>", JSON_OPTIONS).alias("read"), mark.alias("mark"), text.alias("text"))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed payload was exactly one JSON object; never null."""
-    whole = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)["id"] == LAST_ID)
+    read = parsed["read"]
+    whole = (F.size(read) == 2) & F.get(read, 0).isNotNull() & (F.get(read, 1)["id"] == parsed["mark"])
     return F.coalesce(whole, F.lit(False))
 
 
 def post_of(parsed: Column) -> Column:
     """The post's fields (:data:`POST_SCHEMA`); null if the payload was no JSON object."""
-    return F.when(is_json_object(parsed), F.get(parsed, 0))
+    return F.when(is_json_object(parsed), F.get(parsed["read"], 0))
 
 
-def raw_millis(created_at: Column) -> Column:
-    """Epoch milliseconds from ``createdAt``, fraction dropped.
+def raw_millis(parsed: Column) -> Column:
+    """Epoch milliseconds from the post's ``createdAt``, fraction dropped.
 
     The wide decimal of :data:`POST_SCHEMA` keeps every digit of a time and its
-    fraction. Check the result with :func:`in_time_range`.
+    fraction. It also reads digits grouped by commas, which are no number, so
+    quoted times with a comma are looked at again. Check the result with
+    :func:`in_time_range`.
     """
-    return created_at.try_cast("bigint")
+    text = parsed["text"]
+    grouped = text.rlike(r'"createdAt"\s*:\s*"[^"]*,') & F.get_json_object(text, "$.createdAt").contains(",")
+    return F.when(~F.coalesce(grouped, F.lit(False)), post_of(parsed)["createdAt"].try_cast("bigint"))
 
 
 def in_time_range(millis: Column) -> Column:
@@ -78,12 +86,14 @@ def in_time_range(millis: Column) -> Column:
     return millis.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
 
 
-def epoch_millis(created_at: Column) -> Column:
-    """:func:`raw_millis` limited to years 1 to 9999, else null."""
-    millis = raw_millis(created_at)
-    return F.when(in_time_range(millis), millis)
+def tag_texts(parsed: Column) -> Column:
+    """Non-null ``text`` values of the hashtag entities, in payload order.
 
-
-def tag_texts(entities: Column) -> Column:
-    """Non-null ``text`` values of the hashtag entities, in payload order."""
-    return F.filter(entities.getField("text"), lambda t: t.isNotNull())
+    A list with an element that is no object does not fit the schema and comes
+    back null; only then are its elements read one by one.
+    """
+    fitting = post_of(parsed)["hashtagEntities"]["text"]
+    elements = F.from_json(parsed["text"], "hashtagEntities array<string>", JSON_OPTIONS)["hashtagEntities"]
+    single = F.transform(elements, lambda e: F.get_json_object(e, "$.text"))
+    texts = F.when(fitting.isNotNull() | ~is_json_object(parsed), fitting).otherwise(single)
+    return F.filter(texts, lambda t: t.isNotNull())

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.functions import hours, payload
-from tagtally.sources.message_log import POSITION, POSTS_TOPIC, topic_messages
+from tagtally.sources.message_log import POSITION, POSTS_TOPIC, PROFILES_TOPIC, topic_messages
 
 POST_COLUMNS = ["topic", "partition", "offset", "hour", "country", "hashTag"]
 
@@ -38,11 +38,11 @@ def _parsed(messages: DataFrame, extra: list[str], with_author: bool = False) ->
     j = payload.post_of(F.col("j"))
     fields = F.struct(
         *[F.col(c).alias(c) for c in keep],
-        payload.raw_millis(j.getField("createdAt")).alias("millis"),
+        payload.raw_millis(F.col("j")).alias("millis"),
         j.getField("id").alias("post_id"),
         j.getField("place").getField("countryCode").alias("country"),
-        payload.tag_texts(j.getField("hashtagEntities")).alias("tags"),
-        *([j.getField("user").getField("id").alias("author")] if with_author else []),
+        payload.tag_texts(F.col("j")).alias("tags"),
+        *([j["user"]["id"].alias("author"), j["user"]["followersCount"].alias("followers")] if with_author else []),
     )
     return parsed.select(F.inline(F.array(fields)))
 
@@ -57,7 +57,8 @@ def valid_posts(
 ) -> DataFrame:
     """Valid posts: position, ``millis``, ``post_id``, ``country``, ``tags``, ``hour``.
 
-    ``with_author`` adds ``author``, the user's id where it is an integer.
+    ``with_author`` adds ``author`` and ``followers``, the user's id and
+    follower count where they are integers.
 
     ``extra`` names log columns (such as ``timestamp``) to carry along.
     Archive copies of a position are identical, so they are dropped with a
@@ -82,6 +83,21 @@ def valid_posts(
     return posts.withColumn("hour", hours.hour_key(F.col("millis"), key_format))
 
 
+def profile_updates(log: DataFrame, topic: str = PROFILES_TOPIC) -> DataFrame:
+    """Profile updates with integer ``user_id`` and ``followers``: position, ``timestamp`` and these.
+
+    Archive copies are dropped as in :func:`valid_posts`.
+    """
+    text = payload.payload_text(F.col("value"))
+    parsed = topic_messages(log, topic).select(*POSITION, "timestamp", payload.parse_post(text, payload.PROFILE_SCHEMA).alias("j"))
+    j = payload.post_of(F.col("j"))
+    fields = [F.col(c).alias(c) for c in [*POSITION, "timestamp"]]
+    updates = parsed.select(
+        F.inline(F.array(F.struct(*fields, j["userId"].alias("user_id"), j["followersCount"].alias("followers"))))
+    ).where(F.col("user_id").isNotNull() & F.col("followers").isNotNull())
+    return updates.dropDuplicates(POSITION) if log.isStreaming else updates.distinct()
+
+
 def extract_posts(log: DataFrame, topic: str = POSTS_TOPIC, key_format: str = "padded") -> DataFrame:
     """``topic, partition, offset, hour, country, hashTag`` (ordered tag list) per post."""
     return valid_posts(log, topic, key_format).select(
@@ -136,9 +152,9 @@ def classify_messages(log: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:
         *[F.col(c).alias(c) for c in POSITION + ["value"]],
         F.col("value").isNull().alias("null_value"),
         (~payload.is_json_object(F.col("j"))).alias("not_json"),
-        payload.raw_millis(j.getField("createdAt")).alias("millis"),
+        payload.raw_millis(F.col("j")).alias("millis"),
         j.getField("place").getField("countryCode").alias("country"),
-        F.size(payload.tag_texts(j.getField("hashtagEntities"))).alias("tag_count"),
+        F.size(payload.tag_texts(F.col("j"))).alias("tag_count"),
     )
     flagged = parsed.select(F.inline(F.array(fields)))
     reason = (

@@ -15,8 +15,9 @@ batch's data is:
 :func:`apply_batch_once` adds an exactly-once protocol for batches with ids:
 the merged result of a batch is prepared under the table's ``_batches``
 folder (one subfolder per commit log), published, and only then recorded as
-committed. A rerun after a stop
-republishes a prepared batch instead of merging it a second time.
+committed. A rerun after a stop publishes what was prepared instead of merging
+the batch a second time. A digest of each partition tells which ones already
+hold the merge, and which were rewritten by another job in the meantime.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from tagtally.sources.tables import (
     is_missing_path,
     literal_path,
     normalize_partition,
+    partition_filter,
     read_partitions,
     replace_partitions,
     scratch_path,
@@ -55,17 +57,59 @@ def _merged(spark: SparkSession, staged: DataFrame, table: Table) -> DataFrame |
 
 def prepare_merge(spark: SparkSession, batch: DataFrame, table: Table, staging: str) -> str | None:
     """Stage the batch and the merged content of its partitions; returns where the latter is."""
-    merged = _merged(spark, stage(normalize_partition(batch, table), f"{staging}/batch"), table)
+    staged = stage(normalize_partition(batch, table), f"{staging}/batch")
+    merged = _merged(spark, staged, table)
     if merged is None:
         return None
+    before = read_partitions(spark, table, *touched_partitions(staged, table.partition))
+    stage(partition_digests(before, table), f"{staging}/before")
     stage(merged, f"{staging}/merged")
     return f"{staging}/merged"
 
 
+def _staged(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    return spark.read.schema(table.schema).parquet(literal_path(path)).select(*table.columns)
+
+
 def publish(spark: SparkSession, table: Table, merged_path: str) -> None:
-    """Replace the table's partitions with a staged merge result. Repeatable."""
-    merged = spark.read.schema(table.schema).parquet(literal_path(merged_path)).select(*table.columns)
-    replace_partitions(merged, table)
+    """Replace the table's partitions with a staged merge result."""
+    replace_partitions(_staged(spark, table, merged_path), table)
+
+
+def partition_digests(rows: DataFrame, table: Table) -> DataFrame:
+    """A digest of each partition's rows, whatever their order: partition, ``n`` and ``checksum``."""
+    checksum = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+    return rows.groupBy(table.partition).agg(F.count(F.lit(1)).alias("n"), checksum.alias("checksum"))
+
+
+def publish_again(spark: SparkSession, table: Table, merged_path: str) -> None:
+    """Finish the publication of a merge that an earlier run prepared.
+
+    Partitions that hold the merge are left alone, and those that are as they
+    were before it get it. Any other partition was rewritten since, by a backfill
+    say, and the batch is merged with what it holds now.
+    """
+    attempt = merged_path.rsplit("/", 1)[0]
+    merged, batch = _staged(spark, table, merged_path), _staged(spark, table, f"{attempt}/batch")
+    now = partition_digests(read_partitions(spark, table, *touched_partitions(batch, table.partition)), table)
+    before = spark.read.schema(now.schema).parquet(literal_path(f"{attempt}/before"))
+    digests = {
+        name: {r[0]: (r["n"], r["checksum"]) for r in rows.collect()}
+        for name, rows in (("merged", partition_digests(merged, table)), ("now", now), ("before", before))
+    }
+    still_due, rewritten = [], []
+    for value, after in digests["merged"].items():
+        present = digests["now"].get(value)
+        if present != after:
+            (still_due if present == digests["before"].get(value) else rewritten).append(value)
+
+    def of(rows: DataFrame, values: list) -> DataFrame:
+        return rows.where(partition_filter(table.partition, [v for v in values if v is not None], None in values))
+
+    if still_due:
+        replace_partitions(of(merged, still_due), table)
+    if rewritten:
+        update_table(spark, of(batch, rewritten), table)
 
 
 def update_table(spark: SparkSession, batch: DataFrame, table: Table) -> None:
@@ -182,8 +226,7 @@ def apply_batch_once(
 
     * ``skipped``: the batch has a commit row already.
     * ``republished``: an earlier attempt staged its merge but stopped before
-      the commit row; that staged result is published again, never recomputed
-      against a table that may already hold the batch.
+      the commit row; see :func:`publish_again`.
     * ``applied``: merged, published and committed now.
 
     The commit row is appended only after the table write succeeds.
@@ -200,7 +243,9 @@ def apply_batch_once(
         attempt = f"{prepared_root}/attempt-{uuid.uuid4().hex}"
         merged_path = prepare_merge(spark, make_batch(), table, attempt)
         outcome = "applied"
-    if merged_path is not None:
+    if outcome == "republished":
+        publish_again(spark, table, merged_path)
+    elif merged_path is not None:
         publish(spark, table, merged_path)
     if after_publish is not None:
         after_publish(batch_id)

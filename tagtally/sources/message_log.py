@@ -20,6 +20,7 @@ from tagtally.sources.kafka import EARLIEST, LATEST, OffsetRange, check_ranges
 
 POSITION = ["topic", "partition", "offset"]
 POSTS_TOPIC = "posts"
+PROFILES_TOPIC = "profile_updates"
 
 
 def topic_messages(log: DataFrame, topic: str = POSTS_TOPIC) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -47,6 +48,21 @@ def _counts(spark, payloads):
     return {(r.hour, r.hashTag, r.country): r["count"] for r in rows}
 
 
+def test_odd_payloads(spark):
+    """Made-up payloads that are almost, or only just, valid posts."""
+    whole = post_json()
+    closing = whole + ',{"id":-7}] more text'
+    grouped = post_json(created_at="1,704,106,800,000")
+    mixed = whole.replace('"hashtagEntities": [', '"hashtagEntities": ["b", 5, null, {"text": "Zwei"}, ')
+    exponent = whole.replace(str(BASE_MS), "1.7041068e12")
+    log = log_frame(spark, [closing, grouped, mixed, exponent])
+    assert sorted((r.offset, r.hour, r.hashTag) for r in P.extract_posts(log).collect()) == [
+        (2, "2024010111", ["Zwei", "a"]),
+        (3, "2024010111", ["a"]),
+    ]
+    assert {r.offset: r.reason for r in P.rejected_messages(log).collect()} == {0: "not_json", 1: "bad_created_at"}
+
+
 def test_edge_messages(spark):
     h = "2024010111"
     cases = [
@@ -137,7 +153,10 @@ def test_payload_is_parsed_once_and_topic_filter_reaches_the_scan(spark, workdir
     log_frame(spark, [post_json()]).write.parquet(f"{workdir}/log")
     log = spark.read.parquet(f"{workdir}/log")
     plan = P.hourly_tag_counts(log)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 1
+    assert len(re.findall(r"from_json\(ArrayType\(StructType\(StructField\(createdAt", plan)) == 1
+    # Tag lists that do not fit the schema are read again; nothing else is.
+    assert len(re.findall(r"from_json\(StructField\(hashtagEntities,ArrayType\(StringType", plan)) == 1
+    assert plan.count("from_json(") == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "EqualTo(topic,posts)" in plan
 
