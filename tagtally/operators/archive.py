@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.operators.update import CommitLog, apply_batch_once, partition_digests, path_exists
-from tagtally.sources.tables import Table, clear_partitions, literal_path, read_partitions, read_table, stage
+from tagtally.sources.tables import Table, clear_partitions, literal_path, read_partitions, read_table
 
 
 def archive_partitions(
@@ -40,17 +40,20 @@ def archive_partitions(
     tell = after_step or (lambda step: None)
     added, removed = CommitLog(f"{journal}/added"), CommitLog(f"{journal}/removed")
     number = 1 + (removed.committed(spark).agg(F.max("batch_id")).first()[0] or 0)
-    while True:
+    unfinished = True
+    while unfinished:
         path = f"{journal}/move-{number}"
-        unfinished = path_exists(spark, f"{path}/_SUCCESS")
-        if unfinished:
-            rows = spark.read.schema(fine.schema).parquet(literal_path(path)).select(*fine.columns)
-        else:
+
+        def set_aside() -> DataFrame:
+            return spark.read.schema(fine.schema).parquet(literal_path(path)).select(*fine.columns)
+
+        # An earlier run that found nothing to move left an empty one; half a copy has no mark.
+        unfinished = path_exists(spark, f"{path}/_SUCCESS") and not set_aside().isEmpty()
+        if not unfinished:
             present = read_table(spark, fine).where(closed & F.col(fine.partition).isNotNull())
-            # Half a copy that a stop left behind has no mark and is written over.
             present.write.mode("overwrite").parquet(path)
-            rows = spark.read.schema(fine.schema).parquet(literal_path(path)).select(*fine.columns)
             tell("set aside")
+        rows = set_aside()
         archived = {r[0]: r[1:] for r in partition_digests(rows, fine).collect()}
         if not archived:
             return
@@ -63,6 +66,4 @@ def archive_partitions(
         clear_partitions(spark, fine, sorted(now))
         removed.record(spark, number)
         tell("removed")
-        if not unfinished:
-            return
         number += 1

@@ -12,7 +12,9 @@ per-day rankings are unbounded groups and use :func:`tagtally.operators.ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.hours import hour_key_from_number, hour_number
@@ -286,6 +288,60 @@ def hourly_volume_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+def tag_level_shifts(spark: SparkSession, root: str, first_day: str = "20250301", last_day: str = "20250320") -> DataFrame:
+    """For each tag, the day since which its daily use lies lastingly higher or lower."""
+    return level_shifts(catalog.load(spark, root, "stored_tag_counts"), first_day, last_day)
+
+
+def level_shifts(counts: DataFrame, first_day: str, last_day: str, min_days: int = 5) -> DataFrame:
+    """The split of each tag's days into two levels that fits best, and how clear it is.
+
+    A tag has one row per day, so its days fit in an array. Each part of a split has
+    at least ``min_days`` days. ``clarity`` is the share of the daily differences
+    that the two levels explain. Tags with the same use every day have no row.
+    """
+    start, end = (datetime.strptime(d, "%Y%m%d") for d in (first_day, last_day))
+    days = [(start + timedelta(days=n)).strftime("%Y%m%d") for n in range((end - start).days + 1)]
+    day = F.substring("hour", 1, 8)
+    daily = (
+        counts.where(day.isin(days))
+        .groupBy("hashTag", day.alias("day"))
+        .agg(F.sum("count").cast("double").alias("n"))
+        .groupBy("hashTag")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day"))
+        .select("hashTag", F.transform(F.array(*map(F.lit, days)), lambda d: F.coalesce(F.try_element_at("by_day", d), F.lit(0.0))).alias("uses"))
+        .where(F.array_min("uses") != F.array_max("uses"))
+    )
+
+    def mean(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0.0), lambda total, n: total + n) / F.size(part)
+
+    def error(part: Column, level: Column) -> Column:
+        return F.aggregate(part, F.lit(0.0), lambda total, n: total + (n - level) * (n - level))
+
+    def split(at: Column) -> Column:
+        before, after = F.slice("uses", 1, at), F.slice("uses", at + 1, len(days))
+        levels = F.struct(at.alias("at"), mean(before).alias("before"), mean(after).alias("after"))
+        return F.transform(
+            F.array(levels), lambda s: F.struct(s["at"].alias("at"), s["before"].alias("before"), s["after"].alias("after"), (error(before, s["before"]) + error(after, s["after"])).alias("error"))
+        )[0]
+
+    places = F.array(*[F.lit(n) for n in range(min_days, len(days) - min_days + 1)])
+    splits = daily.select("hashTag", F.transform(places, split).alias("splits"), error(F.col("uses"), mean(F.col("uses"))).alias("whole"))
+    least = F.array_min(F.transform("splits", lambda s: s["error"]))
+    best = splits.withColumn("least", least).select(
+        "hashTag", "whole", F.filter("splits", lambda s: s["error"] <= F.col("least") * (1 + 1e-9))[0].alias("best")
+    )
+    return best.select(
+        "hashTag",
+        F.get(F.array(*map(F.lit, days)), F.col("best.at")).alias("shift_day"),
+        F.col("best.before").alias("level_before"),
+        F.col("best.after").alias("level_after"),
+        (1 - F.col("best.error") / F.col("whole")).alias("clarity"),
+    )
+
+
 # SQL (DuckDB) stating what each report returns, over views named
 # after the input tables. Tests compare the reports with it.
 
