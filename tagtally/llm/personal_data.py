@@ -6,7 +6,8 @@ not known; any word can be one. The patterns of a word are the two words before
 it, the one before it, the one after it, and its own shape. Patterns and words
 form a graph that is scored in turns: a pattern scores by the share of its
 different words that are trusted, a word by the patterns it is often seen in,
-so that a common word is not taken for an identifier. Words trusted in one round support new patterns in the next.
+so that a common word is not taken for an identifier. Words trusted in one round
+support new patterns in the next, until a round finds no more.
 
 All spans count code points, and their end is exclusive.
 """
@@ -14,11 +15,13 @@ All spans count code points, and their end is exclusive.
 from __future__ import annotations
 
 import string
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm.text import WHITE_SPACE, ascii_lower, bind, count_characters
+from tagtally.llm.text import WHITE_SPACE, ascii_lower, bind, count_characters, running_sums
 from tagtally.sources.tables import scratch_path, stage
 
 KINDS = ["email", "ip", "card", "phone", "identifier"]
@@ -71,20 +74,15 @@ def _matches(text: Column, pattern: str) -> Column:
     pairs = F.filter(
         F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda m: m["value"].isNotNull()
     )
-    lengths = F.transform(
-        pairs,
-        lambda m: F.struct(
-            F.char_length(m["gap"]).alias("before"), F.char_length(m["value"]).alias("length"), m["value"].alias("value")
-        ),
-    )
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    lengths = F.flatten(F.transform(pairs, lambda m: F.array(F.char_length(m["gap"]), F.char_length(m["value"]))))
 
-    def place(done: Column, m: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + m["before"]
-        found = F.struct(start.alias("start"), (start + m["length"]).alias("end"), m["value"])
-        return F.concat(done, F.array(found.cast("struct<start:int,end:int,value:string>")))
+    def place(found: Column) -> Column:
+        values, ends = found["values"], found["ends"]
+        return F.transform(
+            values, lambda v, i: F.struct(F.get(ends, 2 * i).alias("start"), F.get(ends, 2 * i + 1).alias("end"), v.alias("value"))
+        )
 
-    return F.aggregate(lengths, empty, place)
+    return bind(F.struct(F.transform(pairs, lambda m: m["value"]).alias("values"), running_sums(lengths).alias("ends")), place)
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -104,19 +102,31 @@ def _spans(text: Column, kind: str) -> Column:
 def _marked(text: Column, base: Column) -> Column:
     """``text`` with plain spaces, where each span is a word of its own between two of its kind's marks.
 
-    Every mark comes with one added space. Of overlapping spans the last is taken.
+    Every mark comes with one added space. A span that runs into the next one is
+    not marked.
     """
     plain = F.translate(text, WHITE_SPACE, " " * len(WHITE_SPACE))
     marks = F.array(*map(F.lit, MARKS.values()))
+    apart = F.filter(base, lambda s, i: F.coalesce(s["end"] <= F.get(base, i + 1)["start"], F.lit(True)))
 
-    def mark(done: Column, s: Column) -> Column:
-        value = F.translate(F.substring(done["text"], s["start"] + 1, s["end"] - s["start"]), " ", "\t")
-        sign, rest = F.get(marks, s["kind"]), F.substring(done["text"], s["end"] + 1, F.char_length(done["text"]))
-        text = F.concat(F.left(done["text"], s["start"]), F.lit(" "), sign, value, sign, F.lit(" "), rest)
-        return F.when(s["end"] <= done["first"], F.struct(text.alias("text"), s["start"].alias("first"))).otherwise(done)
+    def rebuilt(given: Column) -> Column:
+        # Characters in an array, since finding a place in a string takes longer the further on it is.
+        characters, spans = given["characters"], given["spans"]
 
-    start = F.struct(plain.alias("text"), F.char_length(plain).alias("first"))
-    return F.when(F.size(base) == 0, plain).otherwise(F.aggregate(F.reverse(base), start, mark)["text"])
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def piece(s: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(0)
+            sign, value = F.get(marks, s["kind"]), F.translate(between(s["start"], s["end"]), " ", "\t")
+            return F.concat(between(before, s["start"]), F.lit(" "), sign, value, sign, F.lit(" "))
+
+        rest = between(F.element_at(spans, -1)["end"], F.size(characters))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    return F.when(F.size(base) == 0, plain).otherwise(
+        bind(F.struct(F.split(plain, "").alias("characters"), apart.alias("spans")), rebuilt)
+    )
 
 
 def format_spans(docs: DataFrame) -> DataFrame:
@@ -174,8 +184,12 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
 def learn_patterns(
-    spark: SparkSession, spans: DataFrame, rounds: int = 3, min_seeds: int = 3, min_score: float = 0.5, min_share: float = 0.25
+    spark: SparkSession, spans: DataFrame, min_seeds: int = 3, min_score: float = 0.5, min_share: float = 0.25
 ) -> tuple[DataFrame, DataFrame]:
     """``pattern, score`` of the patterns that identify personal data, and ``value, trust`` of the words they find.
 
@@ -183,64 +197,97 @@ def learn_patterns(
     and a score of at least ``min_score``, the mean trust of all its different
     values. A value found by format has trust 1, any other the best score among
     the trusted patterns of a sort that holds at least ``min_share`` of its uses.
+    What is trusted stays so, and rounds go on until one finds no new value.
+
+    Most patterns, such as the word after "the", have far too many values. The
+    texts that hold a round's trusted values show that already, so only the
+    patterns that may still reach the score are followed through all texts.
     """
-    words = _words(spans)
-    used = spans.select(F.explode_outer(F.split(F.trim("marked"), " +")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    totals = stage(used.groupBy(_value(F.col("word")).alias("value")).agg(F.sum("n").alias("total")), scratch_path(spark, "word-totals"))
-    values = spark.createDataFrame([], "value long, trust double")
-    for number in range(rounds):
-        # Only patterns with enough support are followed to all their values.
-        trusted = words if number else _words(spans.where(F.size("base") > 0)).where("seed")
-        trusted = trusted.join(_small(values), "value", "left").where(F.col("seed") | F.col("trust").isNotNull())
+    empty = "pattern long, score double"
+    values, patterns = spark.createDataFrame([], "value long, trust double"), spark.createDataFrame([], empty)
+    supports, graphs = [], []
+    holders = spans.where(F.size("base") > 0)
+    fresh = _words(holders).where("seed")
+    for number in count():
+        support = fresh.select("value", _patterns()).where("pattern is not null").distinct()
+        supports.append(stage(support, scratch_path(spark, f"trusted-patterns-{number}")))
         supported = (
-            trusted.select("value", _patterns())
-            .where("pattern is not null")
-            .distinct()
+            _union(supports)
+            .join(supports[-1].select("pattern").distinct(), "pattern", "left_semi")
+            .join(patterns, "pattern", "left_anti")
             .groupBy("pattern")
-            .count()
-            .where(F.col("count") >= min_seeds)
-            .select("pattern")
+            .agg(F.count_distinct("value").alias("trusted"))
+            .where(F.col("trusted") >= min_seeds)
         )
         supported = stage(supported, scratch_path(spark, f"supported-{number}"))
+        near = _words(holders).select("value", _patterns()).join(_small(supported), "pattern")
+        # No value has more trust than 1, so these bounds only fall as more texts are read.
+        hopeful = (
+            near.groupBy("pattern", "trusted").agg(F.count_distinct("value").alias("n")).where(F.col("trusted") >= min_score * F.col("n")).select("pattern")
+        )
+        hopeful = stage(hopeful, scratch_path(spark, f"hopeful-{number}"))
+        if hopeful.isEmpty():
+            break
         graph = stage(
-            words.select("value", "seed", "word", _patterns())
-            .join(_small(supported), "pattern")
+            _words(spans)
+            .select("value", "seed", "word", _patterns())
+            .join(_small(hopeful), "pattern")
             .groupBy("pattern", "value")
             .agg(F.max("seed").alias("seed"), F.count("*").alias("n"), F.max(F.regexp_like("word", F.lit(r"[\p{L}\p{N}]"))).alias("named")),
             scratch_path(spark, f"identifier-graph-{number}"),
         )
         trust = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
         scored = graph.join(values, "value", "left").groupBy("pattern").agg(F.avg(trust).alias("score"))
-        patterns = stage(scored.where(F.col("score") >= min_score), scratch_path(spark, f"patterns-{number}"))
-        found = (
-            graph.where(~F.col("seed") & F.col("named"))
+        patterns = stage(patterns.unionByName(scored.where(F.col("score") >= min_score)), scratch_path(spark, f"patterns-{number}"))
+        graphs.append(graph)
+        candidates = (
+            _union(graphs)
+            .where(~F.col("seed") & F.col("named"))
             .join(patterns, "pattern")
             .groupBy("value", F.col("pattern").bitwiseAND(F.lit(3)).alias("sort"))
             .agg(F.sum("n").alias("n"), F.max("score").alias("score"))
-            .join(totals, "value")
-            .where(F.col("n") >= min_share * F.col("total"))
-            .groupBy("value")
-            .agg(F.max("score").alias("trust"))
+            .join(values, "value", "left_anti")
         )
-        values = stage(found, scratch_path(spark, f"identifiers-{number}"))
+        candidates = stage(candidates, scratch_path(spark, f"candidates-{number}"))
+        if candidates.isEmpty():
+            break
+        used = spans.select(F.explode(F.split(F.trim("marked"), " +")).alias("word")).select(_value(F.col("word")).alias("value"))
+        totals = used.join(_small(candidates.select("value").distinct()), "value").groupBy("value").agg(F.count("*").alias("total"))
+        found = candidates.join(totals, "value").where(F.col("n") >= min_share * F.col("total")).groupBy("value").agg(F.max("score").alias("trust"))
+        found = stage(found, scratch_path(spark, f"identifiers-{number}"))
+        if found.isEmpty():
+            break
+        values = stage(values.unionByName(found), scratch_path(spark, f"trusted-{number}"))
+        # The next round starts from the texts that hold the new values.
+        fresh = stage(_words(spans).join(_small(found.select("value")), "value"), scratch_path(spark, f"found-words-{number}"))
+        holders = spans.join(_small(fresh.select("row").distinct()), "row", "left_semi")
     return patterns, values
 
 
-def _place(marked: Column, at: Column) -> Column:
-    """The span of word ``at``; null if it touches a value found by format."""
+def _places(marked: Column, places: Column) -> Column:
+    """The spans of the words at ``places``, without those that touch a value found by format."""
     marks = "".join(MARKS.values())
-    pieces = F.split(marked, " ", -1)
-    filled = F.filter(F.transform(pieces, lambda w, i: F.when(w != "", i)), lambda i: i.isNotNull())
 
-    def span(i: Column) -> Column:
-        before = F.when(i > 0, F.concat(F.call_function("substring_index", marked, F.lit(" "), i), F.lit(" "))).otherwise("")
-        start = F.char_length(before) - 2 * count_characters(before, marks)
-        beside = [F.coalesce(F.left(F.get(pieces, i + step), F.lit(1)).isin(*marks), F.lit(False)) for step in (-1, 1)]
-        end = start + F.char_length(F.get(pieces, i))
-        found = F.struct(start.alias("start"), F.lit(KINDS.index("identifier")).alias("kind"), end.alias("end"))
-        return F.when(~beside[0] & ~beside[1], found)
+    def spans(given: Column) -> Column:
+        pieces, ends, filled = given["pieces"], given["ends"], given["filled"]
+
+        def span(at: Column) -> Column:
+            i = F.get(filled, at)
+            start = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            beside = [F.coalesce(F.left(F.get(pieces, i + step), F.lit(1)).isin(*marks), F.lit(False)) for step in (-1, 1)]
+            end = start + F.char_length(F.get(pieces, i))
+            found = F.struct(start.alias("start"), F.lit(KINDS.index("identifier")).alias("kind"), end.alias("end"))
+            return F.when(~beside[0] & ~beside[1], found)
+
+        return F.array_compact(F.transform(places, span))
+
+    def placed(pieces: Column) -> Column:
+        # A marked value has two marks and two spaces that the text does not.
+        lengths = F.transform(pieces, lambda w: F.char_length(w) + 1 - 2 * count_characters(w, marks))
+        filled = F.array_compact(F.transform(pieces, lambda w, i: F.when(w != "", i)))
+        return bind(F.struct(pieces.alias("pieces"), running_sums(lengths).alias("ends"), filled.alias("filled")), spans)
 
-    return bind(F.get(filled, at), span)
+    return bind(F.split(marked, " ", -1), placed)
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -267,11 +314,11 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
         names = F.array(*map(F.lit, KINDS))
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    def count(kind: str) -> Column:
+    def found_by_format(kind: str) -> Column:
         return F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
-    learned = F.array_compact(F.transform("places", lambda at: _place(F.col("marked"), at)))
+    learned = _places(F.col("marked"), F.col("places"))
     everything = F.when(F.col("places").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", learned)))
     return spans.join(found, "row", "left").select(
-        "doc_id", *map(count, PATTERNS), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(everything).alias("spans")
+        "doc_id", *map(found_by_format, PATTERNS), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(everything).alias("spans")
     )

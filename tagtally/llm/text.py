@@ -37,3 +37,31 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     computed anew for every element.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def running_sums(values: Column, part: int = 256) -> Column:
+    """The sum of ``values`` up to and with each place.
+
+    Adding to an array copies it, so sums are made within parts first and then
+    over the parts, which keeps long arrays cheap.
+    """
+
+    def short(numbers: Column) -> Column:
+        def add(done: Column, n: Column) -> Column:
+            return F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + n))
+
+        return F.aggregate(numbers, F.array().cast("array<int>"), add)
+
+    def parts(numbers: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(numbers), F.lit(part)), lambda i: i < F.size(numbers))
+        return F.transform(starts, lambda i: short(F.slice(numbers, i + 1, part)))
+
+    def joined(sums: Column) -> Column:
+        def whole(before: Column) -> Column:
+            return F.flatten(
+                F.transform(sums, lambda own, i: F.transform(own, lambda n: n + F.when(i > 0, F.get(before, i - 1)).otherwise(0)))
+            )
+
+        return bind(short(F.transform(sums, lambda own: F.element_at(own, -1))), whole)
+
+    return bind(bind(values.cast("array<int>"), parts), joined)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from tagtally.llm import personal_data
 
@@ -88,3 +89,13 @@ def test_context_reaches_past_earlier_matches(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(spark, docs).count() == 0
+
+
+def test_fifty_thousand_addresses_in_one_text(spark):
+    """The addresses are made up from numbers."""
+    text = "é ".join(f"u{i}@b{i % 9}.org" for i in range(50_000))
+    started = time.monotonic()
+    row = run(spark, [text])[0]
+    assert time.monotonic() - started < 60
+    assert row.n_email == 50_000
+    assert row.base_sha256 == hashlib.sha256(",".join(spans_by_hand(text)).encode()).hexdigest()
