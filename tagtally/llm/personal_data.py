@@ -74,15 +74,18 @@ def _matches(text: Column, pattern: str) -> Column:
     pairs = F.filter(
         F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda m: m["value"].isNotNull()
     )
-    lengths = F.flatten(F.transform(pairs, lambda m: F.array(F.char_length(m["gap"]), F.char_length(m["value"]))))
 
-    def place(found: Column) -> Column:
-        values, ends = found["values"], found["ends"]
-        return F.transform(
-            values, lambda v, i: F.struct(F.get(ends, 2 * i).alias("start"), F.get(ends, 2 * i + 1).alias("end"), v.alias("value"))
-        )
+    def placed(found: Column) -> Column:
+        lengths = F.flatten(F.transform(found, lambda m: F.array(F.char_length(m["gap"]), F.char_length(m["value"]))))
+
+        def spans(ends: Column) -> Column:
+            return F.transform(
+                found, lambda m, i: F.struct(F.get(ends, 2 * i).alias("start"), F.get(ends, 2 * i + 1).alias("end"), m["value"].alias("value"))
+            )
+
+        return bind(running_sums(lengths), spans)
 
-    return bind(F.struct(F.transform(pairs, lambda m: m["value"]).alias("values"), running_sums(lengths).alias("ends")), place)
+    return bind(pairs, placed)
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -91,12 +94,12 @@ def _spans(text: Column, kind: str) -> Column:
     # A cheap look for characters that every match holds spares most texts the search itself.
     needed = F.contains(text, F.lit({"email": "@", "phone": "+"}.get(kind, "")))
     needed = needed & F.regexp_like(text, F.lit("[0-9@]")) & F.regexp_like(text, F.lit(pattern))
-    searched = F.when(needed, text).otherwise("")
 
     def span(m: Column) -> Column:
         return F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m["end"].alias("end"))
 
-    return F.transform(F.filter(_matches(searched, pattern), lambda m: _valid(kind, m["value"])), span)
+    found = F.transform(F.filter(_matches(text, pattern), lambda m: _valid(kind, m["value"])), span)
+    return F.when(needed, found).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int>>"))
 
 
 def _marked(text: Column, base: Column) -> Column:
@@ -142,17 +145,23 @@ def _value(word: Column) -> Column:
     return F.xxhash64(F.btrim(word, F.lit(PUNCTUATION)))
 
 
+def _split(text: Column) -> Column:
+    """The words of a text with plain spaces; splitting at a single space is faster."""
+    return F.when(F.contains(text, F.lit("  ")), F.split(text, " +")).otherwise(F.split(text, " "))
+
+
 def _words(spans: DataFrame) -> DataFrame:
     """Every word with its place ``at``, its ``value``, whether it is a ``seed``, and what :func:`_patterns` needs."""
     marks = "".join(MARKS.values())
     marked = F.trim("marked")
     # In a pattern, a value found by format counts as its kind.
-    around = F.regexp_replace(ascii_lower(marked), f"([{marks}])[^ ]+", "$1")
+    around = ascii_lower(marked)
+    around = F.when(F.size("base") == 0, around).otherwise(F.regexp_replace(around, f"([{marks}])[^ ]+", "$1"))
     classes = "A" * 26 + "a" * 26 + "9" * 10
     shapes = F.translate(marked, string.ascii_uppercase + string.ascii_lowercase + string.digits, classes)
     shapes = F.regexp_replace(F.translate(shapes, marks, ""), r"([Aa9])\1+", "$1")
     arrays = spans.select(
-        "row", F.split(marked, " +").alias("words"), F.split(around, " +").alias("around"), F.split(shapes, " +").alias("shapes")
+        "row", _split(marked).alias("words"), _split(around).alias("around"), _split(shapes).alias("shapes")
     )
     none = F.lit(None).cast("string")
     # Each word takes its neighbours along, so that no row carries a whole text.
@@ -191,7 +200,7 @@ def _union(tables: list[DataFrame]) -> DataFrame:
 def learn_patterns(
     spark: SparkSession, spans: DataFrame, min_seeds: int = 3, min_score: float = 0.5, min_share: float = 0.25
 ) -> tuple[DataFrame, DataFrame]:
-    """``pattern, score`` of the patterns that identify personal data, and ``value, trust`` of the words they find.
+    """``pattern, score`` of the patterns that identify personal data, and the words they find, wherever they stand.
 
     A pattern is trusted with at least ``min_seeds`` different trusted values
     and a score of at least ``min_score``, the mean trust of all its different
@@ -205,7 +214,8 @@ def learn_patterns(
     """
     empty = "pattern long, score double"
     values, patterns = spark.createDataFrame([], "value long, trust double"), spark.createDataFrame([], empty)
-    supports, graphs = [], []
+    supports, graphs, located = [], [], []
+    used = spans.select("row", F.explode(_split(F.trim("marked"))).alias("word")).select("row", _value(F.col("word")).alias("value"))
     holders = spans.where(F.size("base") > 0)
     fresh = _words(holders).where("seed")
     for number in count():
@@ -251,7 +261,6 @@ def learn_patterns(
         candidates = stage(candidates, scratch_path(spark, f"candidates-{number}"))
         if candidates.isEmpty():
             break
-        used = spans.select(F.explode(F.split(F.trim("marked"), " +")).alias("word")).select(_value(F.col("word")).alias("value"))
         totals = used.join(_small(candidates.select("value").distinct()), "value").groupBy("value").agg(F.count("*").alias("total"))
         found = candidates.join(totals, "value").where(F.col("n") >= min_share * F.col("total")).groupBy("value").agg(F.max("score").alias("trust"))
         found = stage(found, scratch_path(spark, f"identifiers-{number}"))
@@ -259,9 +268,11 @@ def learn_patterns(
             break
         values = stage(values.unionByName(found), scratch_path(spark, f"trusted-{number}"))
         # The next round starts from the texts that hold the new values.
-        fresh = stage(_words(spans).join(_small(found.select("value")), "value"), scratch_path(spark, f"found-words-{number}"))
-        holders = spans.join(_small(fresh.select("row").distinct()), "row", "left_semi")
-    return patterns, values
+        rows = stage(used.join(_small(found.select("value")), "value").select("row").distinct(), scratch_path(spark, f"holders-{number}"))
+        holders = spans.join(_small(rows), "row", "left_semi")
+        fresh = stage(_words(holders).join(_small(found.select("value")), "value"), scratch_path(spark, f"found-words-{number}"))
+        located.append(fresh)
+    return patterns, _union(located) if located else _words(spans.limit(0))
 
 
 def _places(marked: Column, places: Column) -> Column:
@@ -299,11 +310,9 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     likewise, those learned from context included. Null texts count as empty.
     """
     spans = stage(format_spans(docs), scratch_path(spark, "format-spans"))
-    patterns, values = learn_patterns(spark, spans)
+    patterns, identifiers = learn_patterns(spark, spans)
     found = (
-        _words(spans)
-        .where(~F.col("seed"))
-        .join(_small(values), "value")
+        identifiers.where(~F.col("seed"))
         .select("row", "at", _patterns())
         .join(_small(patterns), "pattern")
         .groupBy("row")
