@@ -27,9 +27,9 @@ from tagtally.llm.word_memory import Encoded, WordMemory, kept_in_worker
 
 # How the public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 # Texts encoded together; the more new pre-tokens share a queue, the less each costs.
-PART_BYTES = 8_000_000
+PART_BYTES = 4_000_000
 GROUP_BITS = 8
 NO_PAIR = INSIDE = -1
 GAP = 1 << 31

@@ -60,7 +60,7 @@ class WordEncoder:
     lower-cases.
     """
 
-    def __init__(self, tokenizer: Tokenizer, marks: bytes = WORD_MARKS, remembered: int = 300_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, marks: bytes = WORD_MARKS, remembered: int = 400_000) -> None:
         self._tokenizer = tokenizer
         self._marks = re.compile(marks)
         self._memory = WordMemory(self._encoded, remembered)
