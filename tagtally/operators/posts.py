@@ -83,7 +83,7 @@ def valid_posts(
     return posts.withColumn("hour", hours.hour_key(F.col("millis"), key_format))
 
 
-def profile_updates(log: DataFrame, topic: str = PROFILES_TOPIC) -> DataFrame:
+def profile_updates(log: DataFrame, topic: str = PROFILES_TOPIC, dedupe: bool = True) -> DataFrame:
     """Profile updates with integer ``user_id`` and ``followers``: position, ``timestamp`` and these.
 
     Archive copies are dropped as in :func:`valid_posts`.
@@ -95,6 +95,8 @@ def profile_updates(log: DataFrame, topic: str = PROFILES_TOPIC) -> DataFrame:
     updates = parsed.select(
         F.inline(F.array(F.struct(*fields, j["userId"].alias("user_id"), j["followersCount"].alias("followers"))))
     ).where(F.col("user_id").isNotNull() & F.col("followers").isNotNull())
+    if not dedupe:
+        return updates
     return updates.dropDuplicates(POSITION) if log.isStreaming else updates.distinct()
 
 
