@@ -184,7 +184,6 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Cond
 def learn_rules(
     spark: SparkSession,
     labelled: DataFrame,
-    max_rules: int = 12,
     max_conditions: int = 3,
     min_precision: float = 0.95,
     min_junk: int = 3,
@@ -205,7 +204,7 @@ def learn_rules(
         scratch_path(spark, "labelled-statistics"),
     )
     rules: list[Rule] = []
-    while len(rules) < max_rules:
+    while True:
         open_rows = examples.where(~rejects(rules, values))
         cuts = _cuts(open_rows, names, bins)
         if not cuts:

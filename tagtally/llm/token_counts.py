@@ -75,6 +75,14 @@ class CountTree:
                 node //= 2
 
 
+    def replace(self, first: int, last: int, sums: list[tuple[int, int]]) -> None:
+        """Put more leaves in the place of some, building the tree anew without its empty ones."""
+        leaves = list(zip(self.characters, self.tokens))
+        kept = [leaf for leaf in leaves[self.leaves : first] if leaf[0]] + sums + [leaf for leaf in leaves[last + 1 :] if leaf[0]]
+        tree = CountTree.over(*map(list, zip(*kept)))
+        self.characters, self.tokens, self.leaves = tree.characters, tree.tokens, tree.leaves
+
+
 def edit(tree: CountTree, text: str, start: int, end: int, new: str, count: Callable[[str], int]) -> tuple[str, int]:
     """Replace ``text[start:end]`` by ``new`` and update ``tree``.
 
@@ -93,9 +101,14 @@ def edit(tree: CountTree, text: str, start: int, end: int, new: str, count: Call
         last, high = tree.leaf_at(high)
         high += tree.characters[last]
     region = edited[low : high + shift]
-    tree.put(first, len(region), count(region))
-    for leaf in range(first + 1, last + 1):
-        tree.put(leaf, 0, 0)
+    # A long region is cut anew, so that later edits in it count only their surroundings.
+    parts = stretches(region) if len(region) > 2 * STRETCH else [region]
+    sums = [(len(part), count(part)) for part in parts]
+    if len(parts) <= last + 1 - first:
+        for leaf in range(first, last + 1):
+            tree.put(leaf, *(sums[leaf - first] if leaf - first < len(sums) else (0, 0)))
+    else:
+        tree.replace(first, last, sums)
     return edited, len(region)
 
 
