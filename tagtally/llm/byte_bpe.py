@@ -29,7 +29,7 @@ from tagtally.llm.word_memory import Encoded, WordMemory, kept_in_worker
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000
 # Texts encoded together; the more new pre-tokens share a queue, the less each costs.
-PART_BYTES = 4_000_000
+PART_BYTES = 6_000_000
 GROUP_BITS = 8
 NO_PAIR = INSIDE = -1
 GAP = 1 << 31
@@ -127,10 +127,11 @@ class Merger:
                 queue.push(pair[left[later]], left[later])
                 left = np.delete(left, later)
             else:
-                # Of pairs that overlap, as in a run of one letter, every second is merged.
-                order = np.arange(len(left))
                 apart = np.append(True, after[left[:-1]] != left[1:])[: len(left)]
-                left = left[(order - np.maximum.accumulate(np.where(apart, order, 0))) % 2 == 0]
+                if not apart.all():
+                    # Of pairs that overlap, as in a run of one letter, every second is merged.
+                    order = np.arange(len(left))
+                    left = left[(order - np.maximum.accumulate(np.where(apart, order, 0))) % 2 == 0]
             right = after[left]
             stop = after[right]
             after[left], before[stop] = stop, left
@@ -204,11 +205,17 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     content, name = _read(ranks_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = kept_in_worker(f"tokens {name}", lambda: {i: token for token, i in read_ranks(content).items()})
+        def by_id() -> np.ndarray:
+            ranks = read_ranks(content)
+            tokens = np.full(max(ranks.values()) + 1, None, object)
+            tokens[list(ranks.values())] = list(ranks)
+            return tokens
+
+        tokens = kept_in_worker(f"tokens {name}", by_id)
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 part = batch.slice(start, 128)
-                decoded = [b"".join(map(tokens.__getitem__, ids or ())) for ids in part.column(1).to_pylist()]
+                decoded = [b"".join(tokens[ids.values.to_numpy()].tolist()) if ids.is_valid else b"" for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
