@@ -267,11 +267,15 @@ def judge_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) ->
 def keep_good_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, all columns unchanged.
 
-    The learned list is applied to the documents in place, so no text is shuffled.
+    Rules are learned from the labelled documents alone, then applied to all
+    documents in place, so only labelled texts can be shuffled. Rows without a
+    ``doc_id`` are judged like any other; an empty table gives an empty one.
     """
-    known = labels.select(F.col("doc_id").alias("doc_id"), "quality")
-    sample = with_statistics(docs.select("doc_id", "text")).select("doc_id", "statistics")
-    rules = learn_rules(spark, _labelled(sample, known))
+    texts = docs.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    counted = stage(
+        with_statistics(texts).select("doc_id", "statistics"), scratch_path(spark, "labelled-documents")
+    )
+    rules = learn_rules(spark, _labelled(counted, labels))
     s = F.col("statistics")
     judged = with_statistics(docs.select("text", F.struct("*").alias("document")))
     return judged.where(~base_failed(s) & ~rejects(rules, features(s))).select("document.*")
