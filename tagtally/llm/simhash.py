@@ -4,12 +4,13 @@ A document's 64-bit fingerprint has a bit set when more than half of its word
 shingles' XXH64 hashes have it set, so texts that share most shingles differ
 in few bits.
 
-Two fingerprints at most four bits apart differ by at most two bits in their
-high half or by at most one in their low half. Each distinct fingerprint is
-therefore filed under small Hamming balls of its halves: the 33 values at most
-one bit from the high half, and the low half with at most one set bit cleared.
-Any two near fingerprints meet under one of those keys, and those that meet are
-compared in full.
+A fingerprint has three segments. Two fingerprints at most four bits apart
+differ by at most two bits in some pair of segments, as each differing bit lies
+in two of the three pairs. Each distinct fingerprint is therefore filed under
+the values at most one bit from each of its pairs of segments, 131 keys of 42 or
+43 bits. Two near fingerprints meet under one of those keys, and those that meet
+are compared in full. Keys of that length are shared by few unrelated
+fingerprints even among tens of billions.
 
 A key shared by a large family of near copies would give every pair within the
 family. Its members are filed instead under the 2,081 full fingerprints at most
@@ -35,6 +36,7 @@ from tagtally.sources.tables import scratch_path, stage
 
 SEED = 42
 MAX_BITS = 4
+SEGMENTS = ((0, 21), (21, 42), (42, 64))  # first bit, and the bit after the last
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _LOW_BITS = np.uint64(0x0101010101010101)
 
@@ -97,20 +99,24 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _ball(width: int, radius: int) -> Column:
-    """The integers of ``width`` bits with at most ``radius`` bits set."""
-    masks = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
-    signed = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
-    return F.from_json(F.lit(str(signed)), "array<bigint>")
+def _signed(bits: list[int]) -> Column:
+    """An array of 64-bit patterns as Spark's signed integers."""
+    return F.from_json(F.lit(str([m - (1 << 64) if m >> 63 else m for m in bits])), "array<bigint>")
 
 
-def _under_half_keys(prints: DataFrame) -> DataFrame:
-    """Each fingerprint under the keys of both halves' balls; the halves' keys do not mix."""
-    half = F.lit(0xFFFFFFFF)
-    low, high = F.col("fingerprint").bitwiseAND(half), F.shiftrightunsigned("fingerprint", 32)
-    one_cleared = F.transform(F.filter(_ball(32, 1), lambda m: low.bitwiseAND(m) == m), lambda m: low.bitwiseXOR(m))
-    one_changed = F.transform(_ball(32, 1), lambda m: high.bitwiseXOR(m) + F.lit(1 << 32))
-    return prints.select(F.explode(F.concat(one_cleared, one_changed)).alias("key"), "fingerprint")
+def _under_segment_keys(prints: DataFrame) -> DataFrame:
+    """Each fingerprint under the values at most one bit from each pair of its segments.
+
+    A key is the fingerprint with the third segment cleared. Keys of different
+    pairs may rarely coincide, which costs one more comparison.
+    """
+    fingerprint = F.col("fingerprint")
+    keys = []
+    for first, last in SEGMENTS:
+        left = [b for b in range(64) if not first <= b < last]
+        pair = fingerprint.bitwiseAND(_signed([sum(1 << b for b in left)])[0])
+        keys.append(F.transform(_signed([0] + [1 << b for b in left]), lambda m, pair=pair: pair.bitwiseXOR(m)))
+    return prints.select(F.explode(F.concat(*keys)).alias("key"), "fingerprint")
 
 
 def near_links(spark: SparkSession, prints: DataFrame, pairs_up_to: int = 64) -> DataFrame:
@@ -122,7 +128,7 @@ def near_links(spark: SparkSession, prints: DataFrame, pairs_up_to: int = 64) ->
     """
     u, v = F.col("u"), F.col("v")
     near = (u != v) & (F.bit_count(u.bitwiseXOR(v)) <= MAX_BITS)
-    filed = _under_half_keys(prints)
+    filed = _under_segment_keys(prints)
     shared = stage(
         filed.groupBy("key")
         .agg(F.count("*").alias("n"), F.min("fingerprint").alias("u"), F.max("fingerprint").alias("v"))
@@ -140,7 +146,8 @@ def near_links(spark: SparkSession, prints: DataFrame, pairs_up_to: int = 64) ->
         .where((u < v) & near)
         .select("u", "v")
     )
-    midpoints = F.transform(_ball(64, 2), lambda m: F.col("fingerprint").bitwiseXOR(m))
+    changes = [sum(1 << b for b in bits) for r in range(3) for bits in combinations(range(64), r)]
+    midpoints = F.transform(_signed(changes), lambda m: F.col("fingerprint").bitwiseXOR(m))
     family = (
         members.where(F.col("n") > pairs_up_to)
         .select("fingerprint")

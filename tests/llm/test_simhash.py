@@ -74,6 +74,26 @@ def test_families_and_pairs_connect_the_same_fingerprints(spark):
         assert {s: top(s) for s in signed} == want
 
 
+def test_every_pair_of_four_bits_meets(spark):
+    rng = random.Random(9)
+    centre = rng.getrandbits(64)
+    for bits in [(0, 1, 2, 3), (19, 20, 21, 22), (0, 21, 42, 63), (40, 41, 42, 43), (1, 2, 30, 60)]:
+        pair = [v - (1 << 64) if v >> 63 else v for v in (centre, centre ^ sum(1 << b for b in bits))]
+        prints = spark.createDataFrame([(v,) for v in pair], "fingerprint long")
+        assert [sorted(r) for r in simhash.near_links(spark, prints).collect()] == [sorted(pair)]
+
+
+def test_one_document_of_each_group_stays(spark):
+    rng = random.Random(2)
+    text = " ".join(f"w{rng.randrange(900)}" for _ in range(400))
+    rows = [(5, text, 1), (3, text, 2), (9, text.upper(), 3), (4, "another text about something else", 4), (8, None, 5), (7, "", 6)]
+    docs = spark.createDataFrame(rows + [(None, "a text without an id", 7)], "doc_id long, text string, component_id int")
+    kept = simhash.drop_near_duplicates(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.component_id for r in kept.collect()) == [2, 4, 6, 7]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(spark, docs).count() == 0
+    assert simhash.drop_near_duplicates(spark, docs).count() == 0
