@@ -169,7 +169,18 @@ def _longest(passages: Passages, starts: np.ndarray, kinds: np.ndarray, word_of:
     return np.stack([doc[first], item[first], item_word[first], start[first] - word_of[doc[first]], joined], axis=1)
 
 
-def _match_shards(shared: Broadcast, shard_words: int):
+def _slices(docs: np.ndarray, places: np.ndarray, n_docs: int, at_once: int) -> Iterator[tuple[int, int]]:
+    """Runs of documents whose hits stand for about ``at_once`` places in the benchmark.
+
+    ``docs`` and ``places`` give each hit's document and number of places. A
+    document is never split.
+    """
+    before = np.cumsum(np.bincount(docs, places, n_docs)).astype(np.int64) // at_once
+    cuts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), n_docs]
+    return zip(cuts, cuts[1:])
+
+
+def _match_shards(shared: Broadcast, shard_words: int, places_at_once: int):
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
         ids: list[int] = []
         texts: list[np.ndarray] = []
@@ -189,22 +200,30 @@ def _match_shards(shared: Broadcast, shard_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = shared.value
+        item_ids = pa.array(passages.item_ids, pa.string())
         gap = np.zeros(1, np.uint32)
         for ids, texts in shards(batches):
             sizes = np.array([len(t) for t in texts], np.int64)
             word_of = np.cumsum(sizes + 1) - sizes - 1
             starts, kinds = find_passages(np.concatenate([x for t in texts for x in (t, gap)]), passages)
-            rows = _longest(passages, starts, kinds, word_of)
-            ends = np.searchsorted(rows[:, 0], np.arange(len(ids) + 1))
-            names = pa.array([passages.item_ids[i] for i in rows[:, 1]], pa.string())
-            fields = [pa.array(rows[:, c], pa.int32()) for c in (2, 3, 4)]
-            matches = pa.StructArray.from_arrays(
-                [names, *fields], names=["item_id", "item_word", "doc_word", "n_words"]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), matches)],
-                names=["doc_id", "n_words", "matches"],
-            )
+            docs = np.searchsorted(word_of, starts, "right") - 1
+            order = np.argsort(docs, kind="stable")
+            docs, starts, kinds = docs[order], starts[order], kinds[order]
+            places = passages.first[kinds + 1] - passages.first[kinds]
+            for begin, end in _slices(docs, places, len(ids), places_at_once):
+                hits = slice(*np.searchsorted(docs, (begin, end)))
+                rows = _longest(passages, starts[hits], kinds[hits], word_of)
+                ends = np.searchsorted(rows[:, 0], np.arange(begin, end + 1))
+                names = item_ids.take(pa.array(rows[:, 1]))
+                fields = [pa.array(rows[:, c], pa.int32()) for c in (2, 3, 4)]
+                matches = pa.StructArray.from_arrays(
+                    [names, *fields], names=["item_id", "item_word", "doc_word", "n_words"]
+                )
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), matches)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[begin:end], pa.int64()), pa.array(sizes[begin:end]), lists],
+                    names=["doc_id", "n_words", "matches"],
+                )
 
     return run
 
@@ -216,14 +235,16 @@ def find_matches(
     window: int = 10,
     block_bytes: int = 16_000_000,
     shard_words: int = 500_000,
+    places_at_once: int = 500_000,
 ) -> DataFrame:
     """Longest verbatim matches with ``benchmark`` in every row of ``docs``.
 
     Returns ``doc_id, n_words, matches``; a match names the item, its first
     word there and in the document, and its length in words. The benchmark is
     sent to the tasks in blocks of about ``block_bytes`` of text, each compared
-    with all documents, so its size is not limited by memory. Null texts have
-    no words. Items without an id are compared too; their matches carry null.
+    with all documents, so its size is not limited by memory. Where many items
+    share a passage, matches are worked out for about ``places_at_once`` of its
+    places in the benchmark at a time. Null texts have no words. Items without an id are compared too; their matches carry null.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -238,7 +259,7 @@ def find_matches(
     for number in range(blocks):
         rows = [(r["item_id"], r["text"]) for r in items.where(block == number).toLocalIterator()]
         shared = spark.sparkContext.broadcast(index_passages(rows, window))
-        part = texts.mapInArrow(_match_shards(shared, shard_words), MATCHES)
+        part = texts.mapInArrow(_match_shards(shared, shard_words, places_at_once), MATCHES)
         found = part if found is None else found.unionByName(part)
     if blocks == 1:
         return found

@@ -59,6 +59,19 @@ def test_blocks_and_shards_change_nothing(spark):
     assert rows() == rows(block_bytes=300, shard_words=50)
 
 
+def test_a_passage_of_many_items_is_worked_out_in_slices(spark):
+    opening = " ".join(f"o{i}" for i in range(12))
+    items = [(str(i), f"{opening} tail{i} of item {i}") for i in range(300)]
+    texts = [None, opening, "clean text", f"{opening} tail7 of", f"x {opening} y {opening}", "", opening.upper()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    rows = lambda **k: {r.doc_id: sorted(r.matches) for r in d.find_matches(spark, docs, benchmark, **k).collect()}
+    found = rows(places_at_once=700)
+    assert found == rows()
+    assert {i: len(m) for i, m in found.items()} == {0: 0, 1: 300, 2: 0, 3: 300, 4: 600, 5: 0, 6: 300}
+    assert max(m.n_words for m in found[3]) == 14
+
+
 def test_longest_match_and_its_place(spark):
     words = [f"w{i}" for i in range(40)]
     benchmark = spark.createDataFrame([("q", " ".join(words))], "item_id string, text string")
