@@ -128,7 +128,8 @@ def near_links(spark: SparkSession, prints: DataFrame, pairs_up_to: int = 64) ->
     """
     u, v = F.col("u"), F.col("v")
     near = (u != v) & (F.bit_count(u.bitwiseXOR(v)) <= MAX_BITS)
-    filed = _under_segment_keys(prints)
+    # Each small row becomes 131, so a file that one task could read is dealt over many first.
+    filed = _under_segment_keys(prints.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint"))
     shared = stage(
         filed.groupBy("key")
         .agg(F.count("*").alias("n"), F.min("fingerprint").alias("u"), F.max("fingerprint").alias("v"))
