@@ -110,13 +110,14 @@ def _under_segment_keys(prints: DataFrame) -> DataFrame:
     A key is the fingerprint with the third segment cleared. Keys of different
     pairs may rarely coincide, which costs one more comparison.
     """
-    fingerprint = F.col("fingerprint")
-    keys = []
-    for first, last in SEGMENTS:
-        left = [b for b in range(64) if not first <= b < last]
-        pair = fingerprint.bitwiseAND(_signed([sum(1 << b for b in left)])[0])
-        keys.append(F.transform(_signed([0] + [1 << b for b in left]), lambda m, pair=pair: pair.bitwiseXOR(m)))
-    return prints.select(F.explode(F.concat(*keys)).alias("key"), "fingerprint")
+
+    def near(first: int, last: int) -> Column:
+        left = [1 << b for b in range(64) if not first <= b < last]
+        pair = F.col("fingerprint").bitwiseAND(_signed([sum(left)])[0])
+        return F.transform(_signed([0, *left]), lambda m: pair.bitwiseXOR(m))
+
+    keys = F.concat(*[near(first, last) for first, last in SEGMENTS])
+    return prints.select(F.explode(keys).alias("key"), "fingerprint")
 
 
 def near_links(spark: SparkSession, prints: DataFrame, pairs_up_to: int = 64) -> DataFrame:

@@ -83,6 +83,13 @@ def test_every_pair_of_four_bits_meets(spark):
         assert [sorted(r) for r in simhash.near_links(spark, prints).collect()] == [sorted(pair)]
 
 
+def test_unrelated_fingerprints_share_no_key(spark):
+    rng = random.Random(8)
+    prints = spark.createDataFrame([(rng.getrandbits(64) - (1 << 63),) for _ in range(300)], "fingerprint long")
+    keys = simhash._under_segment_keys(prints)
+    assert keys.count() == keys.select("key").distinct().count() == 300 * 131
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(2)
     text = " ".join(f"w{rng.randrange(900)}" for _ in range(400))
