@@ -86,7 +86,8 @@ def pagerank(
 
     ``rank(v) = (1 - damping) / N + damping * sum_u rank(u) * w(u, v) / W(u)``
     where ``W(u)`` is the total weight at ``u``. Every vertex has an edge, so
-    ranks keep summing to 1.
+    ranks keep summing to 1. Joins are merge joins, so that no round sends ranks
+    through the driver.
     """
     scratch = scratch or scratch_path(spark, "pagerank")
     directed = edges.select("u", "v", "w").unionByName(
@@ -94,7 +95,7 @@ def pagerank(
     )
     weight = directed.groupBy("u").agg(F.sum("w").alias("total"))
     transitions = stage(
-        directed.join(weight, "u").select("u", "v", (F.col("w") / F.col("total")).alias("p")),
+        directed.join(weight.hint("merge"), "u").select("u", "v", (F.col("w") / F.col("total")).alias("p")),
         f"{scratch}/transitions",
     )
     vertices = stage(transitions.select(F.col("u").alias("vertex")).distinct(), f"{scratch}/vertices")
@@ -110,14 +111,14 @@ def pagerank(
             # Edges are undirected and every vertex has one, so every vertex
             # receives a contribution; no join back to the vertex list is needed.
             ranks = (
-                transitions.join(ranks.withColumnRenamed("vertex", "u"), "u")
+                transitions.join(ranks.withColumnRenamed("vertex", "u").hint("merge"), "u")
                 .groupBy(F.col("v").alias("vertex"))
                 .agg((F.lit(teleport) + damping * F.sum(F.col("p") * F.col("rank"))).alias("rank"))
             )
             done += 1
         ranks = stage(ranks, f"{scratch}/rank-{done}")
         change = (
-            ranks.join(previous.withColumnRenamed("rank", "before"), "vertex")
+            ranks.join(previous.withColumnRenamed("rank", "before").hint("merge"), "vertex")
             .agg(F.sum(F.abs(F.col("rank") - F.col("before"))))
             .first()[0]
         )

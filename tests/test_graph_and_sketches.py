@@ -80,6 +80,21 @@ def _pairs(posts):
     return pairs
 
 
+def test_pagerank_rounds_send_no_ranks_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def stage(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, path)
+
+    staged = graph.stage
+    monkeypatch.setattr(graph, "stage", stage)
+    edges = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("a", "c", 1)], "u string, v string, w long")
+    assert graph.pagerank(spark, edges).count() == 3
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_tag_components_job(spark, odd):
     root, posts = odd
     edges = [k for k, v in _pairs(posts).items() if v >= 3]
