@@ -35,6 +35,9 @@ INDEX = (
 )
 HITS = "query int, doc_id long, score long"
 QUERY_BLOCK_BYTES = 16_000_000
+# A row of the index takes megabytes. Parquet's writer would hold a hundred of them before it looks
+# at their size, and its reader takes a whole row group at once.
+FEW_ROWS_AT_ONCE = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.size": 16_000_000}
 
 
 def _shard(ids: list[int | None], texts: list[np.ndarray], vocabulary: dict[bytes, int]) -> pa.RecordBatch:
@@ -218,6 +221,11 @@ def search(spark: SparkSession, index: DataFrame, items: DataFrame, k: int = 50)
     return result
 
 
+def store_index(spark: SparkSession, index: DataFrame) -> DataFrame:
+    """Write an index to a scratch folder, a few of its rows in memory at a time, and read it back."""
+    return stage(index, scratch_path(spark, "inverted-index"), **FEW_ROWS_AT_ONCE)
+
+
 def search_documents(spark: SparkSession, docs: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     """Index ``docs`` in a scratch folder and :func:`search` it for ``items``."""
-    return search(spark, stage(index_documents(docs), scratch_path(spark, "inverted-index")), items, k)
+    return search(spark, store_index(spark, index_documents(docs)), items, k)

@@ -4,6 +4,8 @@ import math
 import random
 import re
 
+import pyarrow.parquet as pq
+
 from tagtally.llm import lexical_search
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -68,3 +70,14 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert lexical_search.search_documents(spark, docs.limit(0), items).count() == 0
     assert lexical_search.search_documents(spark, docs, items.limit(0)).count() == 0
+
+
+def test_the_stored_index_is_written_and_read_few_rows_at_a_time(spark, monkeypatch):
+    monkeypatch.setitem(lexical_search.FEW_ROWS_AT_ONCE, "parquet.block.size", 20_000)
+    texts = [(i, " ".join(f"w{i}x{j}" for j in range(1000))) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    stored = lexical_search.store_index(spark, lexical_search.index_documents(docs, shard_terms=1000))
+    (path,) = stored.inputFiles()
+    groups = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert groups.num_rows == 40
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= 4
