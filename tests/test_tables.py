@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import uuid
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -134,6 +135,33 @@ def test_replace_and_clear_partitions(spark, workdir):
     assert read_table(spark, table).count() == 3
 
 
+def _jobs(spark, action):
+    """The numbers of tasks of the jobs that ``action`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getJobInfo(j).stageIds for j in tracker.getJobIdsForGroup(group)]
+    return [sum(tracker.getStageInfo(s).numTasks for s in ids) for ids in stages]
+
+
+def test_folders_are_listed_by_few_tasks(spark, workdir):
+    table = count_table(f"{workdir}/t")
+    folders = 4 * spark.sparkContext.defaultParallelism + 20
+    write_table(spark.createDataFrame([(f"h{i}", "a", "US", 1) for i in range(folders)], COUNTS), table)
+    name = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "8")
+    try:
+        tasks = _jobs(spark, lambda: read_table(spark, table))
+    finally:
+        spark.conf.set(name, usual)
+    assert tasks and max(tasks) < folders
+
+
 def test_custom_combine_and_int_partition(spark, workdir):
     table = Table(f"{workdir}/t", "y int, s string, m double", "y", ("s",), "m", combine=F.max)
     write_table(spark.createDataFrame([(1, "a", 1.0), (2, "a", 5.0), (None, "b", 2.0)], "y int, s string, m double"), table)
