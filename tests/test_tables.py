@@ -148,6 +148,15 @@ def _jobs(spark, action):
     return [sum(tracker.getStageInfo(s).numTasks for s in ids) for ids in stages]
 
 
+def test_partitions_are_cleared_together(spark, workdir):
+    table = count_table(f"{workdir}/t")
+    hours = [f"h{i:02}" for i in range(40)]
+    write_table(spark.createDataFrame([(h, "a", "US", 1) for h in hours], COUNTS), table)
+    assert len(_jobs(spark, lambda: clear_partitions(spark, table, hours[:30]))) < 10
+    assert [r[0] for r in _rows(read_table(spark, table))] == hours[30:]
+    assert len([f for f in os.listdir(table.path) if f.startswith("hour=")]) == 10
+
+
 def test_folders_are_listed_by_few_tasks(spark, workdir):
     table = count_table(f"{workdir}/t")
     folders = 4 * spark.sparkContext.defaultParallelism + 20
