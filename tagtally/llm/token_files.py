@@ -48,6 +48,8 @@ BLOCKS = pa.schema(
 WORD_MARKS = rb"[!-&(-/:-@\[-`{-~](?:(?<=[A-Za-z].)|(?<=\xc3[^\x97\xb7].))"
 # Stands between words that are encoded together; a word-level tokenizer gives it one id.
 BETWEEN = "\x01"
+# Texts encoded at once: the more there are, the more of their words are the same.
+BATCH_ROWS = 512
 
 
 class WordEncoder:
@@ -64,12 +66,13 @@ class WordEncoder:
         self._tokenizer = tokenizer
         self._marks = re.compile(marks)
         self._memory = WordMemory(self._encoded, remembered)
-        self._between = tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        self._between = self._ids_of(BETWEEN)
         self._lower_cases = self._ids_of("A") == self._ids_of("a")
         self._special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
 
     def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        # Places in the text are not needed, and this form spares finding them.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encoded(self, words: list[bytes]) -> Encoded:
         parts = [self._encoded_together([w.decode() for w in words[i : i + 500]]) for i in range(0, len(words), 500)]
@@ -147,8 +150,8 @@ def _write_blocks(tokenizer_json: str, end_id: int, word_level: bool, block_ids:
             return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, BLOCKS)], schema=BLOCKS)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                part = batch.slice(start, 128)
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
                 partition = part.column(0)[0].as_py()
                 flat, lengths = encoder([t or "" for t in part.column(2).to_pylist()])
                 flat = np.insert(flat, np.cumsum(lengths), end_id).astype(f"<u{width}")
