@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.llm.text import WHITE_SPACE
-from tagtally.llm.token_files import WordEncoder, single_threaded
+from tagtally.llm.token_files import BATCH_ROWS, kept_encoder
 
 STRETCH = 1000
 _WORD_START = re.compile(r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
@@ -83,11 +85,18 @@ class CountTree:
         self.characters, self.tokens, self.leaves = tree.characters, tree.tokens, tree.leaves
 
 
-def edit(tree: CountTree, text: str, start: int, end: int, new: str, count: Callable[[str], int]) -> tuple[str, int]:
-    """Replace ``text[start:end]`` by ``new`` and update ``tree``.
+@dataclass(frozen=True)
+class Region:
+    """The ``parts`` of an ``edited`` text that take the place of the leaves ``first`` to ``last``."""
 
-    Returns the edited text and how many characters were counted again.
-    """
+    edited: str
+    first: int
+    last: int
+    parts: list[str]
+
+
+def touched_region(tree: CountTree, text: str, start: int, end: int, new: str) -> Region:
+    """What has to be counted again once ``text[start:end]`` is replaced by ``new``."""
     start = min(max(start, 0), len(text))
     end = min(max(end, start), len(text))
     edited = text[:start] + new + text[end:]
@@ -102,14 +111,40 @@ def edit(tree: CountTree, text: str, start: int, end: int, new: str, count: Call
         high += tree.characters[last]
     region = edited[low : high + shift]
     # A long region is cut anew, so that later edits in it count only their surroundings.
-    parts = stretches(region) if len(region) > 2 * STRETCH else [region]
-    sums = [(len(part), count(part)) for part in parts]
-    if len(parts) <= last + 1 - first:
-        for leaf in range(first, last + 1):
-            tree.put(leaf, *(sums[leaf - first] if leaf - first < len(sums) else (0, 0)))
+    return Region(edited, first, last, stretches(region) if len(region) > 2 * STRETCH else [region])
+
+
+def update(tree: CountTree, region: Region, counts: list[int]) -> int:
+    """Bring ``tree`` up to date by the tokens of each part; returns the characters counted again."""
+    sums = list(zip(map(len, region.parts), counts))
+    if len(sums) <= region.last + 1 - region.first:
+        for leaf in range(region.first, region.last + 1):
+            tree.put(leaf, *(sums[leaf - region.first] if leaf - region.first < len(sums) else (0, 0)))
     else:
-        tree.replace(first, last, sums)
-    return edited, len(region)
+        tree.replace(region.first, region.last, sums)
+    return sum(map(len, region.parts))
+
+
+def edit(tree: CountTree, text: str, start: int, end: int, new: str, count: Callable[[str], int]) -> tuple[str, int]:
+    """Replace ``text[start:end]`` by ``new`` and update ``tree``.
+
+    Returns the edited text and how many characters were counted again.
+    """
+    region = touched_region(tree, text, start, end, new)
+    return region.edited, update(tree, region, [count(part) for part in region.parts])
+
+
+def edit_all(trees: list[CountTree], texts: list[str], edits: list[list], count: Callable[[list[str]], np.ndarray]) -> tuple[list[str], list[int]]:
+    """Like :func:`edit` for each text's ``edits`` in turn, where one call counts for the next edit of every text."""
+    texts, again = list(texts), [0] * len(texts)
+    for turn in range(max(map(len, edits), default=0)):
+        due = [i for i, own in enumerate(edits) if turn < len(own)]
+        regions = [touched_region(trees[i], texts[i], *edits[i][turn]) for i in due]
+        counts = iter(count([part for region in regions for part in region.parts]).tolist())
+        for i, region in zip(due, regions):
+            again[i] += update(trees[i], region, list(islice(counts, len(region.parts))))
+            texts[i] = region.edited
+    return texts, again
 
 
 def _with_digest(docs: DataFrame, *others: str) -> DataFrame:
@@ -127,10 +162,10 @@ def count_trees(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer_json = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(single_threaded(tokenizer_json))
+        encoder = kept_encoder(tokenizer_json, word_level=True)[1]
         for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                part = batch.slice(start, 128)
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
                 texts = [stretches(t or "") for t in part.column(1).to_pylist()]
                 counts = encoder.count([s for parts in texts for s in parts]).tolist()
                 trees, used = [], 0
@@ -164,18 +199,17 @@ def apply_edits(trees: DataFrame, docs: DataFrame, tokenizer_file: str) -> DataF
         tokenizer_json = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(single_threaded(tokenizer_json))
-        count = lambda text: int(encoder.count([text])[0])
+        encoder = kept_encoder(tokenizer_json, word_level=True)[1]
         for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                rows = []
-                for row in batch.slice(start, 128).to_pylist():
-                    tree, text, again = CountTree(row["characters"], row["tokens"]), row["text"] or "", 0
-                    for change in row["edits"] or []:
-                        if change is not None:
-                            text, counted = edit(tree, text, change["start"], change["end"], change["new"] or "", count)
-                            again += counted
-                    rows.append([row["doc_id"], row["n_tokens"], tree.tokens[1], again, text, tree.characters, tree.tokens])
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                given = batch.slice(start, BATCH_ROWS).to_pylist()
+                trees = [CountTree(row["characters"], row["tokens"]) for row in given]
+                edits = [[(e["start"], e["end"], e["new"] or "") for e in row["edits"] or [] if e is not None] for row in given]
+                texts, again = edit_all(trees, [row["text"] or "" for row in given], edits, encoder.count)
+                rows = [
+                    [row["doc_id"], row["n_tokens"], tree.tokens[1], counted, text, tree.characters, tree.tokens]
+                    for row, tree, counted, text in zip(given, trees, again, texts)
+                ]
                 ints = pa.list_(pa.int32())
                 types = [pa.int64()] * 4 + [pa.string(), ints, ints]
                 yield pa.RecordBatch.from_arrays(
