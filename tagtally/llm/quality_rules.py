@@ -267,15 +267,15 @@ def judge_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) ->
 def keep_good_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, all columns unchanged.
 
-    Rules are learned from the labelled documents alone, then applied to all
-    documents in place, so only labelled texts can be shuffled. Rows without a
-    ``doc_id`` are judged like any other; an empty table gives an empty one.
+    Each document is stored with its statistics first. Rules are learned from
+    the statistics of labelled documents and then applied in place, so no text
+    is shuffled. Rows without a ``doc_id`` are judged like any other; an empty
+    table gives an empty one.
     """
-    texts = docs.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
     counted = stage(
-        with_statistics(texts).select("doc_id", "statistics"), scratch_path(spark, "labelled-documents")
+        with_statistics(docs.select("text", F.struct("*").alias("document"))).select("document", "statistics"),
+        scratch_path(spark, "counted-documents"),
     )
-    rules = learn_rules(spark, _labelled(counted, labels))
+    rules = learn_rules(spark, _labelled(counted.select("document.doc_id", "statistics"), labels))
     s = F.col("statistics")
-    judged = with_statistics(docs.select("text", F.struct("*").alias("document")))
-    return judged.where(~base_failed(s) & ~rejects(rules, features(s))).select("document.*")
+    return counted.where(~base_failed(s) & ~rejects(rules, features(s))).select("document.*")
