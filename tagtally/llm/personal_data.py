@@ -209,8 +209,8 @@ def learn_patterns(
     What is trusted stays so, and rounds go on until one finds no new value.
 
     Most patterns, such as the word after "the", have far too many values. The
-    texts that hold a round's trusted values show that already, so only the
-    patterns that may still reach the score are followed through all texts.
+    texts that hold any trusted value show that already, so only the patterns
+    that may still reach the score are followed through all texts.
     """
     empty = "pattern long, score double"
     values, patterns = spark.createDataFrame([], "value long, trust double"), spark.createDataFrame([], empty)
@@ -267,10 +267,11 @@ def learn_patterns(
         if found.isEmpty():
             break
         values = stage(values.unionByName(found), scratch_path(spark, f"trusted-{number}"))
-        # The next round starts from the texts that hold the new values.
+        # The next round starts from the new values and looks at their texts besides the earlier ones.
         rows = stage(used.join(_small(found.select("value")), "value").select("row").distinct(), scratch_path(spark, f"holders-{number}"))
-        holders = spans.join(_small(rows), "row", "left_semi")
-        fresh = stage(_words(holders).join(_small(found.select("value")), "value"), scratch_path(spark, f"found-words-{number}"))
+        new_holders = spans.join(_small(rows), "row", "left_semi")
+        holders = holders.unionByName(new_holders)
+        fresh = stage(_words(new_holders).join(_small(found.select("value")), "value"), scratch_path(spark, f"found-words-{number}"))
         located.append(fresh)
     return patterns, _union(located) if located else _words(spans.limit(0))
 

@@ -79,6 +79,24 @@ def test_found_identifiers_support_new_patterns(spark):
     assert got[16].spans == "identifier:16:22"
 
 
+def test_common_words_beside_new_identifiers_are_not_followed(spark, monkeypatch):
+    """The names, addresses and texts are made up for the test."""
+    sizes, write = {}, personal_data.stage
+
+    def stage(rows, path):
+        staged = write(rows, path)
+        sizes[path.rsplit("/", 1)[1].rsplit("-", 1)[0]] = staged.count()
+        return staged
+
+    monkeypatch.setattr(personal_data, "stage", stage)
+    texts = [f"account holder {x}{i}@mail.example w{i} the v{i} the u{i} the" for i, x in enumerate("abcdefgh")]
+    texts += [f"account holder {name} the" for name in ["Zorvak", "quillem", "Brandix", "ostrel"]]
+    texts += [f"t{i} the" for i in range(500)]
+    got = run(spark, texts)
+    assert got[8].spans == "identifier:15:21"
+    assert max(n for name, n in sizes.items() if name.startswith("identifier-graph")) < 100
+
+
 def test_context_reaches_past_earlier_matches(spark):
     """The contact lists are made up for the test."""
     texts = [f"contact a{i}@b.example or d{i}@e.example" for i in range(6)] + ["contact z@b.example or B42"]
