@@ -99,6 +99,9 @@ def _uses(log: DataFrame, stretches: DataFrame, author: int | None) -> DataFrame
     # A stretch's ends bound what is read of a log partition.
     bounds = stretches.groupBy(*LOG_PARTITION).agg(F.min("start").alias("start"), F.max("end").alias("end")).collect()
     messages = topic_messages(log, POSTS_TOPIC).where(within_extent(OffsetRange(b["partition"], b["start"], b["end"]) for b in bounds))
+    if author is not None:
+        # An integer has one spelling in JSON, so a payload without these digits is not the author's and need not be parsed.
+        messages = messages.where(F.col("value").cast("string").contains(str(author)))
     spans = stretches.select(
         *LOG_PARTITION, "times", *[F.col(c).alias(name) for c, name in zip(("start", "end") * 2, ("resolved_start", "resolved_end", "log_first", "log_end"))]
     )

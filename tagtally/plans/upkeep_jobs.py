@@ -19,6 +19,7 @@ from tagtally.operators.corrections import Ledger, take_back
 from tagtally.operators.update import CommitLog, apply_batch_once, path_exists, update_table
 from tagtally.plans.table_jobs import COUNT_COLUMNS, count_table, stored_table_to_resume
 from tagtally.sources import catalog
+from tagtally.sources.message_log import POSITION
 from tagtally.sources.tables import Table, discard, read_table, replace_partitions, scratch_path, stage
 
 def _day() -> Column:
@@ -49,8 +50,9 @@ def purge_author(
     By default it is the author with the most posts, the smallest id on a tie.
     """
     if author is None:
-        posts = P.valid_posts(catalog.load(spark, root, "post_messages"), with_author=True).where("author is not null")
-        busiest = posts.groupBy("author").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "author").first()
+        posts = P.valid_posts(catalog.load(spark, root, "post_messages"), with_author=True, dedupe=False).where("author is not null")
+        # Archive copies are dropped by position and author, without the posts' tags.
+        busiest = posts.select(*POSITION, "author").distinct().groupBy("author").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "author").first()
         author = busiest["author"] if busiest else None
     if author is None:
         return read_table(spark, stored_table_to_resume(spark, root, path))

@@ -309,3 +309,14 @@ def test_upsert_replaces_null_keys_and_keeps_other_rows(spark, workdir):
         ("h2", "d", "US", 1),
         (None, "c", None, 9),
     ]
+
+
+@pytest.mark.parametrize("write", [write_table, replace_partitions])
+def test_many_small_partitions_are_written_by_several_tasks(spark, workdir, write):
+    table = Table(f"{workdir}/sales", SALES, "shop", ("item", "size"), "sold")
+    rows = spark.range(300).selectExpr("concat('shop', id) AS shop", "'tea' AS item", "1 AS size", "id AS sold")
+    write(rows, table)
+    files = [name for _, _, names in os.walk(table.path) for name in names if name.startswith("part-")]
+    assert len(files) == 300
+    assert len({name.split("-")[1] for name in files}) > 1
+    assert read_table(spark, table).count() == 300
