@@ -176,15 +176,16 @@ def write_token_files(
     end_id: int,
     word_level: bool = False,
     block_ids: int = 1_000_000,
-    partition_bytes: int = 64_000_000,
+    partition_bytes: int = 16_000_000,
 ) -> None:
     """Encode every row of ``docs`` and write the blocks to the new folder ``path``.
 
     Documents are in ascending ``doc_id`` order; rows with the same id are all
     written, ordered by text. A null text has the end id only. ``word_level``
     is for tokenizers that drop white space, which are encoded faster. A
-    document is never split, so a block holds ``block_ids`` ids or little more
-    than its last document.
+    document is never split, and a block ends with the ``BATCH_ROWS`` documents
+    that bring it to ``block_ids`` ids. Tasks sort about ``partition_bytes`` of
+    text each; that and the length of a block decide how much memory they take.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()

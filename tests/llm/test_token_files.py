@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagtally.llm import token_files
@@ -68,3 +69,12 @@ def test_no_documents(spark, workdir):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, f"{workdir}/none", file, end_id=1, word_level=True)
     assert token_files.document_index(spark, f"{workdir}/none").count() == 0
+
+
+def test_a_task_sorts_few_megabytes_of_text(spark, workdir):
+    # Made-up texts of white space, which take no time to encode.
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit(" "), F.lit(70_000)).alias("text"))
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(docs, f"{workdir}/sorted", file, end_id=1, word_level=True)
+    written = spark.read.parquet(f"{workdir}/sorted").groupBy("partition").agg(F.sum(F.size("doc_ids")).alias("n"))
+    assert max(r["n"] for r in written.collect()) * 70_000 < 24_000_000
