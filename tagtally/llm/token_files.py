@@ -175,7 +175,7 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int,
     word_level: bool = False,
-    block_ids: int = 1_000_000,
+    block_ids: int = 100_000,
     partition_bytes: int = 16_000_000,
 ) -> None:
     """Encode every row of ``docs`` and write the blocks to the new folder ``path``.

@@ -78,3 +78,13 @@ def test_a_task_sorts_few_megabytes_of_text(spark, workdir):
     token_files.write_token_files(docs, f"{workdir}/sorted", file, end_id=1, word_level=True)
     written = spark.read.parquet(f"{workdir}/sorted").groupBy("partition").agg(F.sum(F.size("doc_ids")).alias("n"))
     assert max(r["n"] for r in written.collect()) * 70_000 < 24_000_000
+
+
+def test_blocks_of_many_documents_stay_short(spark, workdir):
+    # Made-up texts of one word, 250 times.
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("the "), F.lit(250)).alias("text"))
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(docs.coalesce(1), f"{workdir}/short", file, end_id=1, word_level=True)
+    blocks = spark.read.parquet(f"{workdir}/short")
+    assert blocks.agg(F.sum("n_ids")).first()[0] == 10_000 * 251
+    assert blocks.agg(F.max("n_ids")).first()[0] < 200_000
